@@ -9,9 +9,7 @@ from trainyard.functions import paths
 from trainyard.operators import balancing, changes, manifests, sketches
 from trainyard.scratch import new_scratch
 from trainyard.sources.keyed_table import KeyedTable
-from trainyard.sources.tables import SCHEMAS, load_table
-
-FILE_KEYS = ["job_id", "full_path"]
+from trainyard.sources.tables import FILE_KEYS, SCHEMAS, load_table
 
 # Folders with 0.5% of all files must be reported and those below 0.4% must not. Cutting halfway
 # leaves room for the estimate's error on both sides.

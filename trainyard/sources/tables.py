@@ -10,6 +10,9 @@ from trainyard.storage import Location, PathLike
 CLASS_COUNT = 10
 FEATURE_COUNT = 64
 
+# What identifies a file in the listing and in the ledger.
+FILE_KEYS = ["job_id", "full_path"]
+
 SCHEMAS = {
     "copy_jobs": (
         "job_id long, source_path string, dest_path string, checkpoint_path string, "

@@ -82,11 +82,16 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if scan.rdd.getNumPartitions() <= cores else scan
 
 
-def spread_reads(files: DataFrame) -> DataFrame:
-    """Partition manifest rows by the size of the files that they name, not by their own size."""
+def read_task_count(files: DataFrame) -> int:
+    """How many tasks should share the reading of the files in a manifest."""
     count, size = files.agg(F.count("*"), F.sum("size_bytes")).first()
     demands = count / FILES_PER_READ_TASK, (size or 0) / BYTES_PER_READ_TASK
-    return files.repartition(task_count(files.sparkSession, count, *demands))
+    return task_count(files.sparkSession, count, *demands)
+
+
+def spread_reads(files: DataFrame) -> DataFrame:
+    """Partition manifest rows by the size of the files that they name, not by their own size."""
+    return files.repartition(read_task_count(files))
 
 
 def ship_library(spark: SparkSession) -> None:
