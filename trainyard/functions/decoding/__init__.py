@@ -1,0 +1,58 @@
+"""Turning the bytes of one image file into RGB pixels, inside the task that needs them.
+
+Spark's image source reads only files, hides some by name and lists them all in one process.
+Decoding in the task instead works on tables and streams too, and no pixel ever enters a shuffle.
+
+Pillow does the work where it is installed, as it should be on a cluster. Without it, three small
+NumPy readers cover PNG, uncompressed BMP and baseline JPEG.
+"""
+
+from __future__ import annotations
+
+import io
+import struct
+import zlib
+
+import numpy as np
+
+from trainyard.functions.decoding.baseline_jpeg import read_jpeg
+from trainyard.functions.decoding.lossless import read_bmp, read_png
+
+try:
+    from PIL import Image
+except ImportError:
+    Image = None
+
+# The first bytes of each format that has a built-in reader.
+_SIGNATURES = {"png": b"\x89PNG\r\n\x1a\n", "jpeg": b"\xff\xd8\xff", "bmp": b"BM"}
+_READERS = {"png": read_png, "jpeg": read_jpeg, "bmp": read_bmp}
+_DAMAGE = (ValueError, LookupError, ArithmeticError, struct.error, zlib.error)
+
+
+class UndecodableImageError(ValueError):
+    """The bytes are empty, cut off, or no image."""
+
+
+def image_format(content: bytes) -> str | None:
+    return next((name for name, start in _SIGNATURES.items() if content.startswith(start)), None)
+
+
+def decode_image(content: bytes) -> np.ndarray:
+    """Return ``height x width x 3`` bytes: grey repeated, palette looked up, alpha dropped."""
+    if Image is not None:
+        return _decode_with_pillow(content)
+    name = image_format(content)
+    if name is None:
+        raise UndecodableImageError("not a PNG, JPEG or BMP image")
+    try:
+        return _READERS[name](content)
+    except _DAMAGE as error:
+        raise UndecodableImageError(f"unreadable {name}: {error}") from error
+
+
+def _decode_with_pillow(content: bytes) -> np.ndarray:
+    try:
+        with Image.open(io.BytesIO(content)) as image:
+            return np.asarray(image.convert("RGB"))
+    except (OSError, SyntaxError, Image.DecompressionBombError, *_DAMAGE) as error:
+        raise UndecodableImageError(str(error)) from error

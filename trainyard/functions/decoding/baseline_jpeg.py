@@ -1,0 +1,160 @@
+"""Fallback reader for baseline JPEG (ITU-T T.81) in grey or colour."""
+
+from __future__ import annotations
+
+import functools
+import math
+import re
+import struct
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+
+from trainyard.functions.pixels import require_sane_size, resize
+
+# Marker codes: the two sequential frame types, other frame types, tables, scan and end.
+_SEQUENTIAL_FRAMES = (0xC0, 0xC1)
+_OTHER_FRAMES = (0xC2, 0xC3, 0xC5, 0xC6, 0xC7, 0xC9, 0xCA, 0xCB, 0xCD, 0xCE, 0xCF)
+_HUFFMAN, _QUANTIZATION, _RESTART_INTERVAL, _SCAN, _END = 0xC4, 0xDB, 0xDD, 0xDA, 0xD9
+
+_MARKER = re.compile(rb"\xff([^\x00\xd0-\xd7\xff])")
+_RESTART = re.compile(rb"\xff[\xd0-\xd7]")
+
+_ROW, _COLUMN = np.divmod(np.arange(64), 8)
+_ZIGZAG = np.lexsort((np.where((_ROW + _COLUMN) % 2, _ROW, _COLUMN), _ROW + _COLUMN))
+_WAVES = np.cos(np.outer(np.arange(8), np.arange(8) + 0.5) * np.pi / 8) / 2
+_WAVES[0] /= math.sqrt(2)
+_BLOCK_OF_COEFFICIENT = np.kron(_WAVES, _WAVES)[_ZIGZAG]
+_YCC_TO_RGB = np.array([[1, 1, 1], [0, -0.344136, 1.772], [1.402, -0.714136, 0]])
+
+CodeTable = tuple[bytes, bytes]
+
+
+class _Component(NamedTuple):
+    down: int
+    across: int
+    quantization: int
+
+
+def read_jpeg(content: bytes) -> np.ndarray:
+    quantizers, codes, components, planes = {}, {}, {}, {}
+    size, interval = (0, 0), 0
+    for marker, body, coded in _segments(content):
+        if marker in _OTHER_FRAMES:
+            raise ValueError("this kind of JPEG needs Pillow")
+        if marker in _SEQUENTIAL_FRAMES:
+            size = struct.unpack_from(">HH", body, 1)
+            for name, sampling, table in struct.iter_unpack("BBB", body[6:]):
+                components[name] = _Component(sampling & 15, sampling >> 4, table)
+        elif marker == _RESTART_INTERVAL:
+            (interval,) = struct.unpack(">H", body)
+        elif marker == _SCAN:
+            require_sane_size(*size)
+            tables = {
+                name: (codes[choice >> 4], codes[16 + (choice & 15)])
+                for name, choice in struct.iter_unpack("BB", body[1:-3])
+            }
+            planes.update(_read_scan(coded, size, components, tables, quantizers, interval))
+        while marker == _QUANTIZATION and body:
+            steps = np.frombuffer(body, ">u2" if body[0] >> 4 else "u1", 64, 1)
+            quantizers[body[0] & 15], body = steps, body[1 + steps.nbytes :]
+        while marker == _HUFFMAN and body:
+            end = 17 + sum(body[1:17])
+            codes[body[0]], body = _code_table(body[1:end]), body[end:]
+
+    stacked = np.dstack([planes[name] for name in components])
+    if len(components) == 1:
+        return stacked.repeat(3, axis=2)
+    if bytes(list(components)) == b"RGB":
+        return stacked
+    return _to_bytes((stacked - 128.0) @ _YCC_TO_RGB)
+
+
+def _segments(content: bytes) -> Iterator[tuple[int, bytes, bytes]]:
+    """Yield each marker with its body and the coded data between that and the next marker."""
+    found = _MARKER.search(content, 2)
+    while found and found[1][0] != _END:
+        marker, start = found[1][0], found.end()
+        end = start + struct.unpack_from(">H", content, start)[0]
+        if found := _MARKER.search(content, end):
+            yield marker, content[start + 2 : end], content[end : found.start()]
+    if not found:
+        raise ValueError("cut off")
+
+
+@functools.lru_cache(maxsize=64)
+def _code_table(definition: bytes) -> CodeTable:
+    """For every 16 bits that may come next, the length of the code they begin and its symbol."""
+    lengths = [size for size, count in enumerate(definition[:16], 1) for _ in range(count)]
+    spans = [1 << (16 - length) for length in lengths]
+    return tuple(
+        b"".join(bytes([value]) * span for value, span in zip(values, spans, strict=True))
+        for values in (lengths, definition[16:])
+    )
+
+
+def _read_scan(
+    coded: bytes,
+    size: tuple[int, int],
+    components: dict[int, _Component],
+    tables: dict[int, tuple[CodeTable, CodeTable]],
+    quantizers: dict[int, np.ndarray],
+    interval: int,
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Decode the components of one scan, each to a plane of the image's full size."""
+    finest = np.max([component[:2] for component in components.values()], axis=0)
+    extent = {name: -(np.multiply(size, components[name][:2]) // -finest) for name in tables}
+    blocks = {name: components[name][:2] if len(tables) > 1 else (1, 1) for name in tables}
+    first = next(iter(tables))
+    units_down, units_across = -(extent[first] // np.multiply(blocks[first], -8))
+    unit = [name for name in tables for _ in range(math.prod(blocks[name]))]
+
+    values, remaining = [], int(units_down * units_across)
+    for stretch in _RESTART.split(coded):
+        count = min(interval or remaining, remaining)
+        values += _read_blocks(stretch.replace(b"\xff\x00", b"\xff"), unit * count, tables)
+        remaining -= count
+    coefficients = np.array(values).reshape(units_down, units_across, len(unit), 64)
+
+    for name in tables:
+        own = coefficients[:, :, np.equal(unit, name)] * quantizers[components[name].quantization]
+        tiles = (own @ _BLOCK_OF_COEFFICIENT).reshape(units_down, units_across, *blocks[name], 8, 8)
+        plane = tiles.transpose(0, 2, 4, 1, 3, 5).reshape(units_down * blocks[name][0] * 8, -1, 1)
+        plane = _to_bytes(plane[: extent[name][0], : extent[name][1]])
+        full_height, full_width = (extent[name] * finest // components[name][:2]).tolist()
+        yield name, resize(plane, full_height, full_width)[: size[0], : size[1]]
+
+
+def _read_blocks(
+    data: bytes, names: list[int], tables: dict[int, tuple[CodeTable, CodeTable]]
+) -> list[int]:
+    """Undo the Huffman and run-length coding of one block per name, 64 coefficients each."""
+    padded, position = data + bytes(5), 0
+    values, last_mean = [], dict.fromkeys(tables, 0)
+    for name in names:
+        (lengths, symbols), detail_table = tables[name]
+        block, index = [0] * 64, 0
+        while index < 64:
+            start = position >> 3
+            ahead = int.from_bytes(padded[start : start + 5]) >> (8 - (position & 7)) & 0xFFFFFFFF
+            length, symbol = lengths[ahead >> 16], symbols[ahead >> 16]
+            bits = symbol & 15
+            position += length + bits
+            if index and not symbol:
+                break
+            index += symbol >> 4
+            if bits:
+                value = ahead >> (32 - length - bits) & ((1 << bits) - 1)
+                block[index] = value if value >> (bits - 1) else value + 1 - (1 << bits)
+            index += 1
+            lengths, symbols = detail_table
+        if position > 8 * len(data):
+            raise ValueError("cut off")
+        block[0] = last_mean[name] = last_mean[name] + block[0]
+        values += block
+    return values
+
+
+def _to_bytes(centred: np.ndarray) -> np.ndarray:
+    return np.clip(centred + 128.5, 0, 255).astype(np.uint8)

@@ -1,0 +1,111 @@
+"""Fallback readers for PNG and uncompressed BMP."""
+
+from __future__ import annotations
+
+import struct
+import zlib
+
+import numpy as np
+
+from trainyard.functions.pixels import require_sane_size
+
+# Samples per pixel of each PNG colour type: grey, colour, palette, grey with alpha, colour with alpha.
+_PNG_CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+_PNG_PALETTE = 3
+# Top, left, row step and column step of the seven passes of an interlaced PNG.
+_INTERLACE_PASSES = (
+    (0, 0, 8, 8),
+    (0, 4, 8, 8),
+    (4, 0, 8, 4),
+    (0, 2, 4, 4),
+    (2, 0, 4, 2),
+    (0, 1, 2, 2),
+    (1, 0, 2, 1),
+)
+_BMP_PLAIN, _BMP_BIT_FIELDS = 0, 3
+
+
+def read_png(content: bytes) -> np.ndarray:
+    chunks, at = {}, 8
+    while b"IEND" not in chunks:
+        length, kind = struct.unpack_from(">I4s", content, at)
+        body, at = content[at + 8 : at + 8 + length], at + length + 12
+        if zlib.crc32(kind + body) != struct.unpack_from(">I", content, at - 4)[0]:
+            raise ValueError("wrong checksum")
+        chunks.setdefault(kind, bytearray()).extend(body)
+
+    width, height, bits, colour_type, _, _, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
+    require_sane_size(height, width)
+    channels = _PNG_CHANNELS[colour_type]
+    samples = np.empty((height, width, channels), np.uint8)
+    inflater, packed = zlib.decompressobj(), chunks[b"IDAT"]
+    for top, left, row_step, column_step in _INTERLACE_PASSES if interlaced else [(0, 0, 1, 1)]:
+        part = samples[top::row_step, left::column_step]
+        if part.size:
+            rows, per_row = len(part), part.shape[1] * channels
+            line_bytes = (per_row * bits + 7) // 8 + 1
+            lines = np.frombuffer(inflater.decompress(packed, rows * line_bytes), np.uint8)
+            packed = inflater.unconsumed_tail
+            plain = _unfilter(lines.reshape(rows, line_bytes), max(1, channels * bits // 8))
+            part[:] = _unpack(plain, bits)[:, :per_row].reshape(part.shape)
+
+    if colour_type == _PNG_PALETTE:
+        return np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[samples[..., 0]]
+    if channels >= 3:
+        return samples[..., :3]
+    return np.repeat(samples[..., :1] * (255 // (2 ** min(bits, 8) - 1)), 3, axis=2)
+
+
+def read_bmp(content: bytes) -> np.ndarray:
+    start, header_size, width, height, _, bits, method = struct.unpack_from("<IIiiHHI", content, 10)
+    if method != _BMP_PLAIN and (method, bits) != (_BMP_BIT_FIELDS, 32) or bits == 16:
+        raise ValueError("this kind of BMP needs Pillow")
+    require_sane_size(abs(height), width)
+    line_bytes = (width * bits + 31) // 32 * 4
+    lines = np.frombuffer(content, np.uint8, abs(height) * line_bytes, start).reshape(-1, line_bytes)
+    lines = lines[::-1] if height > 0 else lines
+    if bits <= 8:
+        palette = np.frombuffer(content[14 + header_size : start], np.uint8).reshape(-1, 4)
+        return palette[:, 2::-1][_unpack(lines, bits)[:, :width]]
+    order = [2, 1, 0]
+    if method == _BMP_BIT_FIELDS:
+        order = [mask.bit_length() // 8 - 1 for mask in struct.unpack_from("<III", content, 54)]
+    return lines[:, : width * bits // 8].reshape(abs(height), width, -1)[..., order]
+
+
+def _unpack(lines: np.ndarray, bits: int) -> np.ndarray:
+    """Give each sample a byte of its own; of 16 bits the upper half is kept."""
+    if bits >= 8:
+        return lines[:, :: bits // 8]
+    shifts = np.arange(8 - bits, -1, -bits).astype(np.uint8)
+    return ((lines[..., None] >> shifts) & (2**bits - 1)).reshape(len(lines), -1)
+
+
+def _unfilter(lines: np.ndarray, step: int) -> np.ndarray:
+    """Add back each byte's prediction from its neighbours; a line's first byte says which."""
+    plain = np.zeros((len(lines) + 1, lines.shape[1] - 1), np.uint8)
+    for above, line, method, residual in zip(plain, plain[1:], lines[:, 0].tolist(), lines[:, 1:]):
+        if method == 0:
+            line[:] = residual
+        elif method == 1:
+            line[:] = residual.reshape(-1, step).cumsum(axis=0, dtype=np.uint8).ravel()
+        elif method == 2:
+            line[:] = residual + above
+        else:
+            predict = {3: _average, 4: _paeth}[method]
+            done, upper = [0] * step, [0] * step + above.tolist()
+            for value, up, corner in zip(residual.tolist(), upper[step:], upper):
+                done.append((value + predict(done[-step], up, corner)) & 255)
+            line[:] = done[step:]
+    return plain[1:]
+
+
+def _average(left: int, up: int, corner: int) -> int:
+    return (left + up) // 2
+
+
+def _paeth(left: int, up: int, corner: int) -> int:
+    off_left, off_up, off_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+    if off_left <= off_up and off_left <= off_corner:
+        return left
+    return up if off_up <= off_corner else corner

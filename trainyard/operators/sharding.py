@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trainyard.functions.draws import DEFAULT_SEED, draw
@@ -23,12 +23,14 @@ def fixed_order(samples: DataFrame, key: str, groups: Sequence[str] = ()) -> Dat
     return with_position(samples, [F.col("label").asc_nulls_last(), key], groups)
 
 
-def shuffled_order(
-    samples: DataFrame, key: str, epochs: Iterable[int], seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Repeat the samples per ``epoch``, adding ``group_rows`` and a random permutation ``pos``."""
-    shuffle = draw(seed, "shuffle", "epoch", key)
-    return with_position(for_each_epoch(samples, epochs), [shuffle, key], ["epoch"])
+def shuffle_key(key: str, seed: int = DEFAULT_SEED) -> Column:
+    """A random value for each ``epoch`` and sample, by which sorting shuffles."""
+    return draw(seed, "shuffle", "epoch", key)
+
+
+def shuffled_order(samples: DataFrame, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add ``pos``, a new uniformly random permutation for each ``epoch``, and ``group_rows``."""
+    return with_position(samples, [shuffle_key(key, seed), key], ["epoch"])
 
 
 def assign_shards(ordered: DataFrame, workers: int) -> DataFrame:
@@ -71,3 +73,21 @@ def stack_batches(
     keys = [*groups, "shard", "batch_id"]
     stacked = batched.groupBy(*keys).agg(members.alias("_members"))
     return stacked.select(*keys, *(F.col("_members")[name].alias(name) for name in columns))
+
+
+def plan_epochs(
+    samples: DataFrame,
+    key: str,
+    epochs: Iterable[int],
+    batch_size: int = DEFAULT_BATCH_SIZE,
+    workers: int = 1,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """For each epoch, shuffle the samples, deal them to the workers and number their batches."""
+    ordered = shuffled_order(for_each_epoch(samples, epochs), key, seed)
+    return assign_batches(ordered, batch_size, workers)
+
+
+def worker_batches(plan: DataFrame, columns: Sequence[str] = ("features", "label")) -> DataFrame:
+    """Stack a plan of epochs into batches, sorted so that each worker reads its own in order."""
+    return stack_batches(plan, columns, ["epoch"]).orderBy("shard", "epoch", "batch_id")
