@@ -51,7 +51,7 @@ def train_image_classifier(
             run_name,
             settings.params(f"linear on {network.model_tag}", classes=classes),
             head=Adam.start(discriminant_head(data.train, classes, width)),
-            filters=Adam.start(network.filters),
+            backbone=Adam.start(network.filters),
         )
         epochs = train_epochs(data, run, settings)
         run = record_epochs(run, epochs, settings, RunStore(spark, output_dir))

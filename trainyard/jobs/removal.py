@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from trainyard.jobs.reports import IncompleteJobError, run_and_report
 from trainyard.operators.balancing import DEFAULT_MAX_PATHS
-from trainyard.scratch import ScratchFolder, is_own_scratch, materialize
+from trainyard.scratch import ScratchFolder, is_own_scratch
 from trainyard.sources.listing import list_trees
 from trainyard.storage import Location
-from trainyard.tasks import Row, map_rows, task_count
+from trainyard.tasks import Row, RowFunction, map_rows, task_count
 
 _REPORT_SCHEMA = "root string, rel_path string, size_bytes long, outcome string, error string"
 
@@ -89,33 +89,29 @@ def remove_entries(
     def prune(rows: Iterator[Row]) -> Iterator[Row]:
         for row in rows:
             _prune(roots[row["root"]], row["rel_path"])
-            yield {"root": row["root"], "rel_path": row["rel_path"]}
+            yield {**row, "outcome": "deleted"}
 
     def confirm(rows: Iterator[Row]) -> Iterator[Row]:
         for row in rows:
             if (roots[row["root"]] / row["rel_path"]).exists():
-                yield {**row, "outcome": "failed", "error": "the directory is still there"}
-            else:
-                yield {**row, "outcome": "deleted"}
+                row.update(outcome="failed", error="the directory is still there")
+            yield row
 
     def dealt(rows: DataFrame, count: int) -> DataFrame:
         demand = count / max_paths if max_paths > 0 else 0
         tasks = num_partitions or task_count(rows.sparkSession, count, demand)
         return rows.select("root", "rel_path", "size_bytes", "mtime_ms").repartition(tasks)
 
+    def run(step: RowFunction, rows: DataFrame) -> DataFrame:
+        outcomes = map_rows(rows, step, _REPORT_SCHEMA)
+        return run_and_report("delete", outcomes, ["rel_path", "error"], strict=False)
+
     is_dir = F.col("is_dir")
     file_count, dir_count = entries.agg(F.count_if(~is_dir), F.count_if(is_dir)).first()
-    files = map_rows(dealt(entries.where(~is_dir), file_count), delete_files, _REPORT_SCHEMA)
-    report = run_and_report("delete files", files, ["rel_path", "error"], strict=False)
-    if dir_count:
-        pruned = materialize(map_rows(dealt(entries.where(is_dir), dir_count), prune, _REPORT_SCHEMA))
-        directories = map_rows(pruned, confirm, _REPORT_SCHEMA)
-        report = report.unionByName(
-            run_and_report("delete directories", directories, ["rel_path"], strict=False)
-        )
-    for folder in folders:
-        _remove_if_empty(folder)
-    return report
+    files = run(delete_files, dealt(entries.where(~is_dir), file_count))
+    directories = run(prune, dealt(entries.where(is_dir), dir_count))
+    roots_gone = [_remove_if_empty(folder) for folder in folders]
+    return files.unionByName(directories if all(roots_gone) else run(confirm, directories))
 
 
 def _delete_file(file: Location, listed_mtime_ms: int | None) -> str | None:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from trainyard.jobs.removal import delete_tree, remove_entries, require_deletable
 from trainyard.jobs.reports import IncompleteJobError, run_and_report
-from trainyard.operators.balancing import BinLimits, balance_by_size, entry_weight
+from trainyard.operators.balancing import BinLimits, balance_within_partitions, entry_weight
 from trainyard.scratch import ScratchFolder, materialize
 from trainyard.sources.checkpoint import Checkpoint, record_copies
 from trainyard.sources.files import chunks_of, location_of, with_checksums
@@ -233,18 +233,21 @@ def _check_folders(
 
 def _deal_to_tasks(due: DataFrame, copies: int, options: CopyOptions) -> DataFrame | None:
     """Repeat each entry per ``dest_index`` and deal the bins of all destinations out in turn."""
-    count, weight = due.agg(F.count("*"), F.sum(entry_weight())).first()
+    weight = entry_weight()
+    count, total_weight, heaviest = due.agg(F.count("*"), F.sum(weight), F.max(weight)).first()
     if not count or not copies:
         return None
     limits = options.limits
-    loads = (count * copies, limits.max_paths), (weight * copies, limits.max_bytes)
-    demands = [load / limit for load, limit in loads if limit > 0]
+    loads = (count, limits.max_paths), (total_weight, limits.max_bytes)
+    demands = [load * copies / limit for load, limit in loads if limit > 0]
     tasks = options.num_partitions or task_count(due.sparkSession, count * copies, *demands)
-    turn = F.col("bin") * copies + F.col("dest_index")
+    # Every partition numbers its bins from 0, so each starts dealing at a task of its own.
+    turn = F.hash(F.spark_partition_id()) + F.col("bin") * copies + F.col("dest_index")
     return (
-        balance_by_size(due, ["rel_path"], limits=limits)
+        balance_within_partitions(due, ["rel_path"], heaviest, limits)
         .withColumn("dest_index", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        .repartitionById(tasks, F.pmod(turn, F.lit(tasks)).cast("int"))
+        .withColumn("task", F.pmod(turn, F.lit(tasks)).cast("int"))
+        .repartitionById(tasks, "task")
     )
 
 

@@ -6,6 +6,7 @@ import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,6 +36,12 @@ class BinLimits:
     max_paths: int = DEFAULT_MAX_PATHS
     max_bytes: int = DEFAULT_MAX_BYTES
 
+    def caps(self, heaviest: int) -> tuple[int, int]:
+        """The most weight and the most entries in one bin; a limit that is off becomes huge."""
+        weight_cap = min(self.max_bytes, heaviest) if self.max_bytes > 0 else heaviest
+        count_cap = self.max_paths if self.max_paths > 0 else sys.maxsize
+        return weight_cap if self.max_bytes else sys.maxsize, count_cap
+
 
 def entry_weight() -> Column:
     """``size_bytes`` in whole blocks, plus one block for the cost of touching the entry at all."""
@@ -60,7 +67,9 @@ def balance_by_size(
     100 TB, however many files there are.
     """
     table = SortedRuns(entries.withColumn("weight", entry_weight()), [*groups, "weight"], order)
-    runs = _with_capacity(table.runs, groups, limits, group_limits).sortWithinPartitions("run_start")
+    # The window in _with_capacity has brought each group's runs into one partition.
+    runs = _with_capacity(table.runs, groups, limits, group_limits)
+    runs = runs.sortWithinPartitions("run_start")
     schema = as_struct(runs.schema, ", ".join(f"{name} long" for name in _PLACEMENT))
     later_bins = F.expr("1 + (run_index - fit_open_bin) div per_bin")
     step = F.when(F.col("run_index") < F.col("fit_open_bin"), 0).otherwise(later_bins)
@@ -71,6 +80,28 @@ def balance_by_size(
     )
 
 
+def balance_within_partitions(
+    entries: DataFrame, order: Sequence[str], heaviest: int, limits: BinLimits = BinLimits()
+) -> DataFrame:
+    """Like ``balance_by_size``, but packing each partition alone, with its own bins from 0.
+
+    This needs no shuffle and wastes at most a bin per weight and partition, so it is the better
+    choice for work that is done at once. ``heaviest`` is the greatest weight of all entries.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = _NextFit(*limits.caps(heaviest))
+        for batch in batches:
+            bins = []
+            for weight, rows in zip(*np.unique(batch["weight"].to_numpy(), return_counts=True)):
+                open_bin, fit, per_bin = packer.place(int(weight), int(rows))
+                bins.append(open_bin + np.maximum(0, 1 + (np.arange(rows) - fit) // per_bin))
+            yield batch.append_column("bin", pa.array(np.concatenate(bins)))
+
+    weighted = entries.withColumn("weight", entry_weight()).sortWithinPartitions("weight", *order)
+    return map_batches(weighted, pack, as_struct(weighted.schema, "bin long"))
+
+
 def balance_by_count(
     entries: DataFrame,
     order: Sequence[str],
@@ -122,24 +153,37 @@ def _with_capacity(
     )
 
 
+class _NextFit:
+    """The open bin, while runs of equally heavy entries are placed in order."""
+
+    def __init__(self, weight_cap: int, count_cap: int):
+        self._weight_cap, self._count_cap = weight_cap, count_cap
+        self._bin = self._used = self._count = 0
+
+    def place(self, weight: int, rows: int) -> tuple[int, int, int]:
+        """Place a run: the bin it finds open, how many still fit there, and how many fill a bin."""
+        room = min((self._weight_cap - self._used) // weight, self._count_cap - self._count)
+        open_bin, fit = self._bin, max(0, min(rows, room))
+        per_bin = max(1, min(self._weight_cap // weight, self._count_cap))
+        if fit == rows:
+            self._used += rows * weight
+            self._count += rows
+        else:
+            filled, last_index = divmod(rows - fit - 1, per_bin)
+            self._bin += filled + 1
+            self._count = last_index + 1
+            self._used = self._count * weight
+        return open_bin, fit, per_bin
+
+
 def _place_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk sorted runs: the bin each finds open, how many entries still fit, how many fill a bin."""
-    names = ("starts_group", "weight", "run_rows", "weight_cap", "count_cap")
-    open_bin = used = count = 0
+    names = ("starts_group", "weight_cap", "count_cap", "weight", "run_rows")
     for batch in batches:
         placements = []
-        for starts, weight, rows, weight_cap, count_cap in zip(*batch.select(names).to_pydict().values()):
+        for starts, *caps, weight, rows in zip(*(batch[name].to_pylist() for name in names)):
             if starts:
-                open_bin = used = count = 0
-            fit = max(0, min(rows, (weight_cap - used) // weight, count_cap - count))
-            per_bin = max(1, min(weight_cap // weight, count_cap))
-            placements.append((open_bin, fit, per_bin))
-            if fit == rows:
-                used, count = used + rows * weight, count + rows
-            else:
-                filled, last_index = divmod(rows - fit - 1, per_bin)
-                open_bin, count = open_bin + filled + 1, last_index + 1
-                used = count * weight
-        for index, name in enumerate(_PLACEMENT):
-            batch = batch.append_column(name, pa.array([row[index] for row in placements], pa.int64()))
+                packer = _NextFit(*caps)
+            placements.append(packer.place(weight, rows))
+        for name, values in zip(_PLACEMENT, np.array(placements, np.int64).reshape(-1, 3).T):
+            batch = batch.append_column(name, pa.array(values))
         yield batch

@@ -1,10 +1,9 @@
-"""Tables of labelled feature vectors: checking them, scoring them and summing over them."""
+"""Tables of labelled feature vectors: checking, scoring and packing them."""
 
 from __future__ import annotations
 
 import functools
-import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,12 +14,7 @@ from pyspark.sql import functions as F
 from trainyard.functions.heads import head_logits
 from trainyard.functions.logits import is_finite_vector, is_label
 from trainyard.sources.networks import Network, network_groups
-from trainyard.tasks import BatchFunction, local_frame, map_batches
-
-Terms = Callable[[pa.RecordBatch], Iterable[np.ndarray]]
-
-# How many partial sums one process adds up.
-FAN_IN = 64
+from trainyard.tasks import BatchFunction, local_frame, map_batches, rows_in
 
 _BLOCK_VALUES = 1 << 18
 _SCORE_SCHEMA = "model_id long, sample_id long, logits array<double>"
@@ -60,31 +54,6 @@ def score(samples: DataFrame, models: DataFrame, width: int) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, passes)
 
 
-def sum_over(frame: DataFrame, terms: Terms, shape: Sequence[int]) -> np.ndarray:
-    """Add up the arrays that ``terms`` gives for all batches of ``frame``.
-
-    Each task sends one sum. With many tasks the sums are combined in a tree, so no process ever
-    receives more than ``FAN_IN`` of them.
-    """
-
-    def adder(source: Terms) -> BatchFunction:
-        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = sum((term for batch in batches for term in source(batch)), np.zeros(shape))
-            yield pa.record_batch({"total": [total.tobytes()]})
-
-        return add
-
-    def partial_sums(batch: pa.RecordBatch | pa.Table) -> Iterator[np.ndarray]:
-        return (np.frombuffer(total).reshape(shape) for total in batch["total"].to_pylist())
-
-    sums, count = map_batches(frame, adder(terms), "total binary"), frame.rdd.getNumPartitions()
-    while count > FAN_IN:
-        count = math.ceil(count / FAN_IN)
-        gathered = sums.withColumn("task", F.spark_partition_id()).repartitionById(count, "task")
-        sums = map_batches(gathered, adder(partial_sums), "total binary")
-    return sum(partial_sums(sums.toArrow()), np.zeros(shape))
-
-
 def pack(samples: DataFrame, width: int, is_train: Column) -> DataFrame:
     """Pack usable samples into binary blocks, which repeated passes read much faster than rows."""
     block_rows = max(1, _BLOCK_VALUES // width)
@@ -104,9 +73,9 @@ def pack(samples: DataFrame, width: int, is_train: Column) -> DataFrame:
     return map_batches(rows, run, "features binary, labels binary, is_train binary")
 
 
-def unpack(batch: pa.RecordBatch) -> Iterator[tuple[Block, Block]]:
-    """The training samples and the other samples of each block in a batch from ``pack``."""
-    for row in batch.to_pylist():
+def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, Block]]:
+    """The training samples and the other samples of each block from ``pack``."""
+    for row in rows_in(batches):
         labels = np.frombuffer(row["labels"], np.int32)
         features = np.frombuffer(row["features"]).reshape(len(labels), -1)
         is_train = np.frombuffer(row["is_train"], bool)

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trainyard.functions.heads import gradient_sum, head_logits, losses_and_residuals
-from trainyard.operators.features import Block, pack, sum_over, unpack
+from trainyard.operators.features import Block, pack, unpack
+from trainyard.operators.sums import sum_partitions
 from trainyard.sources.networks import Network, network_groups
 from trainyard.tasks import local_frame
 
@@ -45,8 +46,8 @@ def measure_heads(blocks: DataFrame, heads: np.ndarray) -> tuple[list[Fit], list
         samples = np.full(count, len(block.labels))
         return np.column_stack([samples, losses.sum(axis=-1), hits.sum(axis=-1), gradients])
 
-    def terms(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        return (np.stack([totals(train), totals(other)]) for train, other in unpack(batch))
+    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return (np.stack([totals(train), totals(other)]) for train, other in unpack(batches))
 
     def means(sums: np.ndarray) -> Fit:
         if not (samples := int(sums[0])):
@@ -54,7 +55,7 @@ def measure_heads(blocks: DataFrame, heads: np.ndarray) -> tuple[list[Fit], list
         loss, accuracy = (sums[1:3] / samples).tolist()
         return Fit(samples, loss, accuracy, sums[3:].reshape(heads[0].shape) / samples)
 
-    train, other = sum_over(blocks, terms, (2, count, 3 + size))
+    train, other = sum_partitions(blocks, terms, (2, count, 3 + size))
     return [*map(means, train)], [*map(means, other)]
 
 
@@ -99,14 +100,15 @@ def discriminant_head(samples: DataFrame, classes: int, width: int) -> np.ndarra
     weights. From this start they only have to refine.
     """
 
-    def terms(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        features, labels = Block.of(batch)
-        extended = np.column_stack([features, np.ones(len(labels))])
-        per_class = np.zeros((classes, width + 1))
-        np.add.at(per_class, labels, extended)
-        yield np.vstack([per_class, features.T @ extended])
+    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for features, labels in map(Block.of, batches):
+            extended = np.column_stack([features, np.ones(len(labels))])
+            per_class = np.zeros((classes, width + 1))
+            np.add.at(per_class, labels, extended)
+            yield np.vstack([per_class, features.T @ extended])
 
-    moments = sum_over(samples.select("features", "label"), terms, (classes + width, width + 1))
+    labelled = samples.select("features", "label")
+    moments = sum_partitions(labelled, terms, (classes + width, width + 1))
     sums, counts, products = moments[:classes, :-1], moments[:classes, -1], moments[classes:, :-1]
     if not products.any():
         return np.zeros((classes, width + 1))

@@ -36,7 +36,6 @@ OnError = Literal["fail", "flag", "drop"]
 _DECODE_SCHEMA = (
     "decoded boolean, error string, image_format string, source_height int, source_width int"
 )
-_CHUNK_IMAGES = 32
 _CHUNK_BYTES = 32 << 20
 
 
@@ -79,11 +78,13 @@ class Preparation:
 
     ``on_error`` fails the job, flags the row with ``decoded`` false and an ``error``, or drops it.
     Random steps depend only on the seed, the ``rel_path`` and the ``epoch`` column if there is one.
+    An output is computed for up to ``chunk_size`` images at a time.
     """
 
     transforms: Sequence[Transform] = ()
     on_error: OnError = "fail"
     seed: int = DEFAULT_SEED
+    chunk_size: int = 8
 
     def __post_init__(self) -> None:
         if self.on_error not in ("fail", "flag", "drop"):
@@ -93,7 +94,7 @@ class Preparation:
         """Replace ``content`` by what decoding and the transforms record, and by the output."""
 
         def run(rows: Iterator[Row]) -> Iterator[Row]:
-            for chunk in _in_chunks(self.prepare(rows)):
+            for chunk in _in_chunks(self.prepare(rows), self.chunk_size):
                 yield from with_output(chunk, output)
 
         return map_rows(self.seeded(images), run, as_struct(self.row_schema(images), output.schema))
@@ -198,12 +199,12 @@ def _decode(
     return image, {"decoded": True, "image_format": image_format(content), **size}
 
 
-def _in_chunks(samples: Iterable[Prepared]) -> Iterator[list[Prepared]]:
+def _in_chunks(samples: Iterable[Prepared], most: int) -> Iterator[list[Prepared]]:
     chunk, size = [], 0
     for sample in samples:
         chunk.append(sample)
         size += 0 if sample.array is None else sample.array.nbytes
-        if len(chunk) >= _CHUNK_IMAGES or size >= _CHUNK_BYTES:
+        if len(chunk) >= most or size >= _CHUNK_BYTES:
             yield chunk
             chunk, size = [], 0
     if chunk:

@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trainyard.scratch import materialize
+
 SMALL_TABLE_ROWS = 100_000
 
 
@@ -18,13 +20,13 @@ def fetch_if_small(frame: DataFrame) -> pa.Table | None:
 
 
 def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join ``lookup``, which has one row per key, onto ``rows``. Null keys match each other.
+    """Left-join a derived ``lookup`` with one row per key onto ``rows``. Null keys match too.
 
-    The rebalance lets adaptive execution measure the lookup side, which is broadcast only if it
-    proves small. Otherwise both sides reach the join through a plain shuffle, the one shape in
-    which Spark splits the partition of a hot key over many tasks.
+    The lookup is stored first, so Spark knows its true size and broadcasts it only if it is small.
+    Otherwise it reaches the join through a plain shuffle. That is the one shape in which Spark
+    splits the partition of a hot key over many tasks; it does not when a side is an aggregate.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    measured = lookup.withColumnsRenamed(aliases).hint("rebalance")
-    return rows.join(measured, matches, "left").drop(*aliases.values())
+    matches = [F.equal_null(key, alias) for key, alias in aliases.items()]
+    stored = materialize(lookup.withColumnsRenamed(aliases))
+    return rows.join(stored, matches, "left").drop(*aliases.values())

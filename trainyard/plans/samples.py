@@ -8,19 +8,14 @@ from pyspark.sql import functions as F
 from trainyard.operators import features, gradients, sharding
 from trainyard.operators.ranking import with_position
 from trainyard.sources.image_folder import SPLITS
-from trainyard.sources.tables import CLASS_COUNT, FEATURE_COUNT, load_table
+from trainyard.sources.tables import CLASS_COUNT, FEATURE_COUNT, distinct_samples, load_table
 
 EPOCHS = range(3)
 WORKERS = 8
 
 
-def distinct_samples(spark: SparkSession, tables_dir: str, *splits: str) -> DataFrame:
-    """Each sample of the named splits once."""
-    samples = load_table(spark, tables_dir, "sample_features").where(F.col("split").isin(*splits))
-    return samples.dropDuplicates(["sample_id"])
-
-
 def _usable(spark: SparkSession, tables_dir: str, *splits: str) -> DataFrame:
+    # Checking before the shuffle keeps the vectors out of it where only ids are wanted.
     samples = load_table(spark, tables_dir, "sample_features").where(F.col("split").isin(*splits))
     return features.usable(samples, CLASS_COUNT, FEATURE_COUNT).dropDuplicates(["sample_id"])
 

@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainyard.operators.joins import fetch_if_small, look_up
+from trainyard.operators.joins import fetch_if_small
 from trainyard.operators.ranking import with_position
-from trainyard.scratch import materialize_with_totals
+from trainyard.scratch import materialize, materialize_with_totals
 from trainyard.sources.listing import list_files, list_subfolders
 from trainyard.storage import PathLike
 from trainyard.tasks import as_struct, local_frame
@@ -87,8 +87,7 @@ def scan_image_folder(
         logger.warning(message)
 
     classes = _number_classes(folders)
-    labels = classes.select("class_name", "label")
-    samples = look_up(entries.where(has_image_name()), labels, ["class_name"])
+    samples = entries.where(has_image_name()).join(classes, "class_name")
     return ImageFolder(
         samples.select("root", "rel_path", "split", "class_name", "label", "size_bytes"),
         classes,
@@ -115,5 +114,5 @@ def _number_classes(folders: DataFrame) -> DataFrame:
         rows = ({**row, "label": label} for label, row in enumerate(in_order))
         numbered = local_frame(classes.sparkSession, rows, as_struct(classes.schema, "label long"))
     else:
-        numbered = with_position(classes, ["class_name"], name="label")
+        numbered = materialize(with_position(classes, ["class_name"], name="label"))
     return numbered.select("class_name", F.col("label").cast("int"), *counts)

@@ -10,11 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from trainyard.functions import onnx_graph
-
-# Shape of one filter, its step over the image, and the zero border around the image.
-FILTER_SHAPE = (3, 7, 7)
-FILTER_STRIDE = 2
-FILTER_PADDING = 3
+from trainyard.functions.backbones import FILTER_PADDING, FILTER_SHAPE, FILTER_STRIDE
 
 # Heads are sent to the tasks in groups of at most this many weights, or one by one if larger.
 HEAD_GROUP_WEIGHTS = 1 << 16

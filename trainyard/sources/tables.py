@@ -64,3 +64,9 @@ def read_table(
 def load_table(spark: SparkSession, tables_dir: PathLike, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet``, one of the tables in ``SCHEMAS``."""
     return read_table(spark, Location.of(tables_dir) / f"{name}.parquet", schema=SCHEMAS[name])
+
+
+def distinct_samples(spark: SparkSession, tables_dir: PathLike, *splits: str) -> DataFrame:
+    """Each row of ``sample_features`` in the named splits, once."""
+    samples = load_table(spark, tables_dir, "sample_features")
+    return samples.where(samples["split"].isin(*splits)).dropDuplicates(["sample_id"])

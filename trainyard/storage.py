@@ -13,7 +13,7 @@ import os
 import posixpath
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -65,7 +65,7 @@ class Location:
         pieces = [piece for piece in rel_path.split("/") if piece not in ("", ".")]
         if rel_path.startswith("/") or ".." in pieces:
             raise ValueError(f"{rel_path!r} does not lie below {self}")
-        return replace(self, path="/".join([self.path, *pieces]))
+        return type(self)(self.store, "/".join([self.path, *pieces]))
 
     @property
     def uri(self) -> str:
@@ -91,7 +91,7 @@ class Location:
     def resolve(self) -> tuple[pafs.FileSystem, str]:
         """Return the file system and the path that it knows this location by."""
         filesystem, base = _connect(self.store)
-        return filesystem, base + self.path or "/"
+        return filesystem, (base + self.path) or "/"
 
     def pieces(self) -> tuple[str, ...]:
         """The store and path components, with aliases and local symbolic links resolved."""

@@ -51,13 +51,16 @@ def map_rows(frame: DataFrame, function: RowFunction, schema: StructType | str)
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for chunk in _bounded_chunks(function(rows)):
+        for chunk in _bounded_chunks(function(rows_in(batches))):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
     return map_batches(frame, run, struct)
 
 
+def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Row]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
 def as_struct(*parts: StructType | str) -> StructType:
     """Join schemas, each given as a ``StructType`` or as DDL text, into one."""
     structs = [StructType.fromDDL(part) if isinstance(part, str) else part for part in parts if part]
