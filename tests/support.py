@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from trainyard.sources.tables import SCHEMAS
@@ -36,6 +37,14 @@ def column_by_key(frame, key, column):
     return {name: row[column] for name, row in by_key(frame, key).items()}
 
 
+def nearly(row, **tolerance):
+    """The row for comparing: floats within the tolerance, everything else exactly."""
+    return {
+        name: pytest.approx(value, **tolerance) if isinstance(value, float) else value
+        for name, value in row.items()
+    }
+
+
 def table_rows(tables_dir, name):
     return pq.read_table(f"{tables_dir}/{name}.parquet").to_pylist()
 
@@ -112,7 +121,10 @@ def make_tree(root, entries, mtime_ms=MTIME_MS):
 def read_tree(root):
     """Everything below a folder as ``{rel_path: bytes}``, with ``None`` for directories."""
     base = Path(Location.of(root).path)
-    return {
-        f"{path.relative_to(base)}{'/' * path.is_dir()}": None if path.is_dir() else path.read_bytes()
-        for path in base.rglob("*")
-    }
+    entries = {}
+    for path in base.rglob("*"):
+        if path.is_dir():
+            entries[f"{path.relative_to(base)}/"] = None
+        else:
+            entries[str(path.relative_to(base))] = path.read_bytes()
+    return entries

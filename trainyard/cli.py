@@ -119,7 +119,8 @@ def build_parser() -> argparse.ArgumentParser:
     run_paths = "models output run_name"
     add("train-head", _train_head, f"images {run_paths}", fitting, decoding)
     add("train-network", _train_network, f"images {run_paths}", fitting, decoding, resuming)
-    add("train-archives", _train_archives, f"archives dest checkpoint {run_paths}", fitting, decoding)
+    archive_paths = f"archives dest checkpoint {run_paths}"
+    add("train-archives", _train_archives, archive_paths, fitting, decoding)
     query = add("query", _query, "")
     query.add_argument("query", choices=sorted(QUERIES))
     query.add_argument("tables")

@@ -39,8 +39,12 @@ def filter_bank(filters: np.ndarray, tensors: np.ndarray) -> tuple[np.ndarray, B
 def _mean_active_patch(filters: np.ndarray, tensor: np.ndarray) -> np.ndarray:
     border = (FILTER_PADDING, FILTER_PADDING)
     padded = np.pad(tensor, ((0, 0), border, border))
-    windows = sliding_window_view(padded, FILTER_SHAPE[1:], axis=(1, 2))
-    patches = windows[:, ::FILTER_STRIDE, ::FILTER_STRIDE].transpose(0, 3, 4, 1, 2)
+    _, filter_height, filter_width = FILTER_SHAPE
+    # Gathering the strided columns once leaves only whole rows to be copied for each strip.
+    shifted = sliding_window_view(padded, filter_width, axis=2)[:, :, ::FILTER_STRIDE]
+    shifted = np.ascontiguousarray(np.moveaxis(shifted, -1, 1))
+    windows = sliding_window_view(shifted, filter_height, axis=2)[:, :, ::FILTER_STRIDE]
+    patches = np.moveaxis(windows, -1, 1)
     rows, columns = patches.shape[-2:]
     total = np.zeros(filters.shape)
     for top in range(0, rows, _ROWS_PER_STRIP):

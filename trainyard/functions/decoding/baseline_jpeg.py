@@ -103,6 +103,8 @@ def _read_scan(
     interval: int,
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Decode the components of one scan, each to a plane of the image's full size."""
+    if not tables or not all(1 <= n <= 4 for each in components.values() for n in each[:2]):
+        raise ValueError("implausible components")
     finest = np.max([component[:2] for component in components.values()], axis=0)
     extent = {name: -(np.multiply(size, components[name][:2]) // -finest) for name in tables}
     blocks = {name: components[name][:2] if len(tables) > 1 else (1, 1) for name in tables}

@@ -9,7 +9,7 @@ import numpy as np
 
 from trainyard.functions.pixels import require_sane_size
 
-# Samples per pixel of each PNG colour type: grey, colour, palette, grey with alpha, colour with alpha.
+# Samples per pixel of each PNG colour type: grey, colour, palette, and the first two with alpha.
 _PNG_CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 _PNG_PALETTE = 3
 # Top, left, row step and column step of the seven passes of an interlaced PNG.
@@ -62,8 +62,8 @@ def read_bmp(content: bytes) -> np.ndarray:
         raise ValueError("this kind of BMP needs Pillow")
     require_sane_size(abs(height), width)
     line_bytes = (width * bits + 31) // 32 * 4
-    lines = np.frombuffer(content, np.uint8, abs(height) * line_bytes, start).reshape(-1, line_bytes)
-    lines = lines[::-1] if height > 0 else lines
+    lines = np.frombuffer(content, np.uint8, abs(height) * line_bytes, start)
+    lines = lines.reshape(-1, line_bytes)[:: -1 if height > 0 else 1]
     if bits <= 8:
         palette = np.frombuffer(content[14 + header_size : start], np.uint8).reshape(-1, 4)
         return palette[:, 2::-1][_unpack(lines, bits)[:, :width]]

@@ -30,7 +30,7 @@ def predicted_class(logits: str) -> Column:
 
 
 def cross_entropy(logits: str, label: str, classes: int) -> Column:
-    """``ln(sum(exp(z))) - z[label]``, with the largest logit taken out so that nothing overflows."""
+    """``ln(sum(exp(z))) - z[label]``, with the largest logit taken out against overflow."""
     top = F.array_max(logits).cast("double")
     if 0 < classes <= _UNROLLED_CLASSES:
         first, *others = (F.exp(F.get(logits, index) - top) for index in range(classes))

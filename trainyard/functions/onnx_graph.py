@@ -35,11 +35,11 @@ def model(
 ) -> bytes:
     """A model file. All values are 32-bit floats, and a name in a shape leaves that size open."""
     tensors = [
-        _message({1: list(array.shape), 2: _FLOAT_TENSOR, 8: name, 9: array.astype("<f4").tobytes()})
+        _message({1: [*array.shape], 2: _FLOAT_TENSOR, 8: name, 9: array.astype("<f4").tobytes()})
         for name, array in constants.items()
     ]
-    graph = _message({1: list(nodes), 2: "network", 5: tensors, 11: _ports(inputs), 12: _ports(outputs)})
-    return _message({1: _IR_VERSION, 7: graph, 8: _message({2: _OPSET_VERSION})})
+    graph = {1: list(nodes), 2: "network", 5: tensors, 11: _ports(inputs), 12: _ports(outputs)}
+    return _message({1: _IR_VERSION, 7: _message(graph), 8: _message({2: _OPSET_VERSION})})
 
 
 def _ports(shapes: Mapping[str, Shape]) -> list[bytes]:

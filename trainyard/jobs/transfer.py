@@ -121,7 +121,7 @@ def move_files(
     )
     remove_entries([source], safe, options.limits.max_paths, options.num_partitions)
     if options.strict and source.exists():
-        raise IncompleteJobError(f"some entries could not be moved and are still in {source}", report)
+        raise IncompleteJobError(f"some entries could not be moved out of {source}", report)
     return report
 
 
@@ -133,16 +133,16 @@ def refresh_replicas(
     checkpoint: PathLike,
     options: CopyOptions = CopyOptions(),
 ) -> DataFrame:
-    """Rebuild the copies of a table folder from nothing: ``dest`` with its checkpoint, then the rest.
+    """Rebuild the copies of a table folder: ``dest`` with its checkpoint, then the replicas.
 
     A rewritten table has new file names, and old files left beside them would double its rows. So
-    whichever of these folders exist are deleted first, which only scratch folders of this run can be.
+    whichever of these folders exist are deleted first, and must be scratch folders of this run.
     """
     records = Checkpoint(spark, checkpoint)
     _check_folders(source, [dest, *replicas], records)
     plan = plan_transfer(list_files(spark, source))
-    outdated = [folder for folder in map(Location.of, [dest, *replicas, checkpoint]) if folder.exists()]
-    if outdated:
+    folders = map(Location.of, [dest, *replicas, checkpoint])
+    if outdated := [folder for folder in folders if folder.exists()]:
         delete_tree(spark, *outdated)
     report = run_transfer(plan, [dest], records, options)
     return report.unionByName(run_transfer(plan, replicas, options=options))
@@ -166,7 +166,8 @@ def verify_copy(
         )
 
     plan = plan_transfer(list_files(spark, source), Checkpoint.optional(spark, checkpoint))
-    both = side(plan, "source", "is_due").join(side(list_trees(spark, [dest]), "dest"), "rel_path", "full")
+    copies = side(list_trees(spark, [dest]), "dest")
+    both = side(plan, "source", "is_due").join(copies, "rel_path", "full")
     verdict = (
         F.when(F.col("dest_sha256").isNull(), "missing")
         .when(F.col("source_sha256").isNull(), "extra")

@@ -115,9 +115,7 @@ def balance_by_count(
     return numbered.withColumn("bin", F.expr(f"bin div {max_paths:d}")).drop("group_rows")
 
 
-def plan_deletion(
-    listing: DataFrame, tree: str, max_paths: int = DEFAULT_MAX_PATHS
-) -> DataFrame:
+def plan_deletion(listing: DataFrame, tree: str, max_paths: int = DEFAULT_MAX_PATHS) -> DataFrame:
     """Add the ``wave`` and ``bin`` in which to delete each entry of the trees in a listing.
 
     Files form wave 0 and directories follow from the deepest up, so that every directory is empty
@@ -141,7 +139,8 @@ def _with_capacity(
     max_paths, max_bytes = F.lit(limits.max_paths), F.lit(limits.max_bytes)
     if group_limits is not None:
         runs = runs.join(group_limits.select(*groups, "max_paths", "max_bytes"), [*groups], "left")
-        max_paths, max_bytes = F.coalesce("max_paths", max_paths), F.coalesce("max_bytes", max_bytes)
+        max_paths = F.coalesce("max_paths", max_paths)
+        max_bytes = F.coalesce("max_bytes", max_bytes)
     group = Window.partitionBy(*groups)
     heaviest = F.max("weight").over(group)
     weight_cap = F.when(max_bytes > 0, F.least(max_bytes, heaviest)).when(max_bytes < 0, heaviest)

@@ -23,8 +23,8 @@ def latest_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     Each task reduces its own rows first, so a key with very many rows costs no more than any other.
     """
     others = [name for name in frame.columns if name not in (*keys, *order)]
-    latest = F.max_by(F.struct(*order, *others), F.struct(*order)) if others else F.max(F.struct(*order))
-    return frame.groupBy(*keys).agg(latest.alias("_latest")).select(*keys, "_latest.*").select(frame.columns)
+    latest = F.max_by(F.struct(*order, *others), F.struct(*order)).alias("_latest")
+    return frame.groupBy(*keys).agg(latest).select(*keys, "_latest.*").select(frame.columns)
 
 
 def current_records(ledger: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -72,9 +72,9 @@ def sync_backlog(jobs: DataFrame, listing: DataFrame, records: DataFrame) -> Dat
     """
     files = listing.where(~paths.is_directory("full_path"))
     compared = compare_with_records(files, records, ["job_id", "full_path"], keep_stale=True)
-    change = F.col("change")
+    change, kinds = F.col("change"), ("new", "modified", "unchanged", "stale")
     totals = compared.groupBy("job_id").agg(
-        *(F.count_if(change == kind).alias(kind) for kind in ("new", "modified", "unchanged", "stale")),
+        *(F.count_if(change == kind).alias(kind) for kind in kinds),
         F.count_if(change != "stale").alias("listed"),
         F.sum("size_bytes").alias("listed_bytes"),
         F.sum(F.when(change != "unchanged", F.col("size_bytes"))).alias("changed_bytes"),

@@ -12,8 +12,8 @@ from trainyard.operators.ranking import with_position
 def compare_runs(runs: DataFrame, history: DataFrame) -> DataFrame:
     """Add each run's last and best epoch, and its ``place`` in its experiment by best accuracy.
 
-    ``history`` has ``val_loss`` and ``val_acc`` per ``run_id`` and ``epoch``. The earliest epoch and
-    the smaller run id win ties. A run that was never measured keeps nulls and takes no place.
+    ``history`` has ``val_loss`` and ``val_acc`` per ``run_id`` and ``epoch``. The earliest epoch
+    and the smaller run id win ties. A run that was never measured keeps nulls and takes no place.
     """
     per_run = (
         history.where(F.col("val_acc").isNotNull())

@@ -68,7 +68,7 @@ def assign_batches(
 def stack_batches(
     batched: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per group, ``shard`` and ``batch_id``, with ``columns`` stacked into arrays in order."""
+    """One row per group, ``shard`` and ``batch_id``, with ``columns`` stacked in order."""
     members = F.array_sort(F.collect_list(F.struct("pos", *columns)))
     keys = [*groups, "shard", "batch_id"]
     stacked = batched.groupBy(*keys).agg(members.alias("_members"))

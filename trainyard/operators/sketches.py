@@ -7,12 +7,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trainyard.scratch import materialize_with_totals
+
 # A quantile's rank is off by at most 1 / accuracy of the rows.
 QUANTILE_ACCURACY = 2000
 # 2 ** 14 registers give distinct counts a standard error below 1%.
 DISTINCT_PRECISION_BITS = 14
-# Tracking 10,000 items keeps the error of each count below 0.04% of the rows.
-TRACKED_ITEMS = 10_000
+# Tracking 20,000 items keeps the error of each count below 0.03% of the rows.
+TRACKED_ITEMS = 20_000
 
 _SECONDS_PER_DAY = 86_400
 _SKETCHES_PER_MERGE = 256
@@ -25,7 +27,7 @@ def quantiles(
     levels: Mapping[str, float],
     *exact: Column,
 ) -> DataFrame:
-    """Per group, the ``exact`` aggregates and one estimated quantile of ``value`` per named level."""
+    """Per group, the ``exact`` aggregates and an estimated quantile of ``value`` per level."""
     estimates = F.percentile_approx(value, list(levels.values()), QUANTILE_ACCURACY)
     return (
         frame.groupBy(*groups)
@@ -55,24 +57,21 @@ def daily_distinct(frame: DataFrame, timestamp: str, identity: Sequence[str]) ->
 def frequent_items(frame: DataFrame, item: Column, min_share: float) -> DataFrame:
     """Each ``item`` whose estimated ``rows`` reach ``min_share`` of ``all_rows``.
 
-    Sketches are merged in two levels, so that no task receives one from every input partition.
+    Sketches are merged per group of input partitions, so that no task receives one from every
+    partition, and the groups' estimates are then added up.
     """
-    most_items = min(int(1 / min_share) + 1, TRACKED_ITEMS)
     merge_group = F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)
-    partial = (
+    estimates = F.expr(f"approx_top_k(item, {TRACKED_ITEMS}, {TRACKED_ITEMS})")
+    groups, totals = materialize_with_totals(
         frame.select(item.alias("item"), merge_group.alias("merge_group"))
         .groupBy("merge_group")
-        .agg(
-            F.count("*").alias("rows"),
-            F.expr(f"approx_top_k_accumulate(item, {TRACKED_ITEMS})").alias("sketch"),
-        )
-    )
-    merged = partial.agg(
-        F.sum("rows").alias("all_rows"),
-        F.expr(f"approx_top_k_combine(sketch, {TRACKED_ITEMS})").alias("sketch"),
+        .agg(F.count("*").alias("rows"), estimates.alias("estimates")),
+        rows=F.coalesce(F.sum("rows"), F.lit(0)),
     )
     return (
-        merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_items})")), "all_rows")
-        .withColumnRenamed("count", "rows")
-        .where(F.col("rows") >= F.col("all_rows") * min_share)
+        groups.select(F.inline("estimates"))
+        .groupBy("item")
+        .agg(F.sum("count").alias("rows"))
+        .where(F.col("rows") >= totals["rows"] * min_share)
+        .withColumn("all_rows", F.lit(totals["rows"]).cast("long"))
     )

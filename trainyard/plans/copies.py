@@ -325,7 +325,8 @@ levels AS (
     FROM listing
 ),
 waves AS (
-    SELECT *, coalesce(1 + max(level) OVER (PARTITION BY job_id) - level, 0)::INT AS wave FROM levels
+    SELECT *, coalesce(1 + max(level) OVER (PARTITION BY job_id) - level, 0)::INT AS wave
+    FROM levels
 )
 SELECT job_id, full_path, wave,
        (row_number() OVER (PARTITION BY job_id, wave ORDER BY size_bytes // 102400, full_path) - 1)

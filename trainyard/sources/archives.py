@@ -192,7 +192,9 @@ class _StrictTarInfo(tarfile.TarInfo):
 class _Tar:
     def __init__(self, stream: BinaryIO):
         self._stream = stream
-        self._archive = tarfile.open(fileobj=stream, mode="r:", tarinfo=_StrictTarInfo, encoding="utf-8", errors="replace")
+        self._archive = tarfile.open(
+            fileobj=stream, mode="r:", tarinfo=_StrictTarInfo, encoding="utf-8", errors="replace"
+        )
         self.has_random_access = not isinstance(stream, gzip.GzipFile)
 
     def scan(self) -> Iterator[_Header]:
@@ -219,6 +221,11 @@ def _open(file: BinaryIO) -> _Zip | _Tar:
     return _Tar(gzip.GzipFile(fileobj=file, mode="rb") if magic[:2] == b"\x1f\x8b" else file)
 
 
+def _stays_inside(name: str) -> bool:
+    pieces = set(name.split("/")) - {"", "."}
+    return bool(pieces) and ".." not in pieces and not name.startswith("/") and "\0" not in name
+
+
 def _index(archive_name: str, file: BinaryIO) -> tuple[_Zip | _Tar | None, list[Row]]:
     """Read an archive through and decide on each member; rows come in stored order."""
 
@@ -231,13 +238,11 @@ def _index(archive_name: str, file: BinaryIO) -> tuple[_Zip | _Tar | None, list[
         archive = _open(file)
         for header in archive.scan():
             name = re.sub(r"\A(\./)+", "", header.name)
-            pieces = set(name.split("/")) - {"", "."}
-            is_safe = pieces and ".." not in pieces and not name.startswith("/") and "\0" not in name
             if header.is_dir:
-                if is_safe:
+                if _stays_inside(name):
                     name = name.rstrip("/") + "/"
                     members[name] = row(name, "directory", header.offset)
-            elif header.is_file and is_safe:
+            elif header.is_file and _stays_inside(name):
                 members[name] = row(name, "extracted", header.offset, header.size_bytes)
             else:
                 members[name] = row(name, "rejected", header.offset)

@@ -44,12 +44,26 @@ def stream_ledger_state(ledger: DataFrame, table: PathLike, schedule: Schedule)
     )
 
 
+CURRENT_RECORDS_SQL = """
+SELECT DISTINCT ON (job_id, full_path) job_id, full_path, mtime_text, written_at
+FROM copy_ledger ORDER BY written_at DESC, mtime_text DESC
+"""
+
+
 def stream_copy_progress(ledger: DataFrame, table: PathLike, schedule: Schedule) -> StreamingQuery:
     """Keep each job's number of finished files per hour current in ``table``."""
     hours = progress_table(ledger.sparkSession, table)
     return schedule.for_each_batch(changes.hourly_progress(ledger), hours.upsert, mode="update")
 
 
+HOURLY_PROGRESS_SQL = """
+SELECT job_id, to_timestamp(epoch_ms(written_at) // 3600000 * 3600) AS hour_start,
+       count(*) AS records, count(*) FILTER (mtime_text = '') AS empty_records,
+       max(written_at) AS last_written_at
+FROM (SELECT DISTINCT * FROM copy_ledger) GROUP BY job_id, hour_start
+"""
+
+
 def stream_changed_files(
     listing: DataFrame, ledger: DataFrame, queue: PathLike, schedule: Schedule
 ) -> StreamingQuery:

@@ -63,7 +63,7 @@ def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Row]:
 
 def as_struct(*parts: StructType | str) -> StructType:
     """Join schemas, each given as a ``StructType`` or as DDL text, into one."""
-    structs = [StructType.fromDDL(part) if isinstance(part, str) else part for part in parts if part]
+    structs = [StructType.fromDDL(p) if isinstance(p, str) else p for p in parts if p]
     return StructType([field for struct in structs for field in struct]).toNullable()
 
 
