@@ -24,17 +24,17 @@ def is_finite_vector(vector: str, length: int) -> Column:
     return F.coalesce(whole & bounded, F.lit(False))
 
 
-def predicted_class(logits: str) -> Column:
-    """The index, from 0, of the largest logit; the first wins a tie."""
-    return (F.array_position(logits, F.array_max(logits)) - 1).cast("int")
+def predicted_class(logits: str, top: str) -> Column:
+    """The index, from 0, of the first logit that equals ``top``, the largest one."""
+    return (F.array_position(logits, F.col(top)) - 1).cast("int")
 
 
-def cross_entropy(logits: str, label: str, classes: int) -> Column:
-    """``ln(sum(exp(z))) - z[label]``, with the largest logit taken out against overflow."""
-    top = F.array_max(logits).cast("double")
+def cross_entropy(logits: str, top: str, label: str, classes: int) -> Column:
+    """``ln(sum(exp(z))) - z[label]``, with the largest logit ``top`` taken out against overflow."""
+    shift = F.col(top).cast("double")
     if 0 < classes <= _UNROLLED_CLASSES:
-        first, *others = (F.exp(F.get(logits, index) - top) for index in range(classes))
+        first, *others = (F.exp(F.get(logits, index) - shift) for index in range(classes))
         total = sum(others, first)
     else:
-        total = F.aggregate(logits, F.lit(0.0), lambda so_far, logit: so_far + F.exp(logit - top))
-    return F.ln(total) + (top - F.get(logits, F.col(label)))
+        total = F.aggregate(logits, F.lit(0.0), lambda so_far, logit: so_far + F.exp(logit - shift))
+    return F.ln(total) + (shift - F.get(logits, F.col(label)))

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from trainyard.functions.heads import head_logits
 from trainyard.functions.logits import is_finite_vector, is_label
 from trainyard.sources.networks import Network, network_groups
-from trainyard.tasks import BatchFunction, local_frame, map_batches, rows_in
+from trainyard.tasks import BatchFunction, as_struct, local_frame, map_batches
 
-_BLOCK_VALUES = 1 << 18
 _SCORE_SCHEMA = "model_id long, sample_id long, logits array<double>"
 
 
@@ -27,9 +26,14 @@ class Block(NamedTuple):
     labels: np.ndarray
 
     @classmethod
-    def of(cls, batch: pa.RecordBatch) -> Block:
-        features = _values(batch["features"]).reshape(batch.num_rows, -1)
-        return cls(features, batch["label"].to_numpy())
+    def of(cls, batch: pa.RecordBatch, width: int) -> Block:
+        """Unpack usable rows from ``pack``."""
+        if not batch.num_rows:
+            return cls(np.empty((0, width)), np.empty(0, int))
+        vectors = pa.concat_arrays([batch["vector"]])
+        value_bytes = len(vectors[0].as_py()) // width
+        values = np.frombuffer(vectors.buffers()[-1], f"f{value_bytes}", batch.num_rows * width)
+        return cls(values.reshape(-1, width).astype(np.float64), batch["label"].to_numpy())
 
 
 def flaw(classes: int, width: int) -> Column:
@@ -54,36 +58,24 @@ def score(samples: DataFrame, models: DataFrame, width: int) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, passes)
 
 
-def pack(samples: DataFrame, width: int, is_train: Column) -> DataFrame:
-    """Pack usable samples into binary blocks, which repeated passes read much faster than rows."""
-    block_rows = max(1, _BLOCK_VALUES // width)
+def pack(samples: DataFrame) -> DataFrame:
+    """Replace ``features`` by their bytes, ``vector``; a null value becomes NaN.
+
+    Spark stores, shuffles and hands over an array value by value, but binary data in one piece.
+    That makes everything that reads the samples again several times faster.
+    """
+    kept = samples.drop("features").schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, block_rows):
-                block = batch.slice(start, block_rows)
-                columns = {
-                    "features": _values(block["features"]),
-                    "labels": block["label"].to_numpy(),
-                    "is_train": block["is_train"].to_numpy(zero_copy_only=False),
-                }
-                yield pa.record_batch({name: [array.tobytes()] for name, array in columns.items()})
-
-    rows = samples.select("features", F.col("label").cast("int"), is_train.alias("is_train"))
-    return map_batches(rows, run, "features binary, labels binary, is_train binary")
-
-
-def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, Block]]:
-    """The training samples and the other samples of each block from ``pack``."""
-    for row in rows_in(batches):
-        labels = np.frombuffer(row["labels"], np.int32)
-        features = np.frombuffer(row["features"]).reshape(len(labels), -1)
-        is_train = np.frombuffer(row["is_train"], bool)
-        yield tuple(Block(features[chosen], labels[chosen]) for chosen in (is_train, ~is_train))
-
+            values = batch["features"].flatten().to_numpy(zero_copy_only=False)
+            lengths = batch["features"].value_lengths().fill_null(0).to_numpy()
+            offsets = np.int32(np.r_[0, np.cumsum(lengths)] * values.itemsize)
+            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+            vectors = pa.Array.from_buffers(pa.binary(), batch.num_rows, buffers)
+            yield batch.select(kept.names).append_column("vector", vectors)
 
-def _values(vectors: pa.ListArray) -> np.ndarray:
-    return vectors.flatten().to_numpy().astype(np.float64)
+    return map_batches(samples, run, as_struct(kept, "vector binary"))
 
 
 def _scorer(networks: Sequence[Network]) -> BatchFunction:
@@ -91,7 +83,8 @@ def _scorer(networks: Sequence[Network]) -> BatchFunction:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values, unusable = _values(batch["features"]), batch["features"].is_null()
+            values = batch["features"].flatten().to_numpy().astype(np.float64)
+            unusable = batch["features"].is_null()
             scored_before = np.r_[0, np.cumsum(~unusable.to_numpy(zero_copy_only=False))]
             for model_id, head in heads.items():
                 logits = head_logits(head, values.reshape(-1, head.shape[1] - 1))

@@ -7,11 +7,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trainyard.functions.heads import gradient_sum, head_logits, losses_and_residuals
-from trainyard.operators.features import Block, pack, unpack
+from trainyard.operators.features import Block, pack
 from trainyard.operators.sums import sum_partitions
 from trainyard.sources.networks import Network, network_groups
 from trainyard.tasks import local_frame
@@ -30,13 +31,13 @@ class Fit:
     gradient: np.ndarray | None
 
 
-def measure_heads(blocks: DataFrame, heads: np.ndarray) -> tuple[list[Fit], list[Fit]]:
+def measure_heads(packed: DataFrame, heads: np.ndarray) -> tuple[list[Fit], list[Fit]]:
     """The fit of each of the stacked ``heads`` to the training samples, and to the others.
 
-    ``blocks`` comes from ``pack``. One pass serves all heads and both sets, and each task sends
-    back only sums, so the result does not depend on how the samples are spread.
+    ``packed`` has usable rows from ``pack`` with ``is_train``. One pass serves all heads and both
+    sets. Each task sends back only sums, so it does not matter how the samples are spread.
     """
-    count, size = len(heads), heads[0].size
+    count, size, width = len(heads), heads[0].size, heads.shape[-1] - 1
 
     def totals(block: Block) -> np.ndarray:
         logits = head_logits(heads, block.features)
@@ -47,7 +48,9 @@ def measure_heads(blocks: DataFrame, heads: np.ndarray) -> tuple[list[Fit], list
         return np.column_stack([samples, losses.sum(axis=-1), hits.sum(axis=-1), gradients])
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        return (np.stack([totals(train), totals(other)]) for train, other in unpack(batches))
+        for batch in batches:
+            sets = batch.filter(batch["is_train"]), batch.filter(pc.invert(batch["is_train"]))
+            yield np.stack([totals(Block.of(rows, width)) for rows in sets])
 
     def means(sums: np.ndarray) -> Fit:
         if not (samples := int(sums[0])):
@@ -55,7 +58,7 @@ def measure_heads(blocks: DataFrame, heads: np.ndarray) -> tuple[list[Fit], list
         loss, accuracy = (sums[1:3] / samples).tolist()
         return Fit(samples, loss, accuracy, sums[3:].reshape(heads[0].shape) / samples)
 
-    train, other = sum_partitions(blocks, terms, (2, count, 3 + size))
+    train, other = sum_partitions(packed, terms, (2, count, 3 + size))
     return [*map(means, train)], [*map(means, other)]
 
 
@@ -93,21 +96,22 @@ def rank_models(samples: DataFrame, models: DataFrame, width: int) -> DataFrame:
     )
 
 
-def discriminant_head(samples: DataFrame, classes: int, width: int) -> np.ndarray:
-    """A head in closed form, by linear discriminant analysis of usable samples in one pass.
+def discriminant_head(packed: DataFrame, classes: int, width: int) -> np.ndarray:
+    """A head in closed form, by linear discriminant analysis of packed samples in one pass.
 
     Pooled features are strongly correlated, so a few epochs of Adam do not get far from zero
     weights. From this start they only have to refine.
     """
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for features, labels in map(Block.of, batches):
+        for batch in batches:
+            features, labels = Block.of(batch, width)
             extended = np.column_stack([features, np.ones(len(labels))])
             per_class = np.zeros((classes, width + 1))
             np.add.at(per_class, labels, extended)
             yield np.vstack([per_class, features.T @ extended])
 
-    labelled = samples.select("features", "label")
+    labelled = packed.select("vector", "label")
     moments = sum_partitions(labelled, terms, (classes + width, width + 1))
     sums, counts, products = moments[:classes, :-1], moments[:classes, -1], moments[classes:, :-1]
     if not products.any():
@@ -122,7 +126,7 @@ def discriminant_head(samples: DataFrame, classes: int, width: int) -> np.ndarra
 
 
 def _fits(samples: DataFrame, models: DataFrame, width: int) -> Iterator[tuple[Network, Fit]]:
-    blocks = pack(samples, width, is_train=F.lit(True))
+    packed = pack(samples.select("features", "label", F.lit(True).alias("is_train")))
     for networks in network_groups(models):
-        fits, _ = measure_heads(blocks, np.stack([network.head for network in networks]))
+        fits, _ = measure_heads(packed, np.stack([network.head for network in networks]))
         yield from zip(networks, fits)
