@@ -1,6 +1,5 @@
 """Helpers shared by the tests: building tables and trees, and comparing results."""
 
-import contextlib
 import math
 import os
 from pathlib import Path
@@ -88,21 +87,6 @@ def _close(got, wanted):
     return got == wanted
 
 
-@contextlib.contextmanager
-def settings(spark, values):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def make_tree(root, entries, mtime_ms=MTIME_MS):
     """Create files from ``{rel_path: bytes}``; a final slash makes a directory."""
     base = Path(Location.of(root).path)

@@ -5,11 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import next_fit
-from tests.support import MANY_RANGES, by_key, rows_of, settings
+from tests.support import MANY_RANGES, by_key, rows_of
 from trainyard.operators.balancing import BinLimits, balance_by_size, balance_within_partitions
 from trainyard.operators.joins import look_up
 from trainyard.operators.manifests import rebase_paths
 from trainyard.operators.ranking import SortedRuns, with_position
+from trainyard.session import overridden
 from trainyard.tasks import local_frame
 
 GIB = 1024**3
@@ -55,7 +56,7 @@ def test_groups_are_packed_as_one_by_one_under_their_own_limits(spark):
         for name, size in enumerate(sizes)
     ]
     limits = [{"job": job, "max_paths": c[1], "max_bytes": c[2]} for job, c in cases.items()]
-    with settings(spark, MANY_RANGES | {"spark.sql.execution.arrow.maxRecordsPerBatch": "97"}):
+    with overridden(spark, MANY_RANGES | {"spark.sql.execution.arrow.maxRecordsPerBatch": "97"}):
         packed = balance_by_size(
             local_frame(spark, entries[::-1], "job int, name int, size_bytes long"),
             ["name"],
@@ -73,14 +74,14 @@ def test_a_partition_is_packed_as_one_by_one(spark, case):
     entries = [{"name": name, "size_bytes": size} for name, size in enumerate(sizes)]
     frame = local_frame(spark, entries[::-1], "name int, size_bytes long").coalesce(1)
     heaviest, limits = (sizes[-1] // 102400 + 1) * 102400, BinLimits(max_paths, max_bytes)
-    with settings(spark, TINY_BATCHES):
+    with overridden(spark, TINY_BATCHES):
         packed = balance_within_partitions(frame, ["name"], heaviest, limits)
         assert [row["bin"] for row in rows_of(packed)] == bins
 
 
 def test_positions_run_through_each_group_including_the_null_one(spark):
     frame = with_hot_key(spark, 3000).withColumn("key", F.nullif("key", F.lit(0)))
-    with settings(spark, MANY_RANGES):
+    with overridden(spark, MANY_RANGES):
         rows = rows_of(with_position(frame, [F.desc("id")], ["key"]))
     sizes, seen = Counter(row["key"] for row in rows), Counter()
     assert len(rows) == 3000
@@ -90,7 +91,7 @@ def test_positions_run_through_each_group_including_the_null_one(spark):
 
 
 def test_a_hot_group_is_sorted_by_several_tasks(spark):
-    with settings(spark, MANY_RANGES):
+    with overridden(spark, MANY_RANGES):
         runs = rows_of(SortedRuns(with_hot_key(spark), ["key"], ["id"]).runs.where("key = 0"))
     assert len(runs) >= 3
     assert max(run["run_rows"] for run in runs) < 30_000 / 5
@@ -99,7 +100,7 @@ def test_a_hot_group_is_sorted_by_several_tasks(spark):
 def test_joins_split_a_hot_key_when_the_other_side_is_too_large_to_broadcast(spark):
     rows = with_hot_key(spark).withColumn("full_path", F.sha1(F.col("id").cast("string")))
     jobs = spark.range(1000).selectExpr("id AS key", "'s' AS source_path", "'d' AS dest_path")
-    with settings(spark, EAGER_SKEW_SPLITS):
+    with overridden(spark, EAGER_SKEW_SPLITS):
         for joined in (
             look_up(rows, rows.groupBy("key").count(), ["key"]),
             rebase_paths(rows.dropDuplicates(["key", "full_path"]), jobs, ["key"]),

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests import brute_force, builders
-from tests.support import by_key, make_tree, rows_of, table_rows
+from tests.support import by_key, column_by_key, make_tree, rows_of, table_rows
 from trainyard.functions import pixels
 from trainyard.functions.backbones import filter_bank
 from trainyard.functions.decoding import decode_image
@@ -70,6 +70,10 @@ def test_archives_become_a_model_that_validation_images_do_not_influence(spark,
     assert (last.train_samples, last.val_samples, last.val_acc) == (len(train) + 2, len(val), 1)
     assert by_key(full.left_out, "rel_path").keys() == {"a.zip/train/red/cut.png"}
     assert_reproduces_last_epoch(full.run)
+    store = RunStore(spark, tmp_path / "full/runs")
+    classes = store.attachment("full", "classes", "class_name string, label int")
+    assert column_by_key(classes, "class_name", "label") == LABELS
+    assert column_by_key(store.runs(), "run_name", "finished") == {"full": True}
 
     blind = train_on("blind", archives).run
     assert blind.history[-1][-3:] == (0, None, None)

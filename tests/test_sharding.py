@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 
 from tests.brute_force import usable_samples
-from tests.support import MANY_RANGES, by_key, rows_of, settings, table_rows
+from tests.support import MANY_RANGES, by_key, rows_of, table_rows
 from trainyard.operators import sharding
 from trainyard.plans import samples
+from trainyard.session import overridden
 
 
 def numbered(spark, count):
@@ -37,7 +38,7 @@ def test_a_plan_repeats_for_its_seed_however_rows_are_spread(spark):
         return {place: row["id"] for place, row in plan.items()}
 
     first = order(numbered(spark, 50), seed=1)
-    with settings(spark, MANY_RANGES):
+    with overridden(spark, MANY_RANGES):
         assert order(numbered(spark, 50).repartition(5), seed=1) == first
     assert order(numbered(spark, 50), seed=2) != first
 

@@ -4,8 +4,10 @@ from types import SimpleNamespace
 import pyarrow.fs as pafs
 import pytest
 
-from tests.support import make_tree, read_tree, rows_of, settings
+from tests.support import make_tree, read_tree, rows_of
 from trainyard import scratch, storage
+from trainyard.operators import joins
+from trainyard.session import overridden
 from trainyard.sources import keyed_table
 from trainyard.sources.keyed_table import KeyedTable
 from trainyard.storage import Location, OverlapError, is_blank, require_disjoint
@@ -83,8 +85,8 @@ def test_a_store_that_is_not_mounted_lists_with_sizes(tmp_path, monkeypatch):
 
 def test_scratch_follows_the_configured_folder_whatever_its_name(spark, tmp_path):
     shared = tmp_path / "odd [name] 100%"
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with settings(spark, {"spark.checkpoint.dir": str(shared)}):
+    with overridden(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with overridden(spark, {"spark.checkpoint.dir": str(shared)}):
             assert scratch.new_scratch(spark, "work").path.startswith(f"{shared}/")
             assert scratch.materialize(spark.range(5)).count() == 5
 
@@ -136,6 +138,15 @@ class TestKeyedTable:
         table.upsert(self.rows(spark, 1, 1, "'new'"))
         assert self.contents(table.read()) == [(1, "new")]
 
+    @pytest.mark.parametrize(("small_table_rows", "keys"), [(9, [2, 4]), (1, [1, 2, 3, 4, 5])])
+    def test_a_read_is_narrowed_only_by_few_keys(
+        self, spark, table, monkeypatch, small_table_rows, keys
+    ):
+        monkeypatch.setattr(joins, "SMALL_TABLE_ROWS", small_table_rows)
+        table.upsert(self.rows(spark, 1, 5, "'v'"))
+        wanted = spark.range(2, 5, 2).toDF("key")
+        assert self.contents(table.read(wanted)) == [(key, "v") for key in keys]
+
     def test_compaction_keeps_the_rows_and_removes_nothing(self, spark, table, monkeypatch):
         monkeypatch.setattr(keyed_table, "MAX_LIVE_COMMITS", 2)
         for key in range(3):

@@ -5,8 +5,9 @@ import math
 import pytest
 
 from tests.builders import at, feature_rows, model_row
-from tests.support import MANY_RANGES, assert_matches_sql, by_key, settings, write_tables
+from tests.support import MANY_RANGES, assert_matches_sql, by_key, write_tables
 from trainyard.plans import copies, images, runs, samples
+from trainyard.session import overridden
 from trainyard.sources.tables import SCHEMAS
 
 QUERIES_WITH_SQL = [
@@ -122,7 +123,7 @@ def empty_tables(tmp_path_factory):
 
 @pytest.mark.parametrize(("query", "sql"), QUERIES_WITH_SQL)
 def test_sample_tables(spark, small_tables, query, sql):
-    with settings(spark, MANY_RANGES):
+    with overridden(spark, MANY_RANGES):
         assert_matches_sql(query(spark, small_tables), small_tables, sql)
 
 

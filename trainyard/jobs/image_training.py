@@ -11,7 +11,7 @@ from trainyard.functions.transforms import TRAIN_TRANSFORMS, VAL_TRANSFORMS
 from trainyard.jobs.ingest import Ingestion, ingest_archives
 from trainyard.jobs.training import FeatureSet, Settings, Training, record_epochs, train_epochs
 from trainyard.operators.gradients import discriminant_head
-from trainyard.operators.images import OnError, Preparation, undecodable
+from trainyard.operators.images import OnError, Preparation
 from trainyard.operators.inference import network_output
 from trainyard.operators.sharding import for_each_epoch
 from trainyard.sources.image_folder import ImageFolder, scan_image_folder
@@ -40,8 +40,9 @@ def train_image_classifier(
     """Fit a head with one output per class of an image folder, and store the run.
 
     Training images are augmented anew for each epoch. The head starts from a discriminant analysis
-    of their features, and validation images never influence it. Undecodable images are left out and
-    reported, unless ``on_error`` is ``"fail"``. For ``sharded``, see ``scan_image_folder``.
+    of their features, and validation images never influence it. The ``classes`` are attached to the
+    run, and so are the undecodable images as ``left_out``, unless ``on_error`` says otherwise. For
+    ``sharded``, see ``scan_image_folder``.
     """
     folder = scan_image_folder(spark, data_dir, sharded=sharded)
     classes, width = folder.classes.count(), len(network.filters)
@@ -53,9 +54,11 @@ def train_image_classifier(
             head=Adam.start(discriminant_head(data.train, classes, width)),
             backbone=Adam.start(network.filters),
         )
+        store, left_out = RunStore(spark, output_dir), data.unusable.select("rel_path", "error")
+        store.attach(run_name, "classes", folder.classes)
+        store.attach(run_name, "left_out", left_out)
         epochs = train_epochs(data, run, settings)
-        run = record_epochs(run, epochs, settings, RunStore(spark, output_dir))
-        return Training(run, undecodable(data.unusable))
+        return Training(record_epochs(run, epochs, settings, store), left_out)
 
 
 def archives_to_model(

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trainyard.jobs.reports import IncompleteJobError, run_and_report
-from trainyard.operators.balancing import DEFAULT_MAX_PATHS
+from trainyard.operators.balancing import DEFAULT_MAX_PATHS, BinLimits, deal_to_tasks
 from trainyard.scratch import ScratchFolder, is_own_scratch
 from trainyard.sources.listing import list_trees
 from trainyard.storage import Location
-from trainyard.tasks import Row, RowFunction, map_rows, task_count
+from trainyard.tasks import Row, RowFunction, map_rows
 
 _REPORT_SCHEMA = "root string, rel_path string, size_bytes long, outcome string, error string"
 
@@ -75,8 +75,8 @@ def remove_entries(
     """Delete the given entries of the folders' manifest, and each root that this leaves empty.
 
     A file is kept if its row has an ``mtime_ms`` that it no longer carries, and a directory is kept
-    while anything lies in it. Deleting costs the same for any size, so entries are dealt out evenly
-    by count, at most ``max_paths`` to a task.
+    while anything lies in it. Deleting costs the same for any size, so bins are limited by
+    ``max_paths`` alone.
     """
     require_deletable(*folders)
     roots = {folder.uri: folder for folder in folders}
@@ -97,19 +97,16 @@ def remove_entries(
                 row.update(outcome="failed", error="the directory is still there")
             yield row
 
-    def dealt(rows: DataFrame, count: int) -> DataFrame:
-        demand = count / max_paths if max_paths > 0 else 0
-        tasks = num_partitions or task_count(rows.sparkSession, count, demand)
-        return rows.select("root", "rel_path", "size_bytes", "mtime_ms").repartition(tasks)
+    def dealt(rows: DataFrame) -> DataFrame:
+        needed = rows.select("root", "rel_path", "size_bytes", "mtime_ms")
+        return deal_to_tasks(needed, BinLimits(max_paths, max_bytes=0), num_partitions) or needed
 
     def run(step: RowFunction, rows: DataFrame) -> DataFrame:
         outcomes = map_rows(rows, step, _REPORT_SCHEMA)
         return run_and_report("delete", outcomes, ["rel_path", "error"], strict=False)
 
-    is_dir = F.col("is_dir")
-    file_count, dir_count = entries.agg(F.count_if(~is_dir), F.count_if(is_dir)).first()
-    files = run(delete_files, dealt(entries.where(~is_dir), file_count))
-    directories = run(prune, dealt(entries.where(is_dir), dir_count))
+    files = run(delete_files, dealt(entries.where(~F.col("is_dir"))))
+    directories = run(prune, dealt(entries.where(F.col("is_dir"))))
     roots_gone = [_remove_if_empty(folder) for folder in folders]
     return files.unionByName(directories if all(roots_gone) else run(confirm, directories))
 

@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 
 from trainyard.jobs.removal import delete_tree, remove_entries, require_deletable
 from trainyard.jobs.reports import IncompleteJobError, run_and_report
-from trainyard.operators.balancing import BinLimits, balance_within_partitions, entry_weight
+from trainyard.operators.balancing import BinLimits, deal_to_tasks
 from trainyard.scratch import ScratchFolder, materialize
 from trainyard.sources.checkpoint import Checkpoint, record_copies
 from trainyard.sources.files import chunks_of, location_of, with_checksums
 from trainyard.sources.listing import list_files, list_trees
 from trainyard.storage import Location, PathLike, require_disjoint
-from trainyard.tasks import Row, map_rows, task_count
+from trainyard.tasks import Row, map_rows
 
 _REPORT_SCHEMA = (
     "dest string, rel_path string, outcome string, size_bytes long, mtime_ms long, error string"
@@ -39,8 +39,8 @@ _REPORT_SCHEMA = (
 class CopyOptions:
     """How a copy is spread over tasks, and whether a failed entry raises ``IncompleteJobError``.
 
-    Without ``num_partitions`` there are enough tasks to fill the cluster and to keep each one near
-    the ``limits``.
+    Without ``num_partitions`` there are enough tasks to fill the cluster and to give each about one
+    bin of large files, or a few bins of small ones.
     """
 
     limits: BinLimits = BinLimits()
@@ -212,13 +212,13 @@ def run_transfer(
         "mtime_ms",
         F.lit(None).cast("string").alias("error"),
     )
-    work = _deal_to_tasks(plan.where("is_due").drop("is_due"), len(targets), options)
+    work = deal_to_tasks(plan.where("is_due"), options.limits, options.num_partitions, len(targets))
     if work is None:
         return untouched
     delta = checkpoint.open_delta() if checkpoint else None
 
     def copy(entries: Iterator[Row]) -> Iterator[Row]:
-        outcomes = (_copy_entry(entry, targets[entry["dest_index"]]) for entry in entries)
+        outcomes = (_copy_entry(entry, targets[entry["copy"]]) for entry in entries)
         return record_copies(outcomes, delta) if delta else outcomes
 
     outcomes = map_rows(work, copy, _REPORT_SCHEMA)
@@ -232,26 +232,6 @@ def _check_folders(
     require_disjoint(*map(Location.of, [source, *dests]), checkpoint and checkpoint.folder)
 
 
-def _deal_to_tasks(due: DataFrame, copies: int, options: CopyOptions) -> DataFrame | None:
-    """Repeat each entry per ``dest_index`` and deal the bins of all destinations out in turn."""
-    weight = entry_weight()
-    count, total_weight, heaviest = due.agg(F.count("*"), F.sum(weight), F.max(weight)).first()
-    if not count or not copies:
-        return None
-    limits = options.limits
-    loads = (count, limits.max_paths), (total_weight, limits.max_bytes)
-    demands = [load * copies / limit for load, limit in loads if limit > 0]
-    tasks = options.num_partitions or task_count(due.sparkSession, count * copies, *demands)
-    # Every partition numbers its bins from 0, so each starts dealing at a task of its own.
-    turn = F.hash(F.spark_partition_id()) + F.col("bin") * copies + F.col("dest_index")
-    return (
-        balance_within_partitions(due, ["rel_path"], heaviest, limits)
-        .withColumn("dest_index", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        .withColumn("task", F.pmod(turn, F.lit(tasks)).cast("int"))
-        .repartitionById(tasks, "task")
-    )
-
-
 def _copy_entry(entry: Row, dest: Location) -> Row:
     result = {**entry, "dest": dest.uri}
     source, target = location_of(entry), dest / entry["rel_path"]

@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from trainyard.functions import paths
 from trainyard.operators.joins import look_up
 from trainyard.operators.ranking import SortedRuns, with_position
-from trainyard.tasks import as_struct, map_batches
+from trainyard.tasks import as_struct, map_batches, task_count
 
 # The unit in which sizes are charged, and the default limits of one bin.
 BLOCK_BYTES = 100 * 1024
 DEFAULT_MAX_PATHS = 500
 DEFAULT_MAX_BYTES = 10 * 1024**3
 
+# A bin of small files is done in less time than it takes to start a task, so a task takes several.
+_LIGHT_BINS_PER_TASK = 8
+
 _PLACEMENT = ("open_bin", "fit_open_bin", "per_bin")
 
 
@@ -102,6 +105,30 @@ def balance_within_partitions(
     return map_batches(weighted, pack, as_struct(weighted.schema, "bin long"))
 
 
+def deal_to_tasks(
+    entries: DataFrame, limits: BinLimits, num_partitions: int | None = None, copies: int = 1
+) -> DataFrame | None:
+    """Pack a stored manifest into bins and deal them out to partitions; ``None`` if it is empty.
+
+    Each entry comes ``copies`` times, numbered by ``copy``, and its copies go to different tasks.
+    """
+    weight = entry_weight()
+    count, total_weight, heaviest = entries.agg(F.count("*"), F.sum(weight), F.max(weight)).first()
+    if not count or not copies:
+        return None
+    loads = (count, limits.max_paths * _LIGHT_BINS_PER_TASK), (total_weight, limits.max_bytes)
+    demands = [load * copies / limit for load, limit in loads if limit > 0]
+    tasks = num_partitions or task_count(entries.sparkSession, count * copies, *demands)
+    # Every partition numbers its bins from 0, so each starts dealing at a task of its own.
+    turn = F.hash(F.spark_partition_id()) + F.col("bin") * copies + F.col("copy")
+    return (
+        balance_within_partitions(entries, ["root", "rel_path"], heaviest, limits)
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        .withColumn("task", F.pmod(turn, F.lit(tasks)).cast("int"))
+        .repartitionById(tasks, "task")
+    )
+
+
 def balance_by_count(
     entries: DataFrame,
     order: Sequence[str],

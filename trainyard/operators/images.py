@@ -95,7 +95,8 @@ class Preparation:
 
         def run(rows: Iterator[Row]) -> Iterator[Row]:
             for chunk in _in_chunks(self.prepare(rows), self.chunk_size):
-                yield from with_output(chunk, output)
+                arrays = [sample.array for sample in chunk if sample.array is not None]
+                yield from with_output(chunk, arrays, output)
 
         return map_rows(self.seeded(images), run, as_struct(self.row_schema(images), output.schema))
 
@@ -128,10 +129,11 @@ class Preparation:
                 yield Prepared(row, None)
 
 
-def with_output(samples: Sequence[Prepared], output: Output) -> Iterator[Row]:
-    """Each sample's row with its output, which is null for an undecodable one."""
-    arrays = [sample.array for sample in samples if sample.array is not None]
-    results = iter(output.compute(arrays) if arrays else ())
+def with_output(
+    samples: Sequence[Prepared], arrays: Sequence[np.ndarray], output: Output
+) -> Iterator[Row]:
+    """Each sample's row with its output. ``arrays`` are those of the decodable samples."""
+    results = iter(output.compute(arrays) if len(arrays) else ())
     for row, array in samples:
         yield row if array is None else {**row, **next(results)}
 

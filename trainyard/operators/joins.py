@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,3 +31,19 @@ def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFram
     matches = [F.equal_null(key, alias) for key, alias in aliases.items()]
     stored = materialize(lookup.withColumnsRenamed(aliases))
     return rows.join(stored, matches, "left").drop(*aliases.values())
+
+
+def narrow_down(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop the rows whose keys are not in ``wanted``, if that can be done without a shuffle.
+
+    A small set of keys is broadcast, and its range lets the scan skip whole row groups. With a
+    large set all rows stay, so use this only where further rows cost time but do no harm.
+    """
+    few = fetch_if_small(wanted.distinct())
+    if few is None:
+        return rows
+    for name in few.column_names:
+        bounds = pc.min_max(few[name]).as_py()
+        rows = rows.where(F.col(name).between(bounds["min"], bounds["max"]))
+    keys = rows.sparkSession.createDataFrame(few, wanted.schema)
+    return rows.join(F.broadcast(keys), wanted.columns, "left_semi")

@@ -69,7 +69,7 @@ def stack_batches(
     batched: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()
 ) -> DataFrame:
     """One row per group, ``shard`` and ``batch_id``, with ``columns`` stacked in order."""
-    members = F.array_sort(F.collect_list(F.struct("pos", *columns)))
+    members = F.array_sort(F.collect_list(F.struct("shard_pos", *columns)))
     keys = [*groups, "shard", "batch_id"]
     stacked = batched.groupBy(*keys).agg(members.alias("_members"))
     return stacked.select(*keys, *(F.col("_members")[name].alias(name) for name in columns))
@@ -90,4 +90,7 @@ def plan_epochs(
 
 def worker_batches(plan: DataFrame, columns: Sequence[str] = ("features", "label")) -> DataFrame:
     """Stack a plan of epochs into batches, sorted so that each worker reads its own in order."""
-    return stack_batches(plan, columns, ["epoch"]).orderBy("shard", "epoch", "batch_id")
+    order = ("shard", "epoch", "batch_id")
+    # One shuffle serves both the stacking and the order.
+    in_ranges = plan.repartitionByRange(*order)
+    return stack_batches(in_ranges, columns, ["epoch"]).sortWithinPartitions(*order)

@@ -49,8 +49,8 @@ def daily_distinct(frame: DataFrame, timestamp: str, identity: Sequence[str]) ->
     return days.select(
         "day",
         "rows",
-        F.hll_sketch_estimate("sketch").alias("that_day"),
-        F.hll_sketch_estimate(so_far).alias("so_far"),
+        _distinct_estimate(F.col("sketch")).alias("that_day"),
+        _distinct_estimate(so_far).alias("so_far"),
     )
 
 
@@ -75,3 +75,8 @@ def frequent_items(frame: DataFrame, item: Column, min_share: float) -> DataFram
         .where(F.col("rows") >= totals["rows"] * min_share)
         .withColumn("all_rows", F.lit(totals["rows"]).cast("long"))
     )
+
+
+def _distinct_estimate(sketch: Column) -> Column:
+    """Only a merged sketch gives an estimate that does not depend on the order of its rows."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

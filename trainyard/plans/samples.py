@@ -15,9 +15,7 @@ WORKERS = 8
 
 
 def _usable(spark: SparkSession, tables_dir: str, *splits: str) -> DataFrame:
-    # Checking before the shuffle keeps the vectors out of it where only ids are wanted.
-    samples = load_table(spark, tables_dir, "sample_features").where(F.col("split").isin(*splits))
-    return features.usable(samples, CLASS_COUNT, FEATURE_COUNT).dropDuplicates(["sample_id"])
+    return features.usable(distinct_samples(spark, tables_dir, *splits), CLASS_COUNT, FEATURE_COUNT)
 
 
 _SAMPLE_CTES = """samples AS (
@@ -107,13 +105,13 @@ FROM ordered GROUP BY split, batch_id
 
 
 def sharded_train_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Plan data-parallel epochs: which worker meets which training sample in which batch.
-
-    ``sharding.worker_batches`` delivers such a plan with its features and labels stacked.
-    """
-    samples = _usable(spark, tables_dir, "train").select("sample_id", "label")
+    """Build every worker's batches for data-parallel epochs, and list the samples in each."""
+    samples = _usable(spark, tables_dir, "train").drop("split")
     plan = sharding.plan_epochs(samples, "sample_id", EPOCHS, workers=WORKERS)
-    return plan.select("epoch", "pos", "shard", "batch_id", "is_pad", "sample_id", "label")
+    batches = sharding.worker_batches(plan, ["pos", "is_pad", "sample_id", "label", "features"])
+    members = F.inline(F.arrays_zip("pos", "is_pad", "sample_id", "label"))
+    listed = batches.select("epoch", "shard", "batch_id", members)
+    return listed.select("epoch", "pos", "shard", "batch_id", "is_pad", "sample_id", "label")
 
 
 def score(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from trainyard.session import overridden
 from trainyard.storage import Location
 
 _roots: dict[tuple[str, str | None], Location] = {}
@@ -66,6 +67,16 @@ def materialize_with_totals(frame: DataFrame, **totals: Column) -> tuple[DataFra
     return materialize(frame.observe(observation, *named)), observation.get
 
 
+def materialize_partitioned(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but joins can still use the partitioning and order of ``frame``."""
+    spark = frame.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(new_scratch(spark, "checkpoints").uri)
+    # An adaptive plan does not tell its checkpoint how it is partitioned.
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        return frame.select("*").checkpoint()
+
+
 def _application_root(spark: SparkSession) -> Location:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     key = (spark.sparkContext.applicationId, configured)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trainyard.operators.changes import latest_rows
+from trainyard.operators.joins import narrow_down
 from trainyard.storage import Location, PathLike
 from trainyard.tasks import as_struct, local_frame
 
@@ -45,10 +46,10 @@ class KeyedTable:
     def has_commits(self) -> bool:
         return bool(self._live_commits())
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
         """The table as it stands now; later writes do not affect the result.
 
-        ``matching`` holds some of the key columns, and restricts the rows before they are merged.
+        ``wanted`` holds values of some key columns. Rows with other values may then be left out.
         """
         commits = self._live_commits()
         if not commits:
@@ -56,8 +57,8 @@ class KeyedTable:
         rows = self.spark.read.schema(self.schema).parquet(*(c.literal_pattern for c in commits))
         commit_name = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
         rows = rows if self.newest_by else rows.withColumn("_commit", commit_name)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+        if wanted is not None:
+            rows = narrow_down(rows, wanted)
         if len(commits) > 1 or commits[0].name.endswith("delta"):
             rows = latest_rows(rows, self.keys, self.newest_by or ["_commit"])
         return rows.select(self.schema.names)

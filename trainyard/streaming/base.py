@@ -9,8 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from trainyard.session import overridden
 from trainyard.storage import Location, PathLike
 
+# State grows with every file that a stream has seen, so unless the session says otherwise it is
+# kept on disk, and each batch saves only what it changed.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -23,21 +33,24 @@ class Schedule:
     progress: PathLike
     interval: str | None = None
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        saved = writer.option("checkpointLocation", Location.of(self.progress).uri)
-        return saved.trigger(**trigger).start()
-
     def append_to(self, rows: DataFrame, table: PathLike) -> StreamingQuery:
         """Append each row to a Parquet table exactly once."""
-        return self.start(rows.writeStream.format("parquet").option("path", Location.of(table).uri))
+        writer = rows.writeStream.format("parquet").option("path", Location.of(table).uri)
+        return self._start(rows.sparkSession, writer)
 
     def for_each_batch(
         self, rows: DataFrame, apply: Callable[[DataFrame], object], mode: str = "append"
     ) -> StreamingQuery:
         """Call ``apply`` with each batch. A restart may repeat one, so it must be idempotent."""
-        writer = rows.writeStream.outputMode(mode)
-        return self.start(writer.foreachBatch(lambda batch, _: apply(batch)))
+        writer = rows.writeStream.outputMode(mode).foreachBatch(lambda batch, _: apply(batch))
+        return self._start(rows.sparkSession, writer)
+
+    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        saved = writer.option("checkpointLocation", Location.of(self.progress).uri)
+        state = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        with overridden(spark, state):
+            return saved.trigger(**trigger).start()
 
 
 def read_arrivals(

@@ -35,7 +35,7 @@ def stream_sync_files(
     require_disjoint(Location.of(dest), records.folder)
 
     def apply(writes: DataFrame) -> None:
-        applied = records.read(matching=writes.select("rel_path")).select(
+        applied = records.read(wanted=writes.select("rel_path")).select(
             "rel_path", F.struct(*CHANGE_ORDER).alias("applied")
         )
         newer = (

@@ -1,7 +1,7 @@
 """Streams of listings and ledger records.
 
 Rows may be late by any amount, so there is no watermark and no row is ever dropped. State therefore
-grows with the number of files; it is keyed by file, never by job, and belongs in RocksDB.
+grows with the number of files; it is keyed by file, so a huge job spreads over all tasks.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from trainyard.operators import changes
-from trainyard.scratch import materialize
+from trainyard.scratch import materialize_partitioned
 from trainyard.sources.keyed_table import KeyedTable
 from trainyard.sources.tables import FILE_KEYS, SCHEMAS
 from trainyard.storage import PathLike
@@ -69,9 +69,10 @@ def stream_changed_files(
 ) -> StreamingQuery:
     """Append each changed file of an arriving listing to ``queue``, once.
 
-    ``ledger`` is a table, reduced to its current records when the stream starts. Repeats are
-    dropped after the comparison, so only changed files take up state.
+    ``ledger`` is a table. It is reduced to its current records when the stream starts and stays
+    partitioned by file, so a batch shuffles only its own rows. Repeats are dropped after the
+    comparison, so only changed files take up state.
     """
-    records = materialize(changes.current_records(ledger, FILE_KEYS).drop("written_at"))
+    records = materialize_partitioned(changes.current_records(ledger, FILE_KEYS).drop("written_at"))
     changed = changes.changed_files(listing, records, FILE_KEYS).drop("mtime_ms")
     return schedule.append_to(changed.dropDuplicates(FILE_KEYS), queue)

@@ -39,7 +39,7 @@ def stream_evaluate(
 
     def apply(graded: DataFrame) -> None:
         stored = grades.upsert(metrics.latest_grades(graded).select(grades.schema.names))
-        touched = stored.select(*metrics.EPOCH_KEYS).distinct()
-        history.upsert(metrics.summarize(grades.read(matching=touched)))
+        touched = grades.read(wanted=stored.select(*metrics.EPOCH_KEYS))
+        history.upsert(metrics.summarize(touched))
 
     return schedule.for_each_batch(metrics.grade(outputs, classes), apply)
