@@ -16,7 +16,8 @@ def spark(tmp_path_factory):
         # A zone with a half-hour offset exposes any result that leans on the session's clock.
         "spark.sql.session.timeZone": "Asia/Kolkata",
     }
-    session = build_session("trainyard-tests", "local[*]", settings)
+    # Each task gets a second attempt, as it would on a cluster.
+    session = build_session("trainyard-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -1,5 +1,7 @@
 """Helpers shared by the tests: building tables and trees, and comparing results."""
 
+import contextlib
+import io
 import math
 import os
 from pathlib import Path
@@ -36,6 +38,12 @@ def column_by_key(frame, key, column):
     return {name: row[column] for name, row in by_key(frame, key).items()}
 
 
+def physical_plan(frame):
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def nearly(row, **tolerance):
     """The row for comparing: floats within the tolerance, everything else exactly."""
     return {

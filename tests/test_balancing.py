@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import next_fit
-from tests.support import MANY_RANGES, by_key, rows_of
+from tests.support import MANY_RANGES, by_key, physical_plan, rows_of
 from trainyard.operators.balancing import BinLimits, balance_by_size, balance_within_partitions
 from trainyard.operators.joins import look_up
 from trainyard.operators.manifests import rebase_paths
@@ -106,4 +106,4 @@ def test_joins_split_a_hot_key_when_the_other_side_is_too_large_to_broadcast(spa
             rebase_paths(rows.dropDuplicates(["key", "full_path"]), jobs, ["key"]),
         ):
             assert joined.toArrow().num_rows == 30_000
-            assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+            assert "skew=true" in physical_plan(joined)

@@ -2,6 +2,7 @@
 
 import contextlib
 import random
+import struct
 
 import numpy as np
 import pytest
@@ -92,6 +93,18 @@ def test_other_pixel_layouts_decode_as_in_spark(spark, java_images, tmp_path):
     assert_same_as_spark(spark, make_tree(tmp_path, java_images))
 
 
+def test_a_jpeg_with_restart_markers_decodes_as_in_spark(spark, java_images, tmp_path):
+    single = java_images["jpeg-3BYTE_BGR-False-1"]
+    size_at, scan_at = single.index(b"\xff\xc0") + 5, single.index(b"\xff\xda")
+    tables = single[:size_at] + struct.pack(">HH", 16, 40) + single[size_at + 4 : scan_at]
+    scan_header, unit = single[scan_at : scan_at + 14], single[scan_at + 14 : -2]
+    restart_after_each_unit = b"\xff\xdd\x00\x04\x00\x01"
+    units = unit + b"\xff\xd0" + unit + b"\xff\xd1" + unit + b"\xff\xd9"
+    content = tables + restart_after_each_unit + scan_header + units
+    assert decode_image(content).shape == (16, 40, 3)
+    assert_same_as_spark(spark, make_tree(tmp_path, {"restarts": content}))
+
+
 @pytest.mark.parametrize("name", ["png", "bmp", "jpeg"])
 def test_a_file_cut_off_in_its_pixels_is_undecodable(java_images, name):
     content = java_images[f"{name}-3BYTE_BGR-False-19"]

@@ -1,11 +1,12 @@
 """Every query that has SQL beside it, on the sample tables, on odd rows and on empty tables."""
 
 import math
+import re
 
 import pytest
 
 from tests.builders import at, feature_rows, model_row
-from tests.support import MANY_RANGES, assert_matches_sql, by_key, write_tables
+from tests.support import MANY_RANGES, assert_matches_sql, by_key, physical_plan, write_tables
 from trainyard.plans import copies, images, runs, samples
 from trainyard.session import overridden
 from trainyard.sources.tables import SCHEMAS
@@ -124,7 +125,9 @@ def empty_tables(tmp_path_factory):
 @pytest.mark.parametrize(("query", "sql"), QUERIES_WITH_SQL)
 def test_sample_tables(spark, small_tables, query, sql):
     with overridden(spark, MANY_RANGES):
-        assert_matches_sql(query(spark, small_tables), small_tables, sql)
+        result = query(spark, small_tables)
+        assert_matches_sql(result, small_tables, sql)
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", physical_plan(result))
 
 
 @pytest.mark.parametrize(("query", "sql"), QUERIES_WITH_SQL)
@@ -155,3 +158,8 @@ def test_huge_logits_neither_overflow_nor_swallow_the_loss(spark, odd_tables):
     assert losses[1]["loss"] == 1000
     assert losses[14]["loss"] == pytest.approx(math.log(10), abs=1e-12)
     assert all(losses[record]["loss"] is None for record in range(5, 13))
+
+
+def test_scans_read_only_the_columns_that_a_query_needs(spark, small_tables):
+    plan = physical_plan(copies.empty_dirs(spark, small_tables))
+    assert re.findall("ReadSchema: (.*)", plan) == ["struct<job_id:bigint,full_path:string>"]

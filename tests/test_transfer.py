@@ -1,11 +1,13 @@
+import contextlib
 import os
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from tests.builders import ODD_TREE, with_parents
 from tests.support import MTIME_MS, by_key, column_by_key, make_tree, read_tree, rows_of
-from trainyard.jobs import transfer
+from trainyard.jobs import audit, transfer
 from trainyard.jobs.removal import delete_tree, remove_entries
 from trainyard.jobs.reports import IncompleteJobError
 from trainyard.jobs.transfer import CopyOptions
@@ -15,7 +17,7 @@ from trainyard.sources import checkpoint as checkpoints
 from trainyard.sources.checkpoint import Checkpoint
 from trainyard.sources.listing import list_files
 from trainyard.sources.tables import read_table
-from trainyard.storage import OverlapError
+from trainyard.storage import Location, OverlapError
 
 BEFORE = {name: b"old" for name in ("same", "newer", "older", "sneaky", "gone")}
 
@@ -97,7 +99,7 @@ def test_fanout_fills_every_destination(spark, source, dest):
 def test_sync_goes_by_time_alone_and_staging_repairs_the_rest(spark, source, dest, checkpoint):
     transfer.sync_files(spark, make_tree(source, BEFORE), dest, checkpoint)
     change(source)
-    verdicts = by_key(transfer.verify_copy(spark, source, dest, checkpoint), "rel_path")
+    verdicts = by_key(audit.verify_copy(spark, source, dest, checkpoint), "rel_path")
     assert {path: (row["verdict"], row["sync_would_copy"]) for path, row in verdicts.items()} == {
         "same": ("same", False),
         "newer": ("differs", True),
@@ -119,6 +121,8 @@ def test_sync_goes_by_time_alone_and_staging_repairs_the_rest(spark, source, des
     transfer.stage_dataset(spark, source, dest, checkpoint)
     assert read_tree(dest) == read_tree(source) | {"gone": b"old"}
     assert recorded(spark, checkpoint) == {path: times[path] for path in read_tree(source)}
+    staged = audit.staged_files(spark, dest, checkpoint)
+    assert column_by_key(staged, "rel_path", "recorded_mtime_ms") == times | {"gone": None}
 
 
 def test_a_blank_checkpoint_means_none(spark, source, dest):
@@ -144,6 +148,24 @@ def test_only_whole_copies_are_recorded_and_a_restart_finishes(spark, source, de
     assert read_tree(dest) == {"blocked": b"2", "fine": b"must stay untouched"}
 
 
+def test_a_worker_that_dies_while_writing_leaves_no_trace(spark, source, dest, checkpoint):
+    class FatalOnFirstAttempt(Location):
+        @contextlib.contextmanager
+        def create(self, mtime_ms=None):
+            with super().create(mtime_ms) as stream:
+                yield stream
+                if self.name == "a.txt" and TaskContext.get().attemptNumber() == 0:
+                    (self.parent.parent / "died").write_bytes(b"")
+                    os._exit(1)
+
+    target = FatalOnFirstAttempt("file:", str(dest))
+    report = transfer.sync_files(spark, make_tree(source, ODD_TREE), target, checkpoint)
+    assert (dest.parent / "died").exists()
+    assert read_tree(dest) == with_parents(ODD_TREE)
+    assert outcomes(report).keys() == with_parents(ODD_TREE).keys()
+    assert recorded(spark, checkpoint) == {path: MTIME_MS for path in ODD_TREE if path[-1] != "/"}
+
+
 def test_a_task_stores_its_progress_before_it_ends(spark, checkpoint, monkeypatch):
     monkeypatch.setattr(checkpoints, "FLUSH_FILES", 2)
     copies = ({"rel_path": name, "mtime_ms": 1, "outcome": "copied"} for name in "abcde")

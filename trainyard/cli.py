@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from trainyard.jobs import (
+    audit,
     datasets,
     image_training,
     ingest,
@@ -82,6 +83,7 @@ def build_parser() -> argparse.ArgumentParser:
     fitting.add_argument("--learning-rate", type=float, default=defaults.learning_rate)
     fitting.add_argument("--batch-size", type=int, default=defaults.batch_size, help="0 for all")
     fitting.add_argument("--workers", type=int, default=defaults.workers)
+    fitting.add_argument("--max-steps", type=int, help="enlarge batches beyond this many per epoch")
     fitting.add_argument("--seed", type=int, default=defaults.seed)
 
     resuming = argparse.ArgumentParser(add_help=False)
@@ -131,70 +133,76 @@ def _copy_options(args: argparse.Namespace) -> transfer.CopyOptions:
     return transfer.CopyOptions(BinLimits(args.max_paths, args.max_bytes), args.num_partitions)
 
 
-def _settings(args: argparse.Namespace) -> training.Settings:
-    batch_size = args.batch_size or None
-    return training.Settings(args.epochs, args.learning_rate, batch_size, args.workers, args.seed)
+def _settings(args: argparse.Namespace, max_steps: int | None = None) -> training.Settings:
+    return training.Settings(
+        epochs=args.epochs,
+        learning_rate=args.learning_rate,
+        batch_size=args.batch_size or None,
+        workers=args.workers,
+        seed=args.seed,
+        max_steps=args.max_steps or max_steps,
+    )
 
 
 def _network(spark: SparkSession, args: argparse.Namespace) -> Network:
     return newest_network(read_table(spark, args.models))
 
 
-def _list(spark, args):
+def _list(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """List a tree as a manifest with sizes and times."""
     return list_files(spark, args.root, not args.top_level, args.files_only)
 
 
-def _read_text(spark, args):
+def _read_text(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Read every file of a tree as text."""
     return read_text_files(spark, args.root)
 
 
-def _copy(spark, args):
+def _copy(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Copy a tree to one or many destinations."""
     return transfer.fanout_copy(spark, args.source, args.dests, _copy_options(args))
 
 
-def _sync(spark, args):
+def _sync(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Copy the new and modified files of a tree."""
     return transfer.sync_files(spark, args.source, args.dest, args.checkpoint, _copy_options(args))
 
 
-def _stage(spark, args):
+def _stage(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Copy a whole tree and start its checkpoint afresh."""
     options = _copy_options(args)
     return transfer.stage_dataset(spark, args.source, args.dest, args.checkpoint, options)
 
 
-def _verify(spark, args):
+def _verify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Compare a copy with its source by checksums."""
-    return transfer.verify_copy(spark, args.source, args.dest, args.checkpoint)
+    return audit.verify_copy(spark, args.source, args.dest, args.checkpoint)
 
 
-def _ingest(spark, args):
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Unpack a folder of archives and stage their contents."""
     options = _copy_options(args)
     return ingest.ingest_archives(spark, args.archives, args.dest, args.checkpoint, options).members
 
 
-def _check_images(spark, args):
+def _check_images(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Check an image set for empty classes and broken images."""
     return datasets.check_image_folder(spark, args.images).classes
 
 
-def _classify(spark, args):
+def _classify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Classify a folder of images with the newest saved model."""
     files = prediction.images_in(spark, args.images)
     return inference.classify_images(files, _network(spark, args), args.on_error)
 
 
-def _score(spark, args):
+def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Apply an ONNX model to a folder of images."""
     files = prediction.images_in(spark, args.images)
     return inference.score_images(files, inference.onnx_output(args.onnx_file), args.on_error)
 
 
-def _fit(spark, args):
+def _fit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fit a linear classifier to a table of feature vectors."""
     rows = read_table(spark, args.samples).dropDuplicates(["sample_id"])
     fitted = training.fit_classifier(
@@ -203,28 +211,30 @@ def _fit(spark, args):
     return fitted.run.history_frame(spark)
 
 
-def _train_head(spark, args):
+def _train_head(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train a new last layer on an image set."""
-    how = args.output, args.run_name, _settings(args), args.on_error
+    settings = _settings(args, image_training.HEAD_SETTINGS.max_steps)
+    how = args.output, args.run_name, settings, args.on_error
     trained = image_training.train_image_classifier(spark, args.images, _network(spark, args), *how)
     return trained.run.history_frame(spark)
 
 
-def _train_network(spark, args):
+def _train_network(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train every layer of the newest saved model on an image set."""
     backbone = network_training.Backbone.of(_network(spark, args))
     how = args.output, args.run_name, _settings(args), args.on_error, args.resume
     return network_training.train_network(spark, args.images, backbone, *how).history_frame(spark)
 
 
-def _train_archives(spark, args):
+def _train_archives(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Unpack and stage archives of an image set, then train a new last layer."""
     folders = args.archives, args.dest, args.checkpoint
-    how = args.output, args.run_name, _settings(args), args.on_error
+    settings = _settings(args, image_training.HEAD_SETTINGS.max_steps)
+    how = args.output, args.run_name, settings, args.on_error
     result = image_training.archives_to_model(spark, *folders, _network(spark, args), *how)
     return result.training.run.history_frame(spark)
 
 
-def _query(spark, args):
+def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query over a folder of tables."""
     return QUERIES[args.query](spark, args.tables)

@@ -6,6 +6,7 @@ import functools
 import math
 import re
 import struct
+from array import array
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -21,6 +22,7 @@ _HUFFMAN, _QUANTIZATION, _RESTART_INTERVAL, _SCAN, _END = 0xC4, 0xDB, 0xDD, 0xDA
 _MARKER = re.compile(rb"\xff([^\x00\xd0-\xd7\xff])")
 _RESTART = re.compile(rb"\xff[\xd0-\xd7]")
 
+# Coefficients are stored along the diagonals of a block, and each stands for one cosine pattern.
 _ROW, _COLUMN = np.divmod(np.arange(64), 8)
 _ZIGZAG = np.lexsort((np.where((_ROW + _COLUMN) % 2, _ROW, _COLUMN), _ROW + _COLUMN))
 _WAVES = np.cos(np.outer(np.arange(8), np.arange(8) + 0.5) * np.pi / 8) / 2
@@ -112,12 +114,12 @@ def _read_scan(
     units_down, units_across = -(extent[first] // np.multiply(blocks[first], -8))
     unit = [name for name in tables for _ in range(math.prod(blocks[name]))]
 
-    values, remaining = [], int(units_down * units_across)
+    values, remaining = array("i"), int(units_down * units_across)
     for stretch in _RESTART.split(coded):
         count = min(interval or remaining, remaining)
         values += _read_blocks(stretch.replace(b"\xff\x00", b"\xff"), unit * count, tables)
         remaining -= count
-    coefficients = np.array(values).reshape(units_down, units_across, len(unit), 64)
+    coefficients = np.asarray(values).reshape(units_down, units_across, len(unit), 64)
 
     for name in tables:
         own = coefficients[:, :, np.equal(unit, name)] * quantizers[components[name].quantization]
@@ -130,14 +132,16 @@ def _read_scan(
 
 def _read_blocks(
     data: bytes, names: list[int], tables: dict[int, tuple[CodeTable, CodeTable]]
-) -> list[int]:
+) -> array:
     """Undo the Huffman and run-length coding of one block per name, 64 coefficients each."""
     padded, position = data + bytes(5), 0
-    values, last_mean = [], dict.fromkeys(tables, 0)
+    values, last_mean = array("i"), dict.fromkeys(tables, 0)
     for name in names:
         (lengths, symbols), detail_table = tables[name]
-        block, index = [0] * 64, 0
+        block, index = array("i", [0]) * 64, 0
         while index < 64:
+            # The next 32 bits hold a code, whose symbol says how many zeros to skip and how many
+            # further bits make up the value.
             start = position >> 3
             ahead = int.from_bytes(padded[start : start + 5]) >> (8 - (position & 7)) & 0xFFFFFFFF
             length, symbol = lengths[ahead >> 16], symbols[ahead >> 16]

@@ -105,6 +105,8 @@ def _average(left: int, up: int, corner: int) -> int:
 
 
 def _paeth(left: int, up: int, corner: int) -> int:
+    if up == corner:
+        return left
     off_left, off_up, off_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
     if off_left <= off_up and off_left <= off_corner:
         return left

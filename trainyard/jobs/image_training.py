@@ -5,10 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trainyard.functions.heads import Adam
 from trainyard.functions.transforms import TRAIN_TRANSFORMS, VAL_TRANSFORMS
-from trainyard.jobs.ingest import Ingestion, ingest_archives
+from trainyard.jobs.ingest import REFUSALS, Ingestion, ingest_archives
 from trainyard.jobs.training import FeatureSet, Settings, Training, record_epochs, train_epochs
 from trainyard.operators.gradients import discriminant_head
 from trainyard.operators.images import OnError, Preparation
@@ -20,9 +21,14 @@ from trainyard.sources.runs import Run, RunStore
 from trainyard.storage import PathLike
 from trainyard.tasks import spread_reads
 
+# On a large image set, batches grow until each step is worth a job on the whole cluster.
+HEAD_SETTINGS = Settings(max_steps=256)
+
 
 @dataclass(frozen=True)
 class ArchiveTraining:
+    """What became of the archives, and the run that was trained on them."""
+
     ingestion: Ingestion
     training: Training
 
@@ -33,7 +39,7 @@ def train_image_classifier(
     network: Network,
     output_dir: PathLike,
     run_name: str,
-    settings: Settings = Settings(),
+    settings: Settings = HEAD_SETTINGS,
     on_error: OnError = "flag",
     sharded: bool = False,
 ) -> Training:
@@ -69,14 +75,19 @@ def archives_to_model(
     network: Network,
     output_dir: PathLike,
     run_name: str,
-    settings: Settings = Settings(),
+    settings: Settings = HEAD_SETTINGS,
     on_error: OnError = "flag",
 ) -> ArchiveTraining:
-    """Unpack and stage downloaded shards of an image set, then train on the staged copy."""
+    """Unpack and stage downloaded shards of an image set, then train on the staged copy.
+
+    Unreadable archives and rejected members are attached to the run as ``refused_members``.
+    """
     ingestion = ingest_archives(spark, archive_dir, dest, checkpoint)
     training = train_image_classifier(
         spark, dest, network, output_dir, run_name, settings, on_error, sharded=True
     )
+    refused = ingestion.members.where(F.col("outcome").isin(*REFUSALS))
+    RunStore(spark, output_dir).attach(run_name, "refused_members", refused)
     return ArchiveTraining(ingestion, training)
 
 

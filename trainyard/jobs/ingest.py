@@ -13,6 +13,9 @@ from trainyard.sources.archives import unpack_archive_files
 from trainyard.sources.listing import list_files
 from trainyard.storage import Location, PathLike, require_disjoint
 
+# The outcomes of what is not unpacked.
+REFUSALS = ("unreadable", "rejected")
+
 
 @dataclass(frozen=True)
 class Ingestion:
@@ -35,8 +38,7 @@ def unpack_archives(
     """
     require_disjoint(Location.of(archive_dir), Location.of(target))
     members = unpack_archive_files(list_files(spark, archive_dir, files_only=True), target)
-    problems = ("unreadable", "rejected")
-    return run_and_report("unpack", members, ["archive_name", "member"], problems, strict)
+    return run_and_report("unpack", members, ["archive_name", "member"], REFUSALS, strict)
 
 
 def ingest_archives(

@@ -99,7 +99,8 @@ def remove_entries(
 
     def dealt(rows: DataFrame) -> DataFrame:
         needed = rows.select("root", "rel_path", "size_bytes", "mtime_ms")
-        return deal_to_tasks(needed, BinLimits(max_paths, max_bytes=0), num_partitions) or needed
+        work = deal_to_tasks(needed, BinLimits(max_paths, max_bytes=0), num_partitions)
+        return needed if work is None else work
 
     def run(step: RowFunction, rows: DataFrame) -> DataFrame:
         outcomes = map_rows(rows, step, _REPORT_SCHEMA)

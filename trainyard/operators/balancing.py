@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from trainyard.functions import paths
 from trainyard.operators.joins import look_up
 from trainyard.operators.ranking import SortedRuns, with_position
-from trainyard.tasks import as_struct, map_batches, task_count
+from trainyard.tasks import as_struct, in_turns, map_batches, task_count
 
 # The unit in which sizes are charged, and the default limits of one bin.
 BLOCK_BYTES = 100 * 1024
@@ -23,6 +23,8 @@ DEFAULT_MAX_BYTES = 10 * 1024**3
 
 # A bin of small files is done in less time than it takes to start a task, so a task takes several.
 _LIGHT_BINS_PER_TASK = 8
+# With more copies than this, entries are spread over all tasks before they are repeated.
+_COPIES_IN_PLACE = 4
 
 _PLACEMENT = ("open_bin", "fit_open_bin", "per_bin")
 
@@ -88,8 +90,8 @@ def balance_within_partitions(
 ) -> DataFrame:
     """Like ``balance_by_size``, but packing each partition alone, with its own bins from 0.
 
-    This needs no shuffle and wastes at most a bin per weight and partition, so it is the better
-    choice for work that is done at once. ``heaviest`` is the greatest weight of all entries.
+    This needs no shuffle and packs nearly as well, so it is the better choice for work that is
+    done at once. ``heaviest`` is the greatest weight of all entries.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,13 +122,13 @@ def deal_to_tasks(
     demands = [load * copies / limit for load, limit in loads if limit > 0]
     tasks = num_partitions or task_count(entries.sparkSession, count * copies, *demands)
     # Every partition numbers its bins from 0, so each starts dealing at a task of its own.
-    turn = F.hash(F.spark_partition_id()) + F.col("bin") * copies + F.col("copy")
-    return (
-        balance_within_partitions(entries, ["root", "rel_path"], heaviest, limits)
-        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        .withColumn("task", F.pmod(turn, F.lit(tasks)).cast("int"))
-        .repartitionById(tasks, "task")
-    )
+    turn = F.hash(F.spark_partition_id()) + F.col("bin") * copies
+    bins = balance_within_partitions(entries, ["root", "rel_path"], heaviest, limits)
+    bins = bins.withColumn("turn", turn)
+    if copies > _COPIES_IN_PLACE:
+        bins = bins.repartition(tasks)
+    repeated = bins.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    return in_turns(repeated, F.col("turn") + F.col("copy"), tasks)
 
 
 def balance_by_count(

@@ -12,21 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trainyard.functions import paths
+from trainyard.operators.ranking import latest_rows
 
 # Of a file's ledger records, the greatest by these columns is the current one.
 RECORD_ORDER = ("written_at", "mtime_text")
 
 
-def latest_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep the row that is greatest by ``order`` for each key.
-
-    Each task reduces its own rows first, so a key with very many rows costs no more than any other.
-    """
-    others = [name for name in frame.columns if name not in (*keys, *order)]
-    latest = F.max_by(F.struct(*order, *others), F.struct(*order)).alias("_latest")
-    return frame.groupBy(*keys).agg(latest).select(*keys, "_latest.*").select(frame.columns)
-
-
 def current_records(ledger: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Reduce a ledger's history to the current record of each file."""
     return latest_rows(ledger.select(*keys, "mtime_text", "written_at"), keys, RECORD_ORDER)

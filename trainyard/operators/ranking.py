@@ -1,4 +1,4 @@
-"""Exact row numbers within groups of any size.
+"""Exact row numbers, and the greatest row, within groups of any size.
 
 ``row_number`` over a window sorts each group in a single task. Here the whole table is sorted
 into ranges instead, so a huge group spreads over as many tasks as it needs. The rows that a group
@@ -68,3 +68,13 @@ def with_position(
         .withColumn(name, F.col("_before") + F.col("run_index"))
         .drop("_before", "run_index")
     )
+
+
+def latest_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep the row that is greatest by ``order`` for each key.
+
+    Each task reduces its own rows first, so a key with very many rows costs no more than any other.
+    """
+    others = [name for name in frame.columns if name not in (*keys, *order)]
+    latest = F.max_by(F.struct(*order, *others), F.struct(*order)).alias("_latest")
+    return frame.groupBy(*keys).agg(latest).select(*keys, "_latest.*").select(frame.columns)

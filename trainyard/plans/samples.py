@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from trainyard.operators import features, gradients, sharding
 from trainyard.operators.ranking import with_position
-from trainyard.sources.image_folder import SPLITS
-from trainyard.sources.tables import CLASS_COUNT, FEATURE_COUNT, distinct_samples, load_table
+from trainyard.sources.tables import (
+    CLASS_COUNT,
+    FEATURE_COUNT,
+    SPLITS,
+    distinct_samples,
+    load_table,
+)
 
 EPOCHS = range(3)
 WORKERS = 8

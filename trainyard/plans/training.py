@@ -10,9 +10,14 @@ from trainyard.jobs import training
 from trainyard.jobs.training import FeatureSet, Settings
 from trainyard.plans.samples import WORKERS
 from trainyard.scratch import new_scratch
-from trainyard.sources.image_folder import SPLITS
 from trainyard.sources.runs import RunStore
-from trainyard.sources.tables import CLASS_COUNT, FEATURE_COUNT, distinct_samples, load_table
+from trainyard.sources.tables import (
+    CLASS_COUNT,
+    FEATURE_COUNT,
+    SPLITS,
+    distinct_samples,
+    load_table,
+)
 from trainyard.tasks import local_frame
 
 LONG_FULL_BATCH = Settings(epochs=15, batch_size=None)

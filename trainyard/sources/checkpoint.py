@@ -7,7 +7,6 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,5 +58,5 @@ def record_copies(outcomes: Iterator[Row], delta: Location) -> Iterator[Row]:
 
 def _flush(records: list[Row], delta: Location) -> None:
     if records:
-        with (delta / f"part-{uuid.uuid4().hex}.parquet").create() as stream:
-            pq.write_table(pa.Table.from_pylist(records, _COPY_RECORD), stream)
+        table = pa.Table.from_pylist(records, _COPY_RECORD)
+        (delta / f"part-{uuid.uuid4().hex}.parquet").write_parquet(table)

@@ -12,12 +12,12 @@ from trainyard.operators.joins import fetch_if_small
 from trainyard.operators.ranking import with_position
 from trainyard.scratch import materialize, materialize_with_totals
 from trainyard.sources.listing import list_files, list_subfolders
+from trainyard.sources.tables import SPLITS
 from trainyard.storage import PathLike
 from trainyard.tasks import as_struct, local_frame
 
 logger = logging.getLogger(__name__)
 
-SPLITS = ("train", "val")
 # File name endings that make a file a sample, in any case.
 IMAGE_EXTENSIONS = ("jpg", "jpeg", "png", "ppm", "bmp", "pgm", "tif", "tiff", "webp")
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trainyard.operators.changes import latest_rows
 from trainyard.operators.joins import narrow_down
+from trainyard.operators.ranking import latest_rows
 from trainyard.storage import Location, PathLike
 from trainyard.tasks import as_struct, local_frame
 

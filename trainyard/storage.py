@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.fs as pafs
+import pyarrow.parquet as pq
 from pyspark import TaskContext
 
 LOCAL_STORE = "file:"
@@ -145,7 +146,8 @@ class Location:
         """Write the file anew, creating its parents. Only mounted file systems keep ``mtime_ms``.
 
         Where renaming is cheap, the bytes go to a helper file that takes the final name once it
-        is whole. Object stores publish a file when it is closed and need no helper.
+        is whole. An object store publishes a file when it is closed, so a killed writer leaves
+        nothing there either, but one that raises leaves what it wrote.
         """
         filesystem, path = self.resolve()
         if filesystem.type_name not in ("local", "hdfs"):
@@ -173,6 +175,11 @@ class Location:
         with self.create(mtime_ms) as stream:
             stream.write(content)
 
+    def write_parquet(self, table: pa.Table) -> None:
+        encoded = pa.BufferOutputStream()
+        pq.write_table(table, encoded)
+        self.write_bytes(encoded.getvalue())
+
 
 PathLike = str | os.PathLike | Location
 
@@ -183,7 +190,7 @@ class OverlapError(ValueError):
 
 def is_blank(path: PathLike | None) -> bool:
     """Whether a path was left out: ``None``, or only spaces and control characters."""
-    return path is None or (isinstance(path, str) and max(path, default=" ") <= " ")
+    return path is None or (isinstance(path, str) and all(char <= " " for char in path))
 
 
 def require_disjoint(*locations: Location | None) -> None:

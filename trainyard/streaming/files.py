@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trainyard.operators.changes import latest_rows
 from trainyard.operators.inference import classify_images
+from trainyard.operators.ranking import latest_rows
 from trainyard.sources.archives import unpack_archive_rows
 from trainyard.sources.checkpoint import Checkpoint
 from trainyard.sources.files import written_files

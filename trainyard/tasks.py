@@ -13,7 +13,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -85,6 +85,11 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if scan.rdd.getNumPartitions() <= cores else scan
 
 
+def in_turns(frame: DataFrame, turn: Column, tasks: int) -> DataFrame:
+    """Deal numbered groups of rows to the tasks like cards, which hashing would do unevenly."""
+    return frame.repartitionById(tasks, F.pmod(turn, F.lit(tasks)).cast("int"))
+
+
 def read_task_count(files: DataFrame) -> int:
     """How many tasks should share the reading of the files in a manifest."""
     count, size = files.agg(F.count("*"), F.sum("size_bytes")).first()
