@@ -3,6 +3,8 @@ from pathlib import Path
 
 import pytest
 
+from tests.odd_rows import ODD_TABLES
+from tests.support import write_tables
 from trainyard.session import build_session
 
 
@@ -36,3 +38,13 @@ def small_tables(data_dir):
 @pytest.fixture(scope="session")
 def medium_tables(data_dir):
     return str(data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_tables(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), **ODD_TABLES)
+
+
+@pytest.fixture(params=["medium_tables", "odd_tables"])
+def any_tables(request):
+    return request.getfixturevalue(request.param)

@@ -32,3 +32,11 @@ def test_a_query_is_run_by_name_and_shown(spark, small_tables, capsys):
     assert "efficiency" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         run(spark, "query", "load_table", small_tables)
+
+
+def test_unusable_paths_stop_a_job_before_it_starts(spark, tmp_path):
+    source = make_tree(tmp_path / "source", {"file": b"1"})
+    assert run(spark, "copy", source, source / "inner") == 2
+    assert run(spark, "copy", tmp_path / "missing", tmp_path / "dest") == 2
+    assert run(spark, "copy", source, tmp_path / "dest", "--result", source) == 2
+    assert read_tree(tmp_path) == {"source/": None, "source/file": b"1"}

@@ -52,9 +52,9 @@ def test_each_worker_gets_its_batches_stacked_in_order(spark):
     assert delivered == [row["features"] for row in places]
 
 
-def test_epochs_shuffle_training_samples_and_keep_validation_fixed(spark, medium_tables):
-    table = {row["sample_id"]: row for row in table_rows(medium_tables, "sample_features")}
-    rows = by_key(samples.epoch_order(spark, medium_tables), "epoch", "sample_id")
+def test_epochs_shuffle_training_samples_and_keep_validation_fixed(spark, any_tables):
+    table = {row["sample_id"]: row for row in table_rows(any_tables, "sample_features")}
+    rows = by_key(samples.epoch_order(spark, any_tables), "epoch", "sample_id")
     for split in ("train", "val"):
         ids = [key for key, row in table.items() if row["split"] == split]
         ids.sort(key=lambda key: (table[key]["label"] is None, table[key]["label"] or 0, key))
@@ -72,11 +72,11 @@ def test_epochs_shuffle_training_samples_and_keep_validation_fixed(spark, medium
     assert not rows
 
 
-def test_sharded_epochs_hold_each_usable_sample_once_plus_padding(spark, medium_tables):
-    table = [tuple(row.values()) for row in table_rows(medium_tables, "sample_features")]
+def test_sharded_epochs_hold_each_usable_sample_once_plus_padding(spark, any_tables):
+    table = [tuple(row.values()) for row in table_rows(any_tables, "sample_features")]
     usable = usable_samples(table, "train")
     count, padded = len(usable), math.ceil(len(usable) / 8) * 8
-    rows = by_key(samples.sharded_train_batches(spark, medium_tables), "epoch", "pos")
+    rows = by_key(samples.sharded_train_batches(spark, any_tables), "epoch", "pos")
     assert rows.keys() == {(epoch, pos) for epoch in range(3) for pos in range(padded)}
     for (epoch, pos), row in rows.items():
         assert (row["shard"], row["batch_id"], row["is_pad"]) == (pos % 8, pos // 256, pos >= count)

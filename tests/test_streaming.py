@@ -20,7 +20,6 @@ from tests.support import (
 )
 from trainyard.jobs.transfer import sync_files
 from trainyard.operators.inference import classify_images
-from trainyard.plans.copies import CHANGED_FILES_SQL
 from trainyard.plans.runs import EVALUATE_SQL
 from trainyard.sources.archives import summarize_archives
 from trainyard.sources.checkpoint import Checkpoint
@@ -83,11 +82,7 @@ def test_each_changed_file_is_queued_once(spark, small_tables, tmp_path, deliver
         shuffled_thirds(small_tables, "store_listing"),
         lambda stream, schedule: ledgers.stream_changed_files(stream, ledger, queue, schedule),
     )
-    sql = f"""
-        SELECT DISTINCT job_id, full_path, size_bytes, listed_at, reason
-        FROM ({CHANGED_FILES_SQL}) JOIN store_listing USING (job_id, full_path, size_bytes)
-    """
-    assert_matches_sql(read_table(spark, queue), small_tables, sql)
+    assert_matches_sql(read_table(spark, queue), small_tables, ledgers.CHANGE_QUEUE_SQL)
 
 
 def test_a_later_score_replaces_an_earlier_one(spark, small_tables, tmp_path, deliver):

@@ -30,7 +30,7 @@ from trainyard.sources.files import read_text_files
 from trainyard.sources.listing import list_files
 from trainyard.sources.networks import Network, newest_network
 from trainyard.sources.tables import CLASS_COUNT, FEATURE_COUNT, read_table
-from trainyard.storage import Location
+from trainyard.storage import Location, OverlapError
 
 logger = logging.getLogger("trainyard")
 
@@ -57,10 +57,18 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Run a parsed command, store or show its result, and return the exit status."""
+    """Run a parsed command and store or show its result.
+
+    Returns the exit status: 1 if some entries failed, and 2 if the paths cannot be used.
+    """
     status = 0
     try:
+        if args.result and Location.of(args.result).exists():
+            raise FileExistsError(args.result)
         result = args.job(spark, args)
+    except (FileExistsError, FileNotFoundError, OverlapError) as error:
+        logger.error("%s: %s", type(error).__name__, error)
+        return 2
     except IncompleteJobError as error:
         logger.error("%s", error)
         result, status = error.report, 1

@@ -45,7 +45,7 @@ def depth(rel_path: str) -> Column:
 
 
 def without_final_slashes(path: str) -> Column:
-    return F.rtrim(path, F.lit("/"))
+    return F.expr(f"trim(TRAILING '/' FROM `{path}`)")
 
 
 def relative_to(path: str, root: str) -> Column:

@@ -38,13 +38,13 @@ def run_and_report(
         outcomes,
         entries=F.count("*"),
         problems=F.count_if(is_problem),
-        example=F.min(F.when(is_problem, F.concat_ws(": ", *describe))),
+        example=F.min(F.when(is_problem, F.concat_ws(" ", *describe))),
     )
     logger.info("%s: %d entries", job, totals["entries"])
     if totals["problems"]:
         message = (
             f"{job}: {totals['problems']} of {totals['entries']} entries "
-            f"{' or '.join(problems)}, such as {totals['example']}"
+            f"{' or '.join(problems)}, such as {totals['example'].strip()}"
         )
         if strict:
             raise IncompleteJobError(message, report)

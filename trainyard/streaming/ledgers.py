@@ -76,3 +76,11 @@ def stream_changed_files(
     records = materialize_partitioned(changes.current_records(ledger, FILE_KEYS).drop("written_at"))
     changed = changes.changed_files(listing, records, FILE_KEYS).drop("mtime_ms")
     return schedule.append_to(changed.dropDuplicates(FILE_KEYS), queue)
+
+
+CHANGE_QUEUE_SQL = f"""
+SELECT DISTINCT job_id, full_path, size_bytes, listed_at,
+       if(mtime_text IS NULL, 'new', 'modified') AS reason
+FROM store_listing LEFT JOIN ({CURRENT_RECORDS_SQL}) USING (job_id, full_path)
+WHERE NOT ends_with(full_path, '/') AND NOT coalesce(mtime_text = CAST(mtime_ms AS VARCHAR), false)
+"""
