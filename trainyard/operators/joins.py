@@ -1,8 +1,8 @@
-"""Joins of a large table with one row per key, where a single key may hold much of the table."""
+"""Joins with a side that is usually small, but must not be assumed to be."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -33,17 +33,21 @@ def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFram
     return rows.join(stored, matches, "left").drop(*aliases.values())
 
 
-def narrow_down(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop the rows whose keys are not in ``wanted``, if that can be done without a shuffle.
+def key_filter(wanted: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
+    """A filter that drops the rows whose keys are not in ``wanted``, if that needs no shuffle.
 
-    A small set of keys is broadcast, and its range lets the scan skip whole row groups. With a
-    large set all rows stay, so use this only where further rows cost time but do no harm.
+    A small set of keys is broadcast, and its range lets a scan skip whole row groups. With a large
+    set or none, all rows stay, so use this only where further rows cost time but do no harm.
     """
-    few = fetch_if_small(wanted.distinct())
+    few = None if wanted is None else fetch_if_small(wanted.distinct())
     if few is None:
-        return rows
-    for name in few.column_names:
-        bounds = pc.min_max(few[name]).as_py()
-        rows = rows.where(F.col(name).between(bounds["min"], bounds["max"]))
-    keys = rows.sparkSession.createDataFrame(few, wanted.schema)
-    return rows.join(F.broadcast(keys), wanted.columns, "left_semi")
+        return lambda rows: rows
+    keys = F.broadcast(wanted.sparkSession.createDataFrame(few, wanted.schema))
+
+    def narrow(rows: DataFrame) -> DataFrame:
+        for name in keys.columns:
+            bounds = pc.min_max(few[name]).as_py()
+            rows = rows.where(F.col(name).between(bounds["min"], bounds["max"]))
+        return rows.join(keys, keys.columns, "left_semi")
+
+    return narrow

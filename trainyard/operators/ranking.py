@@ -44,18 +44,42 @@ class SortedRuns:
         )
 
 
+class PresetRuns:
+    """Like ``SortedRuns``, for an order whose even ranges are known without looking at the data.
+
+    The rows are neither sampled nor stored. They are read twice, and must be the same both times.
+    """
+
+    def __init__(
+        self, frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], ranges: Column
+    ):
+        self._rows = frame.withColumn("run_start", ranges)
+        self._run_keys, self._order = [*keys, "run_start"], order
+        self.runs = self._rows.groupBy(*self._run_keys).agg(F.count("*").alias("run_rows"))
+
+    def rows_with(self, runs: DataFrame, *columns: str) -> DataFrame:
+        run = Window.partitionBy(*self._run_keys).orderBy(*self._order)
+        rows = look_up(self._rows, runs.select(*self._run_keys, *columns), self._run_keys)
+        return rows.withColumn("run_index", F.row_number().over(run) - 1).drop("run_start")
+
+
 def with_position(
     frame: DataFrame,
     order: Sequence[Column | str],
     groups: Sequence[str] = (),
     name: str = "pos",
+    ranges: Column | None = None,
 ) -> DataFrame:
     """Add each row's position from 0 within its group, and the group's size as ``group_rows``.
 
     ``order`` should tell all rows of a group apart; ties are numbered in no particular order.
+    ``ranges`` may give a number that grows along the order and cuts every group into even parts.
     """
-    table = SortedRuns(frame, groups, order)
-    # A group has at most one run per range, so this window is no larger than the task count.
+    if ranges is None:
+        table = SortedRuns(frame, groups, order)
+    else:
+        table = PresetRuns(frame, groups, order, ranges)
+    # A group has at most one run per range, so this window does not grow with its rows.
     group = Window.partitionBy(*groups)
     runs = table.runs.withColumns(
         {

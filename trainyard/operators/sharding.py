@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trainyard.functions.draws import DEFAULT_SEED, draw
@@ -23,14 +23,13 @@ def fixed_order(samples: DataFrame, key: str, groups: Sequence[str] = ()) -> Dat
     return with_position(samples, [F.col("label").asc_nulls_last(), key], groups)
 
 
-def shuffle_key(key: str, seed: int = DEFAULT_SEED) -> Column:
-    """A random value for each ``epoch`` and sample, by which sorting shuffles."""
-    return draw(seed, "shuffle", "epoch", key)
-
-
 def shuffled_order(samples: DataFrame, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``pos``, a new uniformly random permutation for each ``epoch``, and ``group_rows``."""
-    return with_position(samples, [shuffle_key(key, seed), key], ["epoch"])
+    turn = draw(seed, "shuffle", "epoch", key)
+    # Draws are uniform, so their leading bits cut an epoch into even ranges, a few for each task.
+    tasks = int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = F.shiftright(turn, 64 - (4 * tasks).bit_length())
+    return with_position(samples, [turn, key], ["epoch"], ranges=ranges)
 
 
 def assign_shards(ordered: DataFrame, workers: int) -> DataFrame:

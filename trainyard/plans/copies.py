@@ -199,11 +199,11 @@ def update_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The current records are stored as a table of their own, which takes the new ones as an upsert.
     """
-    ledger = KeyedTable(spark, new_scratch(spark, "ledger"), SCHEMAS["copy_ledger"], FILE_KEYS)
-    before = ledger.replace(_records(spark, tables_dir))
-    merged = ledger.upsert(changes.fresh_records(_listing(spark, tables_dir), before, FILE_KEYS))
-    outcomes = merged.select(*FILE_KEYS, "outcome")
-    return ledger.read().join(outcomes, FILE_KEYS, "left").fillna({"outcome": "kept"})
+    schema = f"{SCHEMAS['copy_ledger']}, outcome string"
+    ledger = KeyedTable(spark, new_scratch(spark, "ledger"), schema, FILE_KEYS)
+    before = ledger.replace(_records(spark, tables_dir).withColumn("outcome", F.lit("kept")))
+    ledger.upsert(changes.fresh_records(_listing(spark, tables_dir), before, FILE_KEYS))
+    return ledger.read()
 
 
 UPDATE_LEDGER_SQL = f"""

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trainyard.operators import features, gradients, sharding
-from trainyard.operators.ranking import with_position
 from trainyard.sources.tables import (
     CLASS_COUNT,
     FEATURE_COUNT,
@@ -46,9 +45,9 @@ def epoch_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     places = sharding.for_each_epoch(in_order, EPOCHS).select(
         "epoch", "sample_id", "split", F.col("pos").alias("sorted_pos")
     )
-    place = F.when(F.col("split") == "train", sharding.shuffle_key("sample_id"))
-    order = [place.otherwise(F.col("sorted_pos")), "sample_id"]
-    return with_position(places, order, ["epoch", "split"]).drop("group_rows")
+    train = sharding.shuffled_order(places.where(F.col("split") == "train"), "sample_id")
+    val = places.where(F.col("split") == "val").withColumn("pos", F.col("sorted_pos"))
+    return train.drop("group_rows").unionByName(val)
 
 
 def assign_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

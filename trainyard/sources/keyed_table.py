@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trainyard.operators.joins import narrow_down
+from trainyard.operators.joins import key_filter
 from trainyard.operators.ranking import latest_rows
 from trainyard.storage import Location, PathLike
 from trainyard.tasks import as_struct, local_frame
@@ -26,7 +26,8 @@ class KeyedTable:
     A snapshot holds the whole table and a delta holds upserted rows. A folder counts only once it
     has its marker, so a write that stops midway leaves the earlier table usable. Of a key's rows
     the one from the last commit wins, or the greatest by ``newest_by`` if that is given. Either
-    way, repeating an upsert changes nothing. There may be one writer at a time.
+    way, repeating an upsert changes nothing. Keys must not be null, and there may be one writer
+    at a time.
     """
 
     def __init__(
@@ -54,14 +55,15 @@ class KeyedTable:
         commits = self._live_commits()
         if not commits:
             return local_frame(self.spark, [], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*(c.literal_pattern for c in commits))
-        commit_name = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
-        rows = rows if self.newest_by else rows.withColumn("_commit", commit_name)
-        if wanted is not None:
-            rows = narrow_down(rows, wanted)
-        if len(commits) > 1 or commits[0].name.endswith("delta"):
-            rows = latest_rows(rows, self.keys, self.newest_by or ["_commit"])
-        return rows.select(self.schema.names)
+        (first, *later), narrow = commits, key_filter(wanted)
+        if first.name.endswith("delta") or (later and self.newest_by):
+            return self._merge(narrow(self._scan(commits)))
+        snapshot = narrow(self._scan([first])).select(self.schema.names)
+        if not later:
+            return snapshot
+        # While the deltas are small their keys are broadcast, and the snapshot is not shuffled.
+        deltas = narrow(self._scan(later))
+        return self._merge(deltas).unionByName(snapshot.join(deltas, self.keys, "left_anti"))
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace ``rows``, which have distinct keys, and return them as stored."""
@@ -89,6 +91,16 @@ class KeyedTable:
         live = self._live_commits()
         return [c for c in self._commits() if live and c.name < live[-1].name and c not in live]
 
+    def _scan(self, commits: Sequence[Location]) -> DataFrame:
+        rows = self.spark.read.schema(self.schema).parquet(*(c.literal_pattern for c in commits))
+        number = F.expr("bigint(left(substring_index(_metadata.file_path, '/', -2), 10))")
+        return rows.withColumn("_commit", number)
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        order = self.newest_by or ["_commit"]
+        needed = rows.drop("_commit") if self.newest_by else rows
+        return latest_rows(needed, self.keys, order).select(self.schema.names)
+
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
         commit = self._next_commit(kind)
         rows.write.parquet(commit.uri)
