@@ -50,7 +50,7 @@ def test_a_single_file_lists_itself_and_a_missing_root_is_an_error(spark, tree):
 
 
 def test_work_beyond_the_allowance_is_handed_on_without_loss(spark, tmp_path, monkeypatch):
-    entries = ODD_TREE | {f"flat/{index}": b"" for index in range(300)}
+    entries = ODD_TREE | {f"flat/{index}": b"" for index in range(300)} | {"x/" * 12: None}
     monkeypatch.setattr(listing, "FIRST_ALLOWANCE", 12)
     manifest = list_files(spark, make_tree(tmp_path, entries))
     assert by_key(manifest, "rel_path").keys() == with_parents(entries).keys()

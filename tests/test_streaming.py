@@ -64,6 +64,23 @@ def test_the_newest_ledger_record_wins_however_late(spark, small_tables, tmp_pat
     assert_matches_sql(stored, small_tables, ledgers.CURRENT_RECORDS_SQL)
 
 
+def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
+    arrived, table = make_tree(tmp_path / "arrived", {}), tmp_path / "records"
+    stream = read_arrivals(spark, arrived, SCHEMAS["copy_ledger"])
+    query = ledgers.stream_ledger_state(stream, table, Schedule(tmp_path / "progress", "1 second"))
+    try:
+        for minute in (1, 2):
+            write_tables(tmp_path, copy_ledger=[(1, "file", str(minute), at(minute))])
+            (tmp_path / "copy_ledger.parquet").rename(arrived / f"{minute}.parquet")
+            # The first call may be answered by a trigger that listed the folder just before.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            records = ledgers.records_table(spark, table).read()
+            assert column_by_key(records, "full_path", "mtime_text") == {"file": str(minute)}
+    finally:
+        query.stop()
+
+
 def test_hourly_progress_counts_each_record_once(spark, small_tables, tmp_path, deliver):
     table = tmp_path / "hours"
     deliver(

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+import itertools
 import sys
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trainyard.functions import paths
 from trainyard.operators.joins import look_up
 from trainyard.operators.ranking import SortedRuns, with_position
-from trainyard.tasks import as_struct, in_turns, map_batches, task_count
+from trainyard.tasks import Row, as_struct, in_turns, map_batches, map_rows, task_count
 
 # The unit in which sizes are charged, and the default limits of one bin.
 BLOCK_BYTES = 100 * 1024
@@ -71,15 +72,23 @@ def balance_by_size(
     in the run. ``B`` blocks of data have at most ``sqrt(2 * B)`` different weights: some 45,000 for
     100 TB, however many files there are.
     """
+
+    def place(runs: Iterator[Row]) -> Iterator[Row]:
+        for _, group in itertools.groupby(runs, lambda run: [run[name] for name in groups]):
+            yield from _place_runs(list(group), limits)
+
     table = SortedRuns(entries.withColumn("weight", entry_weight()), [*groups, "weight"], order)
-    # The window in _with_capacity has brought each group's runs into one partition.
-    runs = _with_capacity(table.runs, groups, limits, group_limits)
-    runs = runs.sortWithinPartitions("run_start")
-    schema = as_struct(runs.schema, ", ".join(f"{name} long" for name in _PLACEMENT))
+    runs = table.runs
+    if group_limits is not None:
+        runs = runs.join(group_limits.select(*groups, "max_paths", "max_bytes"), [*groups], "left")
+    gathered = runs.repartition(*groups) if groups else runs.repartition(1)
+    schema = as_struct(table.runs.schema, ", ".join(f"{name} long" for name in _PLACEMENT))
+    placed = map_rows(gathered.sortWithinPartitions("run_start"), place, schema)
+
     later_bins = F.expr("1 + (run_index - fit_open_bin) div per_bin")
     step = F.when(F.col("run_index") < F.col("fit_open_bin"), 0).otherwise(later_bins)
     return (
-        table.rows_with(map_batches(runs, _place_runs, schema), *_PLACEMENT)
+        table.rows_with(placed, *_PLACEMENT)
         .withColumn("bin", F.col("open_bin") + step)
         .drop("run_index", *_PLACEMENT)
     )
@@ -160,27 +169,6 @@ def plan_deletion(listing: DataFrame, tree: str, max_paths: int = DEFAULT_MAX_PA
     return balance_by_count(waves, ["full_path"], [tree, "wave"], max_paths)
 
 
-def _with_capacity(
-    runs: DataFrame, groups: Sequence[str], limits: BinLimits, group_limits: DataFrame | None
-) -> DataFrame:
-    """Add the capacity of the group's bins to each run; a limit that is off becomes a huge one."""
-    columns = runs.columns
-    max_paths, max_bytes = F.lit(limits.max_paths), F.lit(limits.max_bytes)
-    if group_limits is not None:
-        runs = runs.join(group_limits.select(*groups, "max_paths", "max_bytes"), [*groups], "left")
-        max_paths = F.coalesce("max_paths", max_paths)
-        max_bytes = F.coalesce("max_bytes", max_bytes)
-    group = Window.partitionBy(*groups)
-    heaviest = F.max("weight").over(group)
-    weight_cap = F.when(max_bytes > 0, F.least(max_bytes, heaviest)).when(max_bytes < 0, heaviest)
-    return runs.select(
-        *columns,
-        weight_cap.otherwise(sys.maxsize).alias("weight_cap"),
-        F.when(max_paths > 0, max_paths).otherwise(sys.maxsize).alias("count_cap"),
-        (F.col("run_start") == F.min("run_start").over(group)).alias("starts_group"),
-    )
-
-
 class _NextFit:
     """The open bin, while runs of equally heavy entries are placed in order."""
 
@@ -204,14 +192,10 @@ class _NextFit:
         return open_bin, fit, per_bin
 
 
-def _place_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ("starts_group", "weight_cap", "count_cap", "weight", "run_rows")
-    for batch in batches:
-        placements = []
-        for starts, *caps, weight, rows in zip(*(batch[name].to_pylist() for name in names)):
-            if starts:
-                packer = _NextFit(*caps)
-            placements.append(packer.place(weight, rows))
-        for name, values in zip(_PLACEMENT, np.array(placements, np.int64).reshape(-1, 3).T):
-            batch = batch.append_column(name, pa.array(values))
-        yield batch
+def _place_runs(runs: list[Row], defaults: BinLimits) -> Iterator[Row]:
+    """Add its placement to each of one group's runs, which come by ascending weight."""
+    own = {name: runs[0][name] for name in vars(defaults) if runs[0].get(name) is not None}
+    packer = _NextFit(*replace(defaults, **own).caps(heaviest=runs[-1]["weight"]))
+    for run in runs:
+        run.update(zip(_PLACEMENT, packer.place(run["weight"], run["run_rows"])))
+        yield run

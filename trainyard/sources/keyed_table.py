@@ -21,7 +21,7 @@ _MARKER = "_COMMITTED"
 
 
 class KeyedTable:
-    """One row per key, stored as numbered commit folders that are written once and never changed.
+    """One row per key, stored as numbered commit folders whose files are never changed.
 
     A snapshot holds the whole table and a delta holds upserted rows. A folder counts only once it
     has its marker, so a write that stops midway leaves the earlier table usable. Of a key's rows

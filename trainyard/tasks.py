@@ -6,7 +6,7 @@ import io
 import math
 import threading
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from importlib import resources
 from importlib.resources.abc import Traversable
 from typing import Any
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, StructType
 
 from trainyard.scratch import new_scratch
 
@@ -44,21 +44,26 @@ def map_batches(frame: DataFrame, function: BatchFunction, schema: StructType |
 def map_rows(frame: DataFrame, function: RowFunction, schema: StructType | str) -> DataFrame:
     """Stream each partition through ``function`` as dictionaries, for work done file by file.
 
-    Results leave in Arrow batches of bounded size, however large a single value is. Keys that the
-    schema does not name are dropped, and missing ones become null.
+    Results leave in Arrow batches of bounded size, even if they hold whole files or tensors. Keys
+    that the schema does not name are dropped, and missing ones become null.
     """
     struct = as_struct(schema)
     arrow_schema = to_arrow_schema(struct)
+    bulky = [field.name for field in struct if isinstance(field.dataType, (BinaryType, ArrayType))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _bounded_chunks(function(rows_in(batches))):
+        for chunk in _bounded_chunks(function(rows_in(batches)), bulky):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
     return map_batches(frame, run, struct)
 
 
 def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Row]:
-    return (row for batch in batches for row in batch.to_pylist())
+    """The rows of Arrow batches as dictionaries."""
+    for batch in batches:
+        names = batch.schema.names
+        for values in zip(*map(_python_values, batch.columns)):
+            yield dict(zip(names, values))
 
 
 def as_struct(*parts: StructType | str) -> StructType:
@@ -127,15 +132,20 @@ def _modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
             yield f"{prefix}/{entry.name}", entry.read_bytes()
 
 
-def _bounded_chunks(rows: Iterable[Row]) -> Iterator[list[Row]]:
+def _python_values(column: pa.Array) -> list:
+    """Convert through NumPy where that changes no value, since it is several times faster."""
+    is_plain = pa.types.is_integer(column.type) or pa.types.is_boolean(column.type)
+    if (is_plain and not column.null_count) or pa.types.is_string(column.type):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()
+
+
+def _bounded_chunks(rows: Iterable[Row], bulky: Sequence[str]) -> Iterator[list[Row]]:
     chunk, size = [], 0
     for row in rows:
         chunk.append(row)
-        for value in row.values():
-            if isinstance(value, (bytes, str)):
-                size += len(value)
-            elif isinstance(value, np.ndarray):
-                size += value.nbytes
+        for value in map(row.get, bulky):
+            size += value.nbytes if isinstance(value, np.ndarray) else len(value or ())
         if len(chunk) >= _OUTPUT_BATCH_ROWS or size >= _OUTPUT_BATCH_BYTES:
             yield chunk
             chunk, size = [], 0
