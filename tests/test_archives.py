@@ -67,7 +67,9 @@ def test_a_broken_download_contributes_nothing(spark, tmp_path):
     broken = [b"", b"<html>not found</html>" * 40, gzip.compress(b"text"), packed[:-1]]
     broken += [plain[:length] for length in (100, 800, 1536, 1600, 2500, 3072)]
     broken += [zip_file[:-5], zip_file[:300] + b"?" + zip_file[301:], packed[:-8] + bytes(8)]
-    archives = {str(index): content for index, content in enumerate(broken)}
+    claims_bzip2 = bytearray(zip_file)
+    claims_bzip2[zip_file.index(b"PK\x01\x02") + 10] = zipfile.ZIP_BZIP2
+    archives = {str(index): bytes(content) for index, content in enumerate([*broken, claims_bzip2])}
     expected = {(name, ""): ("unreadable", None) for name in archives}
     assert extract(spark, tmp_path, archives) == expected
 

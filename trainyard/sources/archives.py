@@ -168,9 +168,15 @@ class _Zip:
 
     def scan(self) -> Iterator[_Header]:
         for offset, entry in self._entries.items():
-            _drain(self.open(offset))
+            try:
+                size_bytes = _drain(self.open(offset))
+            except OSError as error:
+                # Only its message tells damaged bzip2 data from a storage fault, worth a retry.
+                if str(error) != "Invalid data stream":
+                    raise
+                raise zipfile.BadZipFile(str(error)) from error
             is_file = stat.S_IFMT(entry.external_attr >> 16) in (0, stat.S_IFREG)
-            yield _Header(entry.filename, entry.is_dir(), is_file, offset, entry.file_size)
+            yield _Header(entry.filename, entry.is_dir(), is_file, offset, size_bytes)
 
     def open(self, offset: int) -> BinaryIO:
         return self._archive.open(self._entries[offset])
@@ -207,10 +213,9 @@ class _Tar:
         return self._archive.extractfile(tarfile.TarInfo.fromtarfile(self._archive))
 
 
-def _drain(stream: BinaryIO) -> None:
-    """Read to the end, where zip and gzip compare their checksums."""
-    for _ in chunks_of(stream):
-        pass
+def _drain(stream: BinaryIO) -> int:
+    """Count the bytes up to the end, where zip and gzip compare their checksums."""
+    return sum(map(len, chunks_of(stream)))
 
 
 def _open(file: BinaryIO) -> _Zip | _Tar:
