@@ -203,9 +203,10 @@ def test_features_come_from_the_newest_model(spark, tables):
         assert list(row.values())[1:] == pytest.approx(expected, rel=1e-3)
 
 
-def test_a_folder_is_classified_into_a_table(spark, tmp_path):
-    network = builders.network()
-    prediction.classify_folder(spark, make_tree(tmp_path / "in", FILES), network, tmp_path / "out")
+@pytest.mark.parametrize("store", ["file:", "local://"])
+def test_a_folder_is_classified_into_a_table(spark, tmp_path, store):
+    network, folder = builders.network(), f"{store}{make_tree(tmp_path / 'in', FILES)}"
+    prediction.classify_folder(spark, folder, network, tmp_path / "out")
     rows = by_key(spark.read.parquet(str(tmp_path / "out")), "rel_path")
     assert rows.keys() == (PICTURES | BROKEN).keys()
     assert all(list(rows[path].values())[2:] == [False, None, None] for path in BROKEN)

@@ -1,6 +1,8 @@
+import threading
+
 from tests.builders import at
 from tests.support import rows_of
-from trainyard.tasks import local_frame, map_rows, spread, task_count
+from trainyard.tasks import REQUESTS_PER_TASK, local_frame, map_rows, overlapped, spread, task_count
 
 
 def test_rows_pass_through_python_unchanged(spark):
@@ -24,3 +26,18 @@ def test_only_a_small_table_is_shuffled_to_use_all_cores(spark):
     large = spark.range(0, 1000, 1, cores + 1)
     assert spread(large, "id") is large
     assert spread(spark.range(0, 1000, 1, 1), "id").rdd.getNumPartitions() == cores
+
+
+def test_remote_requests_overlap_in_order_and_never_run_far_ahead():
+    all_waiting, taken = threading.Barrier(REQUESTS_PER_TASK, timeout=30), []
+
+    def request(number):
+        if number < REQUESTS_PER_TASK:
+            all_waiting.wait()
+        return -number
+
+    items = (taken.append(number) or number for number in range(50))
+    for number, result in enumerate(overlapped(request, items, lambda _: True)):
+        assert result == -number
+        assert len(taken) <= number + REQUESTS_PER_TASK
+    assert number == 49

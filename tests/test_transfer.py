@@ -125,6 +125,15 @@ def test_sync_goes_by_time_alone_and_staging_repairs_the_rest(spark, source, des
     assert column_by_key(staged, "rel_path", "recorded_mtime_ms") == times | {"gone": None}
 
 
+def test_stores_that_are_not_mounted_are_synced_and_verified(spark, source, dest, checkpoint):
+    # PyArrow knows "local:" as a name for the disk, while the library takes it for a remote store.
+    folders = f"local://{make_tree(source, ODD_TREE).path}", f"local://{dest}", checkpoint
+    transfer.sync_files(spark, *folders)
+    assert read_tree(dest) == with_parents(ODD_TREE)
+    rows = rows_of(audit.verify_copy(spark, *folders))
+    assert {(row["verdict"], row["sync_would_copy"]) for row in rows} == {("same", False)}
+
+
 def test_a_blank_checkpoint_means_none(spark, source, dest):
     make_tree(source, {"file": b"x"})
     for _ in range(2):

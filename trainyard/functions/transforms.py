@@ -12,7 +12,10 @@ from trainyard.functions import pixels
 
 
 class Transform:
-    """Maps an image or tensor to the next. Subclass it to add a step of your own."""
+    """Maps an image or tensor to the next. Subclass it to add a step of your own.
+
+    Several epochs may share one decoded image, so a step must not change its input.
+    """
 
     records: ClassVar[str] = ""
     """DDL of the columns that the step writes into the sample's row."""

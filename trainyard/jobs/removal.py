@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from trainyard.jobs.reports import IncompleteJobError, run_and_report
 from trainyard.operators.balancing import DEFAULT_MAX_PATHS, BinLimits, deal_to_tasks
 from trainyard.scratch import ScratchFolder, is_own_scratch
+from trainyard.sources.files import is_remote
 from trainyard.sources.listing import list_trees
 from trainyard.storage import Location
-from trainyard.tasks import Row, RowFunction, map_rows
+from trainyard.tasks import Row, RowFunction, map_rows, overlapped
 
 _REPORT_SCHEMA = "root string, rel_path string, size_bytes long, outcome string, error string"
 
@@ -81,10 +82,12 @@ def remove_entries(
     require_deletable(*folders)
     roots = {folder.uri: folder for folder in folders}
 
+    def delete_file(row: Row) -> Row:
+        error = _delete_file(roots[row["root"]] / row["rel_path"], row["mtime_ms"])
+        return {**row, "outcome": "failed" if error else "deleted", "error": error}
+
     def delete_files(rows: Iterator[Row]) -> Iterator[Row]:
-        for row in rows:
-            error = _delete_file(roots[row["root"]] / row["rel_path"], row["mtime_ms"])
-            yield {**row, "outcome": "failed" if error else "deleted", "error": error}
+        return overlapped(delete_file, rows, is_remote)
 
     def prune(rows: Iterator[Row]) -> Iterator[Row]:
         for row in rows:

@@ -25,10 +25,10 @@ from trainyard.jobs.reports import IncompleteJobError, run_and_report
 from trainyard.operators.balancing import BinLimits, deal_to_tasks
 from trainyard.scratch import ScratchFolder, materialize
 from trainyard.sources.checkpoint import Checkpoint, record_copies
-from trainyard.sources.files import chunks_of, location_of
+from trainyard.sources.files import chunks_of, is_remote, location_of
 from trainyard.sources.listing import list_files
 from trainyard.storage import Location, PathLike, require_disjoint
-from trainyard.tasks import Row, map_rows
+from trainyard.tasks import Row, map_rows, overlapped
 
 _REPORT_SCHEMA = (
     "dest string, rel_path string, outcome string, size_bytes long, mtime_ms long, error string"
@@ -183,7 +183,11 @@ def run_transfer(
     delta = checkpoint.open_delta() if checkpoint else None
 
     def copy(entries: Iterator[Row]) -> Iterator[Row]:
-        outcomes = (_copy_entry(entry, targets[entry["copy"]]) for entry in entries)
+        outcomes = overlapped(
+            lambda entry: _copy_entry(entry, targets[entry["copy"]]),
+            entries,
+            lambda entry: is_remote(entry) or not targets[entry["copy"]].is_local,
+        )
         return record_copies(outcomes, delta) if delta else outcomes
 
     outcomes = map_rows(work, copy, _REPORT_SCHEMA)

@@ -7,6 +7,7 @@ some 600 KB, so it should be consumed there, by a model or a summary, unless it
 
 from __future__ import annotations
 
+import itertools
 import random
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -28,8 +29,8 @@ from trainyard.functions.transforms import (
     ToTensor,
     Transform,
 )
-from trainyard.storage import Location
-from trainyard.tasks import Row, as_struct, map_rows
+from trainyard.sources.files import is_remote, location_of
+from trainyard.tasks import Row, as_struct, map_rows, overlapped
 
 OnError = Literal["fail", "flag", "drop"]
 
@@ -112,21 +113,21 @@ class Preparation:
 
     def prepare(self, rows: Iterable[Row]) -> Iterator[Prepared]:
         """Prepare seeded rows inside a task. Neighbouring rows of one file share its decoding."""
-        last_origin = image = facts = None
-        for row in rows:
-            origin = row["rel_path"], row.get("root"), row.pop("content", None)
-            if origin != last_origin:
-                last_origin, (image, facts) = origin, _decode(*origin)
-            row.update(facts)
-            if image is not None:
-                array, draws = image, random.Random(row["_draws"])
-                for transform in self.transforms:
-                    array = transform(array, row, draws)
-                yield Prepared(row, array)
-            elif self.on_error == "fail":
-                raise UndecodableImageError(f"{row['rel_path']}: {row['error']}")
-            elif self.on_error == "flag":
-                yield Prepared(row, None)
+        files = (list(same_file) for _, same_file in itertools.groupby(rows, _origin))
+        for same_file, image in overlapped(_decode, files, _needs_request):
+            for row in same_file:
+                if image is not None:
+                    yield Prepared(row, self._transform(image, row))
+                elif self.on_error == "fail":
+                    raise UndecodableImageError(f"{row['rel_path']}: {row['error']}")
+                elif self.on_error == "flag":
+                    yield Prepared(row, None)
+
+    def _transform(self, array: np.ndarray, row: Row) -> np.ndarray:
+        draws = random.Random(row["_draws"])
+        for transform in self.transforms:
+            array = transform(array, row, draws)
+        return array
 
 
 def with_output(
@@ -188,17 +189,26 @@ def normalize(images: DataFrame, output: Output = TENSOR, on_error: OnError = "f
     return Preparation([ToTensor(), Normalize()], on_error).apply(images, output)
 
 
-def _decode(
-    rel_path: str, root: str | None, content: bytes | None
-) -> tuple[np.ndarray | None, Row]:
+def _origin(row: Row) -> tuple:
+    return row["rel_path"], row.get("root"), row.get("content")
+
+
+def _needs_request(same_file: list[Row]) -> bool:
+    return "content" not in same_file[0] and is_remote(same_file[0])
+
+
+def _decode(same_file: list[Row]) -> tuple[list[Row], np.ndarray | None]:
+    """Decode the file of some rows, and note in them how that went."""
+    first = same_file[0]
     try:
-        if content is None:
-            content = (Location.of(root) / rel_path).read_bytes() if root else b""
-        image = decode_image(content)
+        content = first["content"] if "content" in first else location_of(first).read_bytes()
+        image = decode_image(content or b"")
     except (UndecodableImageError, FileNotFoundError) as error:
-        return None, {"decoded": False, "error": str(error)}
-    size = {"source_height": image.shape[0], "source_width": image.shape[1]}
-    return image, {"decoded": True, "image_format": image_format(content), **size}
+        image, facts = None, {"decoded": False, "error": str(error)}
+    else:
+        size = {"source_height": image.shape[0], "source_width": image.shape[1]}
+        facts = {"decoded": True, "image_format": image_format(content), **size}
+    return [{**row, "content": None, **facts} for row in same_file], image
 
 
 def _in_chunks(samples: Iterable[Prepared], most: int) -> Iterator[list[Prepared]]:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trainyard.sources.listing import list_files
-from trainyard.storage import Location, PathLike
-from trainyard.tasks import Row, as_struct, map_rows, spread_reads
+from trainyard.storage import LOCAL_STORE, Location, PathLike
+from trainyard.tasks import Row, as_struct, map_rows, overlapped, spread_reads
 
 CHUNK_BYTES = 1 << 20
 
@@ -21,6 +21,11 @@ def location_of(entry: Row) -> Location:
     return Location.of(entry["root"]) / entry["rel_path"]
 
 
+def is_remote(entry: Row) -> bool:
+    """Whether the entry of a manifest row lies in a store that is not mounted."""
+    return not entry["root"].startswith(LOCAL_STORE)
+
+
 def chunks_of(stream: BinaryIO) -> Iterator[bytes]:
     """Read a stream to its end without ever holding much of it."""
     while chunk := stream.read(CHUNK_BYTES):
@@ -64,16 +69,18 @@ def written_files(entries: DataFrame, root: PathLike) -> DataFrame:
     """Plan ``write_files``: computing the result writes each entry and passes its row on."""
     folder = Location.of(root)
 
-    def write(rows: Iterator[Row]) -> Iterator[Row]:
-        for row in rows:
-            target, content = folder / row["rel_path"], row.pop("content")
-            if row["rel_path"].endswith("/"):
-                target.make_dir()
-            else:
-                target.write_bytes(content or b"", row["mtime_ms"])
-            yield row
+    def write(row: Row) -> Row:
+        target, content = folder / row["rel_path"], row.pop("content")
+        if row["rel_path"].endswith("/"):
+            target.make_dir()
+        else:
+            target.write_bytes(content or b"", row["mtime_ms"])
+        return row
+
+    def write_all(rows: Iterator[Row]) -> Iterator[Row]:
+        return overlapped(write, rows, lambda _: not folder.is_local)
 
-    return map_rows(entries, write, entries.drop("content").schema)
+    return map_rows(entries, write_all, entries.drop("content").schema)
 
 
 def _sha256(file: Location) -> str:
@@ -87,8 +94,8 @@ def _sha256(file: Location) -> str:
 def _with_file_value(
     manifest: DataFrame, name: str, data_type: str, read: Callable[[Location], Any]
 ) -> DataFrame:
-    def add(entries: Iterator[Row]) -> Iterator[Row]:
-        for entry in entries:
-            yield {**entry, name: None if entry["is_dir"] else read(location_of(entry))}
+    def add(entry: Row) -> Row:
+        return {**entry, name: None if entry["is_dir"] else read(location_of(entry))}
 
-    return map_rows(spread_reads(manifest), add, as_struct(manifest.schema, f"{name} {data_type}"))
+    schema = as_struct(manifest.schema, f"{name} {data_type}")
+    return map_rows(spread_reads(manifest), lambda rows: overlapped(add, rows, is_remote), schema)

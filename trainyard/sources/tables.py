@@ -15,31 +15,42 @@ SPLITS = ("train", "val")
 FILE_KEYS = ["job_id", "full_path"]
 
 SCHEMAS = {
+    # One configured copy each, with the limits of its bins.
     "copy_jobs": (
         "job_id long, source_path string, dest_path string, checkpoint_path string, "
         "max_paths int, max_bytes long"
     ),
+    # The entries of each job's source. A final slash marks a directory; rows may repeat.
     "store_listing": (
         "job_id long, full_path string, size_bytes long, mtime_ms long, listed_at timestamp"
     ),
+    # Every record that earlier copies wrote: the modification time of a file, as text.
     "copy_ledger": "job_id long, full_path string, mtime_text string, written_at timestamp",
+    # A tree with its contents.
     "source_files": "rel_path string, content binary, mtime_ms long",
+    # Writes to and deletes from that tree; rows may repeat or come late.
     "source_changes": (
         "change_id long, rel_path string, is_delete boolean, content binary, mtime_ms long, "
         "changed_at timestamp"
     ),
+    # Downloaded shards of an image set.
     "dataset_archives": "archive_name string, content binary, fetched_at timestamp",
+    # The files of an image set, mostly below train/CLASS/ and val/CLASS/.
     "image_files": "rel_path string, content binary, mtime_ms long",
+    # Labelled feature vectors; rows may repeat or be unusable.
     "sample_features": "sample_id long, split string, label int, features array<float>",
+    # Published networks, each array with its last index fastest. The greatest id is the newest.
     "saved_models": (
         "model_id long, model_tag string, conv_weights array<float>, head_weights array<float>, "
         "head_bias array<float>"
     ),
+    # The tracked runs of experiments, with their settings and times.
     "training_runs": (
         "run_id long, experiment_id long, run_name string, strategy string, workers int, "
         "batch_size int, precision_bits int, max_epochs int, run_status string, "
         "started_at timestamp, ended_at timestamp"
     ),
+    # Raw scores that workers logged while validating those runs.
     "validation_outputs": (
         "record_id long, run_id long, epoch int, worker int, sample_id long, label int, "
         "logits array<float>, logged_at timestamp"

@@ -6,10 +6,12 @@ import io
 import math
 import threading
 import zipfile
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import resources
 from importlib.resources.abc import Traversable
-from typing import Any
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,8 @@ from pyspark.sql.types import ArrayType, BinaryType, StructType
 
 from trainyard.scratch import new_scratch
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 Row = dict[str, Any]
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]]
 RowFunction = Callable[[Iterator[Row]], Iterable[Row]]
@@ -27,6 +31,7 @@ RowFunction = Callable[[Iterator[Row]], Iterable[Row]]
 MAX_TASKS = 200_000
 FILES_PER_READ_TASK = 10_000
 BYTES_PER_READ_TASK = 1 << 30
+REQUESTS_PER_TASK = 8
 
 _OUTPUT_BATCH_ROWS = 4096
 _OUTPUT_BATCH_BYTES = 16 << 20
@@ -66,6 +71,26 @@ def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Row]:
             yield dict(zip(names, values))
 
 
+def overlapped(
+    request: Callable[[Item], Result], items: Iterable[Item], is_remote: Callable[[Item], bool]
+) -> Iterator[Result]:
+    """Apply ``request`` to each item in order, with several remote ones under way at a time.
+
+    A task that works through small files on an object store would otherwise spend nearly all of
+    its time waiting. Local requests gain nothing from threads and run directly.
+    """
+    under_way: deque[Future[Result]] = deque()
+    with ThreadPoolExecutor(REQUESTS_PER_TASK) as pool:
+        for item in items:
+            if not under_way and not is_remote(item):
+                yield request(item)
+                continue
+            under_way.append(pool.submit(request, item))
+            if len(under_way) == REQUESTS_PER_TASK:
+                yield under_way.popleft().result()
+        yield from (waiting.result() for waiting in under_way)
+
+
 def as_struct(*parts: StructType | str) -> StructType:
     """Join schemas, each given as a ``StructType`` or as DDL text, into one."""
     structs = [StructType.fromDDL(p) if isinstance(p, str) else p for p in parts if p]
