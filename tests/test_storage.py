@@ -1,3 +1,4 @@
+import contextlib
 import os
 from types import SimpleNamespace
 
@@ -59,19 +60,28 @@ def test_a_failed_write_leaves_the_old_file_and_no_helper(tmp_path):
     assert read_tree(tmp_path) == {"file": b"old"}
 
 
-@pytest.mark.parametrize("next_attempt", [0, 1])
-def test_a_restart_or_retry_clears_what_a_killed_writer_left(tmp_path, monkeypatch, next_attempt):
+def test_a_retry_writes_over_what_a_killed_writer_left(tmp_path):
     file = Location.of(tmp_path / "file")
     never_finished = file.create()
-    never_finished.__enter__().write(b"half")
+    never_finished.__enter__().write(b"longer than the next version" * 10_000)
     assert not file.exists()
-    task = SimpleNamespace(attemptNumber=lambda: next_attempt)
-    monkeypatch.setattr(storage.TaskContext, "get", lambda: task)
     file.write_bytes(b"whole", mtime_ms=1234)
     assert read_tree(tmp_path) == {"file": b"whole"}
     assert file.status().mtime_ms == 1234
 
 
+def test_two_attempts_may_write_one_file_at_the_same_time(tmp_path):
+    file, halves = Location.of(tmp_path / "file"), [b"1" * 500_000, b"2" * 500_000]
+    with contextlib.ExitStack() as slower:
+        with file.create() as first:
+            first.write(halves[0])
+            second = slower.enter_context(file.create())
+            first.write(halves[1])
+        assert read_tree(tmp_path) == {"file": b"".join(halves)}
+        second.writelines(halves)
+    assert read_tree(tmp_path) == {"file": b"".join(halves)}
+
+
 def test_a_store_that_is_not_mounted_lists_with_sizes(tmp_path, monkeypatch):
     make_tree(tmp_path, {"bucket/data/sub/": None})
     remote = pafs.SubTreeFileSystem(str(tmp_path), pafs.LocalFileSystem())

@@ -14,12 +14,11 @@ import posixpath
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 import pyarrow.fs as pafs
 import pyarrow.parquet as pq
-from pyspark import TaskContext
 
 LOCAL_STORE = "file:"
 
@@ -141,35 +140,15 @@ class Location:
         filesystem, path = self.resolve()
         filesystem.create_dir(path, recursive=True)
 
-    @contextlib.contextmanager
-    def create(self, mtime_ms: int | None = None) -> Iterator[pa.NativeFile]:
+    def create(self, mtime_ms: int | None = None) -> contextlib.AbstractContextManager[BinaryIO]:
         """Write the file anew, creating its parents. Only mounted file systems keep ``mtime_ms``.
 
-        Where renaming is cheap, the bytes go to a helper file that takes the final name once it
-        is whole. An object store publishes a file when it is closed, so a killed writer leaves
-        nothing there either, but one that raises leaves what it wrote.
+        Where renaming is cheap, the bytes go to a helper file that takes the final name once it is
+        whole. The helper's name depends only on the target, so a retried task or restarted job
+        writes over what a killed one left. An object store publishes a file when it is closed; a
+        killed writer leaves nothing there, but one that raises leaves what it wrote.
         """
-        filesystem, path = self.resolve()
-        if filesystem.type_name not in ("local", "hdfs"):
-            with filesystem.open_output_stream(path, compression=None) as stream:
-                yield stream
-            return
-
-        helper = _claim_helper(filesystem, path)
-        try:
-            stream = filesystem.open_output_stream(helper, compression=None)
-        except FileNotFoundError:
-            self.parent.make_dir()
-            stream = filesystem.open_output_stream(helper, compression=None)
-        try:
-            with stream:
-                yield stream
-            if mtime_ms is not None and self.is_local:
-                os.utime(helper, ns=(mtime_ms * 1_000_000,) * 2)
-            filesystem.move(helper, path)
-        except BaseException:
-            _discard_helper(filesystem, helper)
-            raise
+        return _create_mounted(self, mtime_ms) if self.is_local else _create_remote(self)
 
     def write_bytes(self, content: bytes | pa.Buffer, mtime_ms: int | None = None) -> None:
         with self.create(mtime_ms) as stream:
@@ -222,22 +201,51 @@ def _status_of(info: pafs.FileInfo) -> FileStatus | None:
     return FileStatus(is_dir=False, size_bytes=info.size or 0, mtime_ms=mtime_ms)
 
 
-def _claim_helper(filesystem: pafs.FileSystem, path: str) -> str:
-    """Name this attempt's helper file, and discard those of the task's earlier attempts.
-
-    The name depends on nothing but the target and the attempt number. A retry therefore never
-    shares a file with the attempt that it replaces, and a restarted job writes over what a killed
-    one left behind.
-    """
+def _helper_of(path: str) -> str:
     folder, _, name = path.rpartition("/")
-    stem = f"{folder}/.{hashlib.sha256(name.encode()).hexdigest()[:24]}"
-    task = TaskContext.get()
-    attempt = task.attemptNumber() if task else 0
-    for earlier in range(attempt):
-        _discard_helper(filesystem, f"{stem}.{earlier}.part")
-    return f"{stem}.{attempt}.part"
+    return f"{folder}/.{hashlib.sha256(name.encode()).hexdigest()[:24]}.part"
+
 
+@contextlib.contextmanager
+def _create_mounted(file: Location, mtime_ms: int | None) -> Iterator[BinaryIO]:
+    """After an executor is lost, two attempts of a task may write the same helper at once.
 
-def _discard_helper(filesystem: pafs.FileSystem, helper: str) -> None:
-    with contextlib.suppress(OSError):
-        filesystem.delete_file(helper)
+    They write the same bytes to the same places. As long as neither empties the helper on opening
+    it, the file is whole when the first of them finishes, whatever becomes of the other.
+    """
+    helper = _helper_of(file.path)
+    if not os.path.isdir(file.parent.path):
+        file.parent.make_dir()
+    descriptor = os.open(helper, os.O_WRONLY | os.O_CREAT, 0o666)
+    try:
+        with open(descriptor, "wb") as stream:
+            yield stream
+            stream.truncate()
+            if mtime_ms is not None:
+                os.utime(descriptor, ns=(mtime_ms * 1_000_000,) * 2)
+            written = os.fstat(descriptor)
+        try:
+            os.replace(helper, file.path)
+        except FileNotFoundError:
+            if not os.path.samestat(written, os.stat(file.path)):
+                raise
+    except Exception:
+        with contextlib.suppress(OSError):
+            os.unlink(helper)
+        raise
+
+
+@contextlib.contextmanager
+def _create_remote(file: Location) -> Iterator[BinaryIO]:
+    """HDFS cannot rename onto an existing file, so there only a new file goes through a helper."""
+    filesystem, path = file.resolve()
+    written = _helper_of(path) if filesystem.type_name == "hdfs" and not file.exists() else path
+    try:
+        stream = filesystem.open_output_stream(written, compression=None)
+    except FileNotFoundError:
+        file.parent.make_dir()
+        stream = filesystem.open_output_stream(written, compression=None)
+    with stream:
+        yield stream
+    if written != path:
+        filesystem.move(written, path)
