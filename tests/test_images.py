@@ -10,7 +10,7 @@ from tests import brute_force, builders
 from tests.builders import noise, png
 from tests.support import by_key, make_tree, nearly, rows_of, write_tables
 from trainyard.functions import onnx_graph, pixels
-from trainyard.functions.transforms import Resize, ToTensor
+from trainyard.functions.transforms import TRAIN_TRANSFORMS, Resize, ToTensor
 from trainyard.jobs import datasets, prediction
 from trainyard.operators import images, inference, joins
 from trainyard.plans import images as queries
@@ -115,6 +115,14 @@ def test_operators_deliver_pixels_and_queries_their_statistics(spark, tables, fi
         assert reported[path] == nearly({key: known[key] for key in reported[path]}, rel=5e-6)
 
 
+def test_chained_operators_equal_one_preparation(files):
+    fused = images.Preparation(TRAIN_TRANSFORMS, "flag").apply(files, images.TENSOR)
+    chained = files
+    for name in ("decode_images", "random_resized_crop", "random_flip", "to_tensor", "normalize"):
+        chained = chained.transform(getattr(images, name), on_error="flag")
+    assert chained.select(fused.columns).toArrow().equals(fused.toArrow())
+
+
 def test_an_undecodable_image_fails_the_job_unless_it_is_to_be_flagged(files):
     with pytest.raises(Exception, match="UndecodableImageError: train/b/cut.png"):
         images.decode_images(files).count()

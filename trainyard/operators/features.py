@@ -30,6 +30,7 @@ class Block(NamedTuple):
         """Unpack usable rows from ``pack``."""
         if not batch.num_rows:
             return cls(np.empty((0, width)), np.empty(0, int))
+        # Copying moves the bytes of a sliced batch to the start of their buffer.
         vectors = pa.concat_arrays([batch["vector"]])
         value_bytes = len(vectors[0].as_py()) // width
         values = np.frombuffer(vectors.buffers()[-1], f"f{value_bytes}", batch.num_rows * width)
@@ -69,6 +70,7 @@ def pack(samples: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = batch["features"].flatten().to_numpy(zero_copy_only=False)
+            values = values if values.dtype == np.float32 else values.astype(np.float64)
             lengths = batch["features"].value_lengths().fill_null(0).to_numpy()
             offsets = np.int32(np.r_[0, np.cumsum(lengths)] * values.itemsize)
             buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]

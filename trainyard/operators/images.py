@@ -1,8 +1,10 @@
 """Decoding and preparing a table of images.
 
-The input has a ``rel_path`` and either the file's ``content`` or the ``root`` to read it from.
-Reading, decoding, every transform and the final ``Output`` run in one Python stage. A tensor takes
-some 600 KB, so it should be consumed there, by a model or a summary, unless it is wanted as such.
+The input has a ``rel_path`` and the file's ``content`` or the ``root`` to read it from. It may also
+be what another of these operators delivered, so they can be chained.
+
+Reading, decoding, every transform and the ``Output`` of one ``Preparation`` run in a single Python
+stage. A tensor takes some 600 KB, so it is best consumed there, by a model or a summary.
 """
 
 from __future__ import annotations
@@ -37,6 +39,7 @@ OnError = Literal["fail", "flag", "drop"]
 _DECODE_SCHEMA = (
     "decoded boolean, error string, image_format string, source_height int, source_width int"
 )
+_IMAGE_COLUMNS = ("content", "height", "width", "pixels", "shape", "tensor")
 _CHUNK_BYTES = 32 << 20
 
 
@@ -92,7 +95,7 @@ class Preparation:
             raise ValueError(f"on_error must be 'fail', 'flag' or 'drop', not {self.on_error!r}")
 
     def apply(self, images: DataFrame, output: Output) -> DataFrame:
-        """Replace ``content`` by what decoding and the transforms record, and by the output."""
+        """Replace each image by what decoding and the transforms record, and by the output."""
 
         def run(rows: Iterator[Row]) -> Iterator[Row]:
             for chunk in _in_chunks(self.prepare(rows), self.chunk_size):
@@ -108,13 +111,13 @@ class Preparation:
 
     def row_schema(self, images: DataFrame) -> StructType:
         """The columns of a prepared sample's row."""
-        recorded = (transform.records for transform in self.transforms)
-        return as_struct(images.drop("content").schema, _DECODE_SCHEMA, *recorded)
+        added = as_struct(_DECODE_SCHEMA, *(transform.records for transform in self.transforms))
+        return as_struct(images.drop(*_IMAGE_COLUMNS, *added.names).schema, added)
 
     def prepare(self, rows: Iterable[Row]) -> Iterator[Prepared]:
         """Prepare seeded rows inside a task. Neighbouring rows of one file share its decoding."""
         files = (list(same_file) for _, same_file in itertools.groupby(rows, _origin))
-        for same_file, image in overlapped(_decode, files, _needs_request):
+        for same_file, image in overlapped(_load, files, _needs_request):
             for row in same_file:
                 if image is not None:
                     yield Prepared(row, self._transform(image, row))
@@ -124,9 +127,11 @@ class Preparation:
                     yield Prepared(row, None)
 
     def _transform(self, array: np.ndarray, row: Row) -> np.ndarray:
-        draws = random.Random(row["_draws"])
-        for transform in self.transforms:
-            array = transform(array, row, draws)
+        # Each kind of step has draws of its own, so chained operators equal one preparation.
+        kinds = [type(transform).__name__ for transform in self.transforms]
+        draws = {kind: random.Random(f"{row['_draws']}:{kind}") for kind in kinds}
+        for kind, transform in zip(kinds, self.transforms):
+            array = transform(array, row, draws[kind])
         return array
 
 
@@ -185,16 +190,30 @@ def to_tensor(images: DataFrame, output: Output = TENSOR, on_error: OnError = "f
 
 
 def normalize(images: DataFrame, output: Output = TENSOR, on_error: OnError = "fail") -> DataFrame:
-    """Turn each image, at its own size, into a tensor that is normalised per channel."""
-    return Preparation([ToTensor(), Normalize()], on_error).apply(images, output)
+    """Normalise each tensor per channel; an image first becomes a tensor of its own size."""
+    steps = [Normalize()] if "tensor" in images.columns else [ToTensor(), Normalize()]
+    return Preparation(steps, on_error).apply(images, output)
 
 
-def _origin(row: Row) -> tuple:
-    return row["rel_path"], row.get("root"), row.get("content")
+def _origin(row: Row) -> list:
+    return [row.get(name) for name in ("rel_path", "root", *_IMAGE_COLUMNS)]
 
 
 def _needs_request(same_file: list[Row]) -> bool:
-    return "content" not in same_file[0] and is_remote(same_file[0])
+    row = same_file[0]
+    return row.keys().isdisjoint(["content", "pixels", "tensor"]) and is_remote(row)
+
+
+def _load(same_file: list[Row]) -> tuple[list[Row], np.ndarray | None]:
+    """The array that some rows share, as an earlier operator delivered it or from their file."""
+    match same_file[0]:
+        case {"pixels": None} | {"tensor": None}:
+            return same_file, None
+        case {"pixels": values, "height": height, "width": width}:
+            return same_file, np.frombuffer(values, np.uint8).reshape(height, width, 3)
+        case {"tensor": values, "shape": shape}:
+            return same_file, np.float32(values).reshape(shape)
+    return _decode(same_file)
 
 
 def _decode(same_file: list[Row]) -> tuple[list[Row], np.ndarray | None]:
