@@ -109,3 +109,17 @@ def test_all_layers_train_alike_across_workers_and_after_a_restart(spark, tmp_pa
     assert second.train_loss < first.train_loss
     assert (second.train_samples, second.steps, second.val_acc) == (24, 2, 1)
     assert_reproduces_last_epoch(together)
+
+
+def test_a_backbone_of_ones_own_trains_from_random_weights(spark, tmp_path):
+    def forward(weights, tensors):
+        colours = tensors.mean(axis=(2, 3))
+        features = np.tanh(colours @ weights)
+        return features, lambda by_features: colours.T @ (by_features * (1 - features**2))
+
+    backbone = Backbone("colours", 5, np.random.default_rng(0).normal(0, 0.3, (3, 5)), forward)
+    folder, settings = make_tree(tmp_path / "images", FILES), Settings(1, 0.02, 3, workers=2)
+    train_network(spark, folder, backbone, tmp_path / "runs", "own", settings)
+    run = RunStore(spark, tmp_path / "runs").load("own")
+    assert (run.params["model"], run.history[0].steps, run.history[0].val_acc) == ("colours", 4, 1)
+    assert (run.backbone.weights != backbone.weights).all()

@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+from collections import Counter
 
 import pytest
 
@@ -26,7 +27,7 @@ from trainyard.sources.checkpoint import Checkpoint
 from trainyard.sources.listing import list_files
 from trainyard.sources.tables import SCHEMAS, load_table, read_table
 from trainyard.streaming import files, ledgers, validation
-from trainyard.streaming.base import Schedule, read_arrivals
+from trainyard.streaming.base import Schedule, read_arrivals, thin_repeats
 
 
 @pytest.fixture
@@ -168,3 +169,9 @@ def test_arriving_images_are_classified_as_in_one_batch(spark, tmp_path, deliver
     expected = by_key(classify_images(images, network), "rel_path")
     stored = by_key(read_table(spark, table), "rel_path")
     assert stored == {path: nearly(row, abs=1e-5) for path, row in expected.items()}
+
+
+def test_copies_of_a_row_are_thinned_out_in_each_task(spark):
+    rows = spark.range(0, 3000, 1, 2).selectExpr("if(id % 1000 = 1, id, NULL) AS value")
+    values = Counter(row["value"] for row in thin_repeats(rows).collect())
+    assert values == {None: 2, 1: 1, 1001: 1, 2001: 1}

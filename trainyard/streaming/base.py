@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from trainyard.session import overridden
 from trainyard.storage import Location, PathLike
+from trainyard.tasks import map_batches
 
 # State grows with every file that a stream has seen, so unless the session says otherwise it is
 # kept on disk, and each batch saves only what it changed.
@@ -64,3 +66,18 @@ def read_arrivals(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(Location.of(folder).literal_pattern)
+
+
+def thin_repeats(rows: DataFrame) -> DataFrame:
+    """Drop most copies of a row before any shuffle, by keeping one in each Arrow batch.
+
+    Unlike its batch form, a stream's ``dropDuplicates`` sends every copy of a row to one task. A
+    writer that is stuck repeating itself would otherwise hold up the whole stream.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return map_batches(rows, thin, rows.schema)

@@ -14,7 +14,7 @@ from trainyard.scratch import materialize_partitioned
 from trainyard.sources.keyed_table import KeyedTable
 from trainyard.sources.tables import FILE_KEYS, SCHEMAS
 from trainyard.storage import PathLike
-from trainyard.streaming.base import Schedule
+from trainyard.streaming.base import Schedule, thin_repeats
 
 QUEUE_SCHEMA = "job_id long, full_path string, size_bytes long, listed_at timestamp, reason string"
 
@@ -53,7 +53,8 @@ FROM copy_ledger ORDER BY written_at DESC, mtime_text DESC
 def stream_copy_progress(ledger: DataFrame, table: PathLike, schedule: Schedule) -> StreamingQuery:
     """Keep each job's number of finished files per hour current in ``table``."""
     hours = progress_table(ledger.sparkSession, table)
-    return schedule.for_each_batch(changes.hourly_progress(ledger), hours.upsert, mode="update")
+    progress = changes.hourly_progress(thin_repeats(ledger))
+    return schedule.for_each_batch(progress, hours.upsert, mode="update")
 
 
 HOURLY_PROGRESS_SQL = """
@@ -74,7 +75,7 @@ def stream_changed_files(
     comparison, so only changed files take up state.
     """
     records = materialize_partitioned(changes.current_records(ledger, FILE_KEYS).drop("written_at"))
-    changed = changes.changed_files(listing, records, FILE_KEYS).drop("mtime_ms")
+    changed = changes.changed_files(thin_repeats(listing), records, FILE_KEYS).drop("mtime_ms")
     return schedule.append_to(changed.dropDuplicates(FILE_KEYS), queue)
 
 
