@@ -40,3 +40,12 @@ def test_unusable_paths_stop_a_job_before_it_starts(spark, tmp_path):
     assert run(spark, "copy", tmp_path / "missing", tmp_path / "dest") == 2
     assert run(spark, "copy", source, tmp_path / "dest", "--result", source) == 2
     assert read_tree(tmp_path) == {"source/": None, "source/file": b"1"}
+
+
+def test_the_report_of_an_ingestion_outlives_the_unpacked_tree(spark, tmp_path):
+    archives = make_tree(tmp_path / "archives", {"a.zip": builders.zipped([("file", b"1")])})
+    dest, report = tmp_path / "dest", tmp_path / "report"
+    assert run(spark, "ingest", archives, dest, tmp_path / "checkpoint", "--result", report) == 0
+    assert read_tree(dest) == {"a.zip/": None, "a.zip/file": b"1"}
+    outcomes = column_by_key(spark.read.parquet(str(report)), "member", "outcome")
+    assert outcomes == {"file": "extracted"}

@@ -19,6 +19,7 @@ from trainyard.jobs import (
     training,
     transfer,
 )
+from trainyard.jobs.removal import delete_tree
 from trainyard.jobs.reports import IncompleteJobError
 from trainyard.operators import inference
 from trainyard.operators.balancing import DEFAULT_MAX_BYTES, DEFAULT_MAX_PATHS, BinLimits
@@ -190,7 +191,9 @@ def _verify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Unpack a folder of archives and stage their contents."""
     options = _copy_options(args)
-    return ingest.ingest_archives(spark, args.archives, args.dest, args.checkpoint, options).members
+    result = ingest.ingest_archives(spark, args.archives, args.dest, args.checkpoint, options)
+    delete_tree(spark, result.unpacked)
+    return result.members
 
 
 def _check_images(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -240,6 +243,7 @@ def _train_archives(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     settings = _settings(args, image_training.HEAD_SETTINGS.max_steps)
     how = args.output, args.run_name, settings, args.on_error
     result = image_training.archives_to_model(spark, *folders, _network(spark, args), *how)
+    delete_tree(spark, result.ingestion.unpacked)
     return result.training.run.history_frame(spark)
 
 
