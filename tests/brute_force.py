@@ -29,7 +29,7 @@ def resize_exactly(image, height, width):
             [max(0, 1 - abs(j + half - (i + half) * scale) / max(scale, 1)) for j in range(source)]
             for i in range(target)
         ]
-        return np.array([[weight / sum(row) for weight in row] for row in rows], object)
+        return np.array(rows, object) / [[sum(row)] for row in rows]
 
     down, across = weights(image.shape[0], height), weights(image.shape[1], width)
     planes = [down @ plane.astype(object) @ across.T for plane in image.transpose(2, 0, 1)]
