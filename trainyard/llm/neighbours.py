@@ -1,0 +1,76 @@
+"""Pairing every document with the next one by id, in one evenly spread shuffle."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from trainyard.llm.texts import column
+
+# The first id of every range is part of the plan, so their number has a fixed bound.
+MAX_RANGES = 200_000
+
+_RANGES_PER_PARTITION = 8
+_LAST_ID = (1 << 63) - 1
+
+
+def with_next(
+    docs: DataFrame,
+    derived: Mapping[str, Callable[[Column], Column]],
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """Each row's id, ``text`` and values ``derived`` from it, and the next row's as ``next_<name>``.
+
+    Rows follow their integer ids upwards, null last, and the first follows the last. Equal ids are
+    ordered by text. A null text is empty, and other columns are ignored.
+
+    The ids are cut into ranges of similar size. The first row of each range also visits the range
+    before it, so a window within each range sees every successor.
+    """
+    rows = docs.select(
+        column(id_col).alias("_id"),
+        F.coalesce(column(id_col).cast("long"), F.lit(_LAST_ID)).alias("_place"),
+        F.coalesce(column(text_col), F.lit("")).alias("text"),
+    )
+    firsts = _range_starts(rows.select(F.col("_place").alias("place")))
+    rows = rows.withColumn("_home", _count_up_to(firsts, F.col("_place")) - 1)
+    is_first = F.get(_long_array(firsts), "_home") == F.col("_place")
+    rows = rows.withColumn("_visit", F.explode(F.sequence(F.lit(0), is_first.cast("int"))))
+    rows = rows.withColumn("_range", F.pmod(F.col("_home") - F.col("_visit"), F.lit(len(firsts))))
+    # Values are derived after the shuffle, where the work is even and they need not travel.
+    values = {name: derive(F.col("text")) for name, derive in derived.items()}
+    rows = rows.repartition("_range").withColumns(values)
+    in_range = Window.partitionBy("_range").orderBy("_visit", "_place", "text")
+    following = {f"next_{name}": F.lead(name).over(in_range) for name in ("text", *derived)}
+    rows = rows.withColumns(following).where(F.col("_visit") == 0)
+    return rows.select(F.col("_id").alias(id_col), "text", *derived, *following)
+
+
+def _range_starts(places: DataFrame) -> list[int]:
+    """Ids that really occur and cut all ids into even ranges, beginning with the smallest."""
+    partitions = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = min(partitions * _RANGES_PER_PARTITION, MAX_RANGES)
+    shares = F.expr(f"array({', '.join(f'{index / ranges}D' for index in range(ranges))})")
+    quantiles = F.percentile_approx("place", shares, max(10_000, 4 * ranges))
+    # Quantiles pass through doubles, which cannot hold every id.
+    cuts = sorted(set(places.agg(quantiles).first()[0] or [0]))
+    firsts = places.groupBy(_count_up_to(cuts, F.col("place"))).agg(F.min("place").alias("first"))
+    return sorted(row["first"] for row in firsts.collect()) or [0]
+
+
+def _count_up_to(bounds: Sequence[int], value: Column) -> Column:
+    """How many of the ascending ``bounds`` are at most ``value``, by binary search."""
+    steps = [1 << power for power in reversed(range(len(bounds).bit_length()))]
+
+    def advance(count: Column, step: Column) -> Column:
+        reached = F.get(_long_array(bounds), count + step - 1) <= value
+        return F.when(reached, count + step).otherwise(count)
+
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
+def _long_array(numbers: Sequence[int]) -> Column:
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<long>")
