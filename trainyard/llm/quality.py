@@ -51,6 +51,7 @@ FEATURES = (
 )
 
 _RANKING_PRIOR = 0.5
+_PRIOR_MARGIN = 0.01
 _SCORE_BINS = 1000
 _MAX_PASSES = 60
 
@@ -133,9 +134,10 @@ def estimate_prior(scored: DataFrame) -> float:
     trusted, everything = np.cumsum(sorted(counts, reverse=True), axis=0)[:, 1:].T
     recall = trusted / trusted[-1]
     reach, recall = (everything / everything[-1])[recall > 0], recall[recall > 0]
-    noise = 1 / math.sqrt(trusted[-1])
+    # How far either share may be off at any threshold, with a confidence of 90 percent.
+    noise = sum(math.sqrt(math.log(40) / (2 * total[-1])) for total in (trusted, everything))
     best = np.argmin((reach + noise) / recall)
-    return float(reach[best] / (recall[best] + noise / 2))
+    return float(reach[best] / (recall[best] + noise / 4 + _PRIOR_MARGIN))
 
 
 def _minimise(rows: DataFrame, start: QualityModel, prior: float, penalty: float) -> QualityModel:
