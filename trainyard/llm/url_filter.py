@@ -21,6 +21,7 @@ from trainyard.scratch import materialize, materialize_with_totals
 
 ALLOW, BLOCK = "allow", "block"
 
+_KINDS = ["trust", "distrust"]
 _URL = r"://([^/?#]*)([^?#]*)"
 # Comments and scripts are matched only so that links inside them are passed over.
 _LINK = (
@@ -57,7 +58,7 @@ def filter_urls(
     Returns the id, ``host``, ``path``, ``rule``, ``verdict``, and the host's ``trust`` and
     ``distrust``. The longest fitting rule decides; of two as long, the one with the longer host,
     and then the one that blocks. Without a rule, a page is blocked if its host's distrust exceeds
-    its trust by ``threshold`` or more.
+    its trust by ``threshold`` or more, at the start or in the end; no link redeems a blocked seed.
 
     A host starts with the share of its pages that rules allow as trust, and the share that they
     block as distrust. One of ``blocked_words`` in its name makes it a blocked seed of weight 1, and
@@ -73,9 +74,12 @@ def filter_urls(
     start = _seeds(ruled, blocked_words)
     if seeds is not None:
         start = start.unionByName(seeds.select("host", "trust", "distrust"))
+    start = materialize(start.groupBy("host").agg(*(F.max(kind).alias(kind) for kind in _KINDS)))
+    is_distrusted = F.zeroifnull("distrust") - F.zeroifnull("trust") >= threshold
     scores = propagate(host_links(pages), start, damping, tolerance)
-    judged = look_up(ruled, scores, ["host"]).fillna(0.0, ["trust", "distrust"])
-    by_graph = F.when(F.col("distrust") - F.col("trust") >= threshold, BLOCK).otherwise(ALLOW)
+    scores = scores.join(start.select("host", is_distrusted.alias("is_listed")), "host", "left")
+    judged = look_up(ruled, scores, ["host"]).fillna(0.0, _KINDS)
+    by_graph = F.when(is_distrusted | F.col("is_listed"), BLOCK).otherwise(ALLOW)
     verdict = F.coalesce("verdict", by_graph).alias("verdict")
     page = F.col("id").alias(id_col)
     return judged.select(page, "host", "path", "rule", verdict, "trust", "distrust")
@@ -109,13 +113,12 @@ def propagate(
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must lie in [0, 1), and tolerance above 0")
     steps = materialize(_transitions(materialize(links.where(F.col("weight") > 0))))
-    kinds = ["trust", "distrust"]
-    totals = {kind: F.sum(F.when(F.col("kind") == kind, F.col("mass"))) for kind in kinds}
-    weights = seeds.unpivot("host", kinds, "kind", "mass").where(F.col("mass") > 0)
+    totals = {kind: F.sum(F.when(F.col("kind") == kind, F.col("mass"))) for kind in _KINDS}
+    weights = seeds.unpivot("host", _KINDS, "kind", "mass").where(F.col("mass") > 0)
     start = weights.groupBy("kind", "host").agg(F.max("mass").cast("double").alias("mass"))
     wave, seeded = materialize_with_totals(start, **totals)
     reached, moving = [wave], seeded
-    while any((moving[kind] or 0) > tolerance * (seeded[kind] or 0) for kind in kinds):
+    while any((moving[kind] or 0) > tolerance * (seeded[kind] or 0) for kind in _KINDS):
         passed = F.sum(F.col("mass") * F.col("share") * damping).alias("mass")
         arrivals = steps.join(wave, ["kind", "host"]).groupBy("kind", F.col("to").alias("host"))
         wave, moving = materialize_with_totals(arrivals.agg(passed), **totals)
