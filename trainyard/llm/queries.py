@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +65,8 @@ MIXTURE = Mixture(
     seed=42,
 )
 
+_FOLDING = f"'{string.ascii_uppercase}', '{string.ascii_lowercase}'"
+
 
 def load_table(spark: SparkSession, tables_dir: PathLike, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet``, one of the tables in ``SCHEMAS``."""
@@ -103,6 +106,23 @@ def url_verdicts(spark: SparkSession, tables_dir: PathLike) -> DataFrame:
     return filter_urls(load_table(spark, tables_dir, "pages"), URL_RULES, BLOCKED_HOST_WORDS)
 
 
+URL_RULE_MATCHES_SQL = f"""
+WITH rules(suffix, prefix) AS (
+    VALUES ('com', '/'), ('example.com', '/en/'), ('www.example.com', '/en/'),
+           ('net', '/es/'), ('net', '/fr/')
+), located AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1), {_FOLDING}) AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, host, path, arg_max(suffix || prefix, length(suffix || prefix)) AS rule
+FROM located LEFT JOIN rules
+    ON (host = suffix OR ends_with(host, '.' || suffix)) AND starts_with(path, prefix)
+GROUP BY ALL
+"""
+
+
 def quality_scores(spark: SparkSession, tables_dir: PathLike) -> DataFrame:
     """Score every document, learning only from good ones that are not held out."""
     good = load_table(spark, tables_dir, "labels").where((F.col("quality") == 1) & ~held_out())
@@ -116,6 +136,14 @@ def exact_copies(spark: SparkSession, tables_dir: PathLike) -> DataFrame:
     return find_exact_copies(load_table(spark, tables_dir, "documents"), bytes.lower, "largest")
 
 
+EXACT_COPIES_SQL = f"""
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+       doc_id = max(doc_id) OVER copies AS kept, sha256(folded) AS text_sha256
+FROM (SELECT doc_id, translate(coalesce(text, ''), {_FOLDING}) AS folded FROM documents)
+WINDOW copies AS (PARTITION BY folded)
+"""
+
+
 def token_round_trip(spark: SparkSession, tables_dir: PathLike) -> DataFrame:
     """Encode and decode every document, giving its token count and digests of both results."""
     return encode_and_decode(_texts(spark, tables_dir), load_tokenizer()).drop("token_ids")
