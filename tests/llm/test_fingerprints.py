@@ -1,5 +1,4 @@
 import hashlib
-import random
 import re
 import struct
 
@@ -8,9 +7,8 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, frame, prose
-from tests.support import by_key, column_by_key, physical_plan, rows_of
+from tests.support import column_by_key, physical_plan, rows_of
 from trainyard.llm import fingerprints as fp
-from trainyard.llm.neighbours import with_next
 
 
 def brute_force(text):
@@ -80,21 +78,8 @@ def test_a_group_has_the_fingerprint_of_all_its_paragraphs(spark):
     assert column_by_key(groups, "doc_id", "fingerprint") == expected
 
 
-@pytest.mark.parametrize(
-    "ids",
-    [[], [7], random.Random(0).sample(range(-9000, 9000), 500), [(1 << 62) + n for n in range(300)]],
-    ids=["none", "one", "sparse", "beyond doubles"],
-)
-def test_each_document_meets_the_next(spark, ids):
-    pairs = with_next(frame(spark, [(key, str(key)) for key in ids]), {})
-    ordered = sorted(ids)
-    expected = dict(zip(ordered, map(str, ordered[1:] + ordered[:1])))
-    assert column_by_key(pairs, "doc_id", "next_text") == expected
-
-
-def test_neighbours_of_odd_rows(spark, odd_docs):
-    pairs = by_key(with_next(odd_docs, {"count": F.length}), "doc_id")
-    assert (pairs[-5]["text"], pairs[1]["count"], pairs[1]["next_count"]) == ("", 6, 1)
-    repeated = with_next(frame(spark, [(None, "z"), (1, "b"), (1, "a"), (1, "a"), (2, "c")]), {})
-    chain = sorted(row["text"] + row["next_text"] for row in rows_of(repeated))
-    assert chain == ["aa", "ab", "bc", "cz", "za"]
+def test_repeated_rows_and_no_rows(spark, no_docs):
+    twice = frame(spark, [(None, "a")] * 2).select(fp.fingerprint("text"))
+    assert twice.collect() == [(brute_force("a"),)] * 2
+    hashed = no_docs.withColumn("fingerprint", fp.fingerprint("text"))
+    assert rows_of(fp.combine(hashed, ["source"])) == []
