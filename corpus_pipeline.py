@@ -42,7 +42,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw four fifths of the words, weighted by domain, language and source."""
-    rows = docs.select("doc_id", "text", queries.domain(), "lang", "source", F.struct("*").alias("row"))
+    row = F.struct("*").alias("row")
+    rows = docs.select("doc_id", "text", queries.domain(), "lang", "source", row)
     return mix_sources(rows, MIXTURE).select("row.*")
 
 

@@ -11,7 +11,9 @@ from trainyard.llm.exact_dedup import drop_exact_copies, find_exact_copies
 from trainyard.storage import Location
 
 ENTRIES = st.lists(
-    st.tuples(st.text("ab\0", max_size=6).map(str.encode), st.none() | st.integers(-9, 9), st.just(1))
+    st.tuples(
+        st.text("ab\0", max_size=6).map(str.encode), st.none() | st.integers(-9, 9), st.just(1)
+    )
 )
 
 
@@ -42,14 +44,18 @@ def test_a_full_trie_spills_subtrees(tmp_path):
         yield from entries
         spilled.extend(tmp_path.iterdir())
 
-    assert sorted(patricia.resolve(watched(), 10_000, Location.of(tmp_path))) == brute_force(entries)
+    assert sorted(
+        patricia.resolve(watched(), 10_000, Location.of(tmp_path))
+    ) == brute_force(entries)
     assert len(spilled) > 10
 
 
 def test_only_a_to_z_are_folded_and_null_is_empty(spark):
     long_text = "a" * 3_000_000
     texts = ["Same", "sAME", "É", "é", None, "", "same ", long_text + "x", long_text + "y", "SAME"]
-    found = by_key(find_exact_copies(frame(spark, enumerate(texts)), bytes.lower, "largest"), "doc_id")
+    found = by_key(
+        find_exact_copies(frame(spark, enumerate(texts)), bytes.lower, "largest"), "doc_id"
+    )
     assert [found[key]["keep_id"] for key in range(10)] == [9, 9, 2, 3, 5, 5, 6, 7, 8, 9]
     assert [found[key]["group_size"] for key in range(10)] == [3, 3, 1, 1, 2, 2, 1, 1, 1, 3]
     assert all(row["kept"] == (row["keep_id"] == key) for key, row in found.items())
@@ -59,7 +65,9 @@ def test_a_hot_text_with_little_memory(spark):
     draws = random.Random(0)
     texts = {key: prose(draws.choice([0, key, key // 2]), 8) for key in range(900)}
     found = by_key(find_exact_copies(frame(spark, texts.items()), trie_bytes=20_000), "doc_id")
-    groups = {text: rest for text, *rest in brute_force((text, key, 1) for key, text in texts.items())}
+    groups = {
+        text: rest for text, *rest in brute_force((text, key, 1) for key, text in texts.items())
+    }
     assert {key: [row["keep_id"], row["group_size"]] for key, row in found.items()} == {
         key: groups[text] for key, text in texts.items()
     }

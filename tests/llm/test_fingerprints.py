@@ -51,7 +51,9 @@ def test_sums_wrap_around_and_survive_being_stored_as_text(spark):
     wrapped = fp.add(greatest, of("a"))
     restored = fp.subtract(fp.from_hex(fp.to_hex(wrapped)), of("a"))
     digits, is_restored = values(spark, fp.to_hex(wrapped), restored == greatest)
-    assert digits == "".join(f"{(lane + (1 << 31) - 1) % (1 << 32):08x}" for lane in brute_force("a"))
+    assert digits == "".join(
+        f"{(lane + (1 << 31) - 1) % (1 << 32):08x}" for lane in brute_force("a")
+    )
     assert is_restored
 
 

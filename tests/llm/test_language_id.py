@@ -23,7 +23,9 @@ LABELLED = [
 def ngrams(text):
     words = "".join(char if char.isalpha() else " " for char in (text or "").lower()).split()
     padded = [f" {word} " for word in words]
-    grams = (word[at : at + n] for word in padded for n in (1, 2, 3) for at in range(len(word) - n + 1))
+    grams = (
+        word[at : at + n] for word in padded for n in (1, 2, 3) for at in range(len(word) - n + 1)
+    )
     return Counter(gram for gram in grams if gram != " ")
 
 
@@ -37,7 +39,9 @@ def brute_force(text, profiles):
         return "und", 0
 
     def distance(theirs):
-        return sum(abs(theirs.index(gram) - at) if gram in theirs else SIZE for at, gram in enumerate(own))
+        return sum(
+            abs(theirs.index(gram) - at) if gram in theirs else SIZE for at, gram in enumerate(own)
+        )
 
     least, language = min((distance(grams), name) for name, grams in profiles.items())
     return language, pytest.approx(1 - least / (SIZE * len(own)))
@@ -103,5 +107,7 @@ def test_query_is_accurate_on_held_out_documents(spark, medium_tables):
     docs = table_rows(medium_tables, "documents")
     unseen = [doc for doc in docs if zlib.crc32(str(doc["doc_id"]).encode()) % 5 == 0]
     assert len(found) == len(docs)
-    assert {key for key, row in found.items() if row["held_out"]} == {doc["doc_id"] for doc in unseen}
+    assert {
+        key for key, row in found.items() if row["held_out"]
+    } == {doc["doc_id"] for doc in unseen}
     assert np.mean([found[doc["doc_id"]]["lang_pred"] == doc["lang"] for doc in unseen]) > 0.97

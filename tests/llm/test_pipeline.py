@@ -24,7 +24,9 @@ def test_each_stage_removes_what_was_planted_for_it(spark):
     docs = frame(spark, rows, SCHEMA)
     *filtered, tokens = stage_results(spark, docs).values()
     assert all(kept.dtypes == docs.dtypes for kept in filtered)
-    known, exact, near, mixed = (sorted(row["doc_id"] for row in rows_of(kept)) for kept in filtered)
+    known, exact, near, mixed = (
+        sorted(row["doc_id"] for row in rows_of(kept)) for kept in filtered
+    )
     assert known == sorted([*range(100), 7, 103, 104, 105])
     assert exact == [0, *range(2, 100), 103, 104, 105]
     assert near == exact[:-1]

@@ -14,7 +14,9 @@ QUESTION, GOOD, BAD = ("user", "2+2?"), ("assistant", "4 \U0001f600"), ("assista
 
 
 def table(spark, conversations):
-    rows = [(key, at, *turn) for key, turns in conversations.items() for at, turn in enumerate(turns)]
+    rows = [
+        (key, at, *turn) for key, turns in conversations.items() for at, turn in enumerate(turns)
+    ]
     return frame(spark, random.Random(0).sample(rows, len(rows)), TURNS)
 
 
@@ -28,13 +30,17 @@ def trained(row, side):
 
 @pytest.mark.parametrize("turns_per_row", [1024, 2])
 def test_random_pairs_equal_plain_formatting(spark, turns_per_row):
-    draws, turns = random.Random(1), [QUESTION, GOOD, BAD, ("system", ""), ("assistant", "x" * 9999)]
+    draws, turns = random.Random(1), [
+        QUESTION, GOOD, BAD, ("system", ""), ("assistant", "x" * 9999)
+    ]
     starts = {key: draws.choices(turns, k=draws.randrange(6)) for key in range(80)}
     sides = {
         side: {key: start + draws.choices(turns[:2], k=draws.randrange(6)) for key, start in starts.items()}
         for side in ("chosen", "rejected")
     }
-    pairs = format_preferences(*(table(spark, side) for side in sides.values()), turns_per_row=turns_per_row)
+    pairs = format_preferences(
+        *(table(spark, side) for side in sides.values()), turns_per_row=turns_per_row
+    )
     assert not re.search("Python|Arrow", physical_plan(pairs))
     found = sorted(by_key(pairs, "conv_id", "part").items())
     for key in starts:

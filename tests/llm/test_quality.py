@@ -68,7 +68,11 @@ def test_query_is_accurate_on_held_out_labels(spark, medium_tables):
     found = by_key(queries.quality_scores(spark, medium_tables), "doc_id")
     assert len(found) == len(table_rows(medium_tables, "documents"))
     assert all(row["predicted"] == (row["score"] >= 0.3) for row in found.values())
-    unseen = [row for row in table_rows(medium_tables, "labels") if found[row["doc_id"]]["held_out"]]
+    unseen = [
+        row for row in table_rows(medium_tables, "labels") if found[row["doc_id"]]["held_out"]
+    ]
     for label in (0, 1):
-        hits = [found[row["doc_id"]]["predicted"] == label for row in unseen if row["quality"] == label]
+        hits = [
+            found[row["doc_id"]]["predicted"] == label for row in unseen if row["quality"] == label
+        ]
         assert np.mean(hits) > 0.85

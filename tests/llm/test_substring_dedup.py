@@ -82,7 +82,9 @@ def test_a_very_long_text_and_the_edges_of_a_match(spark):
 def test_repeated_rows_are_one_document_and_null_ids_come_last(spark):
     text, other = prose(5, 40), prose(6, 40)
     docs = frame(spark, [(None, text), (9, text), (9, text), (9, other)])
-    kept = [(row["doc_id"], row["kept"].decode()) for row in rows_of(remove_repeated_passages(docs))]
+    kept = [
+        (row["doc_id"], row["kept"].decode()) for row in rows_of(remove_repeated_passages(docs))
+    ]
     assert sorted(kept, key=str) == sorted([(None, ""), (9, text), (9, text), (9, other)], key=str)
 
 

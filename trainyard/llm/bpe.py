@@ -222,7 +222,7 @@ def _word_pattern(code_points: int) -> re.Pattern:
 
 
 def _byte_letters() -> list[str]:
-    """How the vocabulary spells each byte: visible ones as themselves, the others from U+0100 up."""
+    """How the vocabulary spells each byte: visible ones as themselves, others from U+0100 up."""
     spare = iter(range(256, 512))
     is_visible = [chr(byte).isprintable() and byte != 32 for byte in range(256)]
     return [chr(byte if visible else next(spare)) for byte, visible in enumerate(is_visible)]

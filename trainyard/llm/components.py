@@ -10,7 +10,7 @@ from trainyard.scratch import materialize, materialize_with_totals
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For undirected ``links`` in two columns: each ``node`` and the least one it reaches, ``root``.
+    """For two columns of undirected links: each ``node`` and the least it reaches, ``root``.
 
     Roots themselves have no row. In each round a node adopts its least neighbour as its parent,
     skips ahead to that one's parent, and hands its other links up (Liu and Tarjan, 2019). The links

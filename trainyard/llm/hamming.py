@@ -3,7 +3,7 @@
 Split the bits into m partitions, and give them thresholds from -1 up that sum to ``distance - m +
 1``. Two fingerprints within ``distance`` are then within the threshold on some partition (Qin et
 al., 2018). Correlated bits share a partition, and each fingerprint chooses the thresholds with the
-fewest expected candidates: it skips a partition where it is commonplace and probes wider in another.
+fewest expected candidates: it skips a partition where it is commonplace and probes others wider.
 
 The estimates only steer the work. Every link is found whatever they say.
 """
@@ -196,7 +196,9 @@ def _bucket_rows(
 
 
 def _rows(buckets: np.ndarray, values: np.ndarray, roles: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"bucket": buckets, "fingerprint": values, "role": roles.astype(np.int8)})
+    return pa.record_batch(
+        {"bucket": buckets, "fingerprint": values, "role": roles.astype(np.int8)}
+    )
 
 
 def _tiles(rows: DataFrame, slice_rows: int) -> DataFrame:

@@ -92,7 +92,9 @@ def learn_profiles(
                 names = pa.repeat(language, len(grams))
                 yield pa.record_batch({"lang": names, "gram": grams, "count": counts})
 
-    labelled = docs.select(column(lang_col).cast("string").alias("lang"), utf8(text_col).alias("text"))
+    labelled = docs.select(
+        column(lang_col).cast("string").alias("lang"), utf8(text_col).alias("text")
+    )
     counts = map_batches(labelled.dropna(), count, "lang string, gram long, count long")
     totals = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "gram"))

@@ -83,7 +83,7 @@ def mix_sources(
 
     ``tokens`` gives a row's size, by default the words of ``text``; null and negative sizes count
     as 0. Null is a value of a level like any other. Rows of a leaf that share an id, null too, are
-    drawn together. A column named ``epoch`` is replaced. The result does not depend on partitioning.
+    drawn together. A column named ``epoch`` is replaced. Partitioning changes nothing.
     """
     keys, document = _key_names(mixture), column(id_col).alias("id")
     sizes = materialize(docs.select(*_leaf_keys(mixture), document, _sizes(tokens)))
@@ -93,7 +93,8 @@ def mix_sources(
         leaves.select(*keys, "documents", F.expr("budget div tokens as epochs"), rest.alias("rest"))
     )
     plan = look_up(leaves, _last_drawn(sizes, leaves, mixture), keys)
-    rows = look_up(docs.select(*_leaf_keys(mixture), document, F.struct("*").alias("row")), plan, keys)
+    rows = docs.select(*_leaf_keys(mixture), document, F.struct("*").alias("row"))
+    rows = look_up(rows, plan, keys)
     in_prefix = F.coalesce(_turn(mixture.seed) <= F.col("last"), F.lit(False))
     copies = F.col("epochs") + in_prefix.cast("long")
     epochs = F.when(copies > 0, F.sequence(F.lit(0), copies.cast("int") - 1))
@@ -136,7 +137,8 @@ def _leaf_budgets(sizes: DataFrame, mixture: Mixture) -> DataFrame:
         if nodes is None:
             children = children.withColumn("shared", F.lit(total).cast("long"))
         else:
-            children = look_up(children, nodes.select(*parent, nodes.budget.alias("shared")), parent)
+            budgets = nodes.select(*parent, F.col("budget").alias("shared"))
+            children = look_up(children, budgets, parent)
         nodes = _share_among_siblings(children, parent, path[-1])
     return nodes
 
@@ -158,7 +160,8 @@ def _share_among_siblings(children: DataFrame, parent: Sequence[str], name: str)
     whole = F.floor("exact")
     odd_tokens = F.col("shared") - F.sum(whole).over(siblings)
     place = F.row_number().over(siblings.orderBy(whole >= supply, whole - F.col("exact"), name))
-    return children.withColumn("budget", F.least(supply, whole + (place <= odd_tokens).cast("long")))
+    rounded = whole + (place <= odd_tokens).cast("long")
+    return children.withColumn("budget", F.least(supply, rounded))
 
 
 def _turn(seed: int) -> Column:

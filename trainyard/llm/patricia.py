@@ -20,7 +20,7 @@ _SPILL_SCHEMA = pa.schema({"key": pa.large_binary(), "owner": pa.int64(), "count
 
 
 class _Node:
-    """Stands for ``key[:depth]``. The key is shared with a terminal below, so edges cost no bytes."""
+    """Stands for ``key[:depth]``. The key is a terminal's below it, so edges cost no bytes."""
 
     __slots__ = ("key", "depth", "children", "owner", "count")
 
@@ -65,7 +65,7 @@ class PatriciaTrie:
             node.owner = owner
 
     def detach(self, branch: int) -> tuple[bytes, list[Entry]]:
-        """Take a subtree out of the trie. Returns the prefix of all its strings, and its entries."""
+        """Take a subtree out. Returns the prefix of all its strings, and its entries."""
         subtree = self._root.children.pop(branch)
         self.weight -= self.weights.pop(branch)
         return subtree.key[: subtree.depth], list(_terminals(subtree))

@@ -36,7 +36,9 @@ _BYTE_CLASSES = {
     "symbols": b"#$%&*+/<=>@[\\]^_`{|}~",
     "line_breaks": b"\n",
 }
-_CLASS_OF_BYTE = np.array([[byte in kind for kind in _BYTE_CLASSES.values()] for byte in range(256)])
+_CLASS_OF_BYTE = np.array(
+    [[byte in kind for kind in _BYTE_CLASSES.values()] for byte in range(256)]
+)
 
 # Each lies between 0 and 1.
 FEATURES = (
@@ -86,7 +88,9 @@ def score_quality(
     ignored. Without any positive, every text with a word scores one half.
     """
     learns = F.lit(True) if learn_from is None else learn_from
-    rows = docs.select(column(id_col).alias("id"), learns.alias("learns"), utf8(text_col).alias("text"))
+    rows = docs.select(
+        column(id_col).alias("id"), learns.alias("learns"), utf8(text_col).alias("text")
+    )
     trusted = positives.select(column(id_col).alias("id"), F.lit(True).alias("trusted"))
     described = text_features(rows, keep=["id", "learns"])
     examples = materialize(look_up(described, trusted.dropna().distinct(), ["id"]))

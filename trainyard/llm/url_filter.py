@@ -135,7 +135,9 @@ def _transitions(links: DataFrame) -> DataFrame:
             F.lit(kind).alias("kind"), F.col(origin).alias("host"), F.col(end).alias("to")
         )
 
-    both = F.array(direction("trust", "source", "target"), direction("distrust", "target", "source"))
+    both = F.array(
+        direction("trust", "source", "target"), direction("distrust", "target", "source")
+    )
     edges = links.select(F.inline(both), "weight")
     degrees = edges.groupBy("kind", "host").agg(F.sum("weight").alias("degree"))
     share = (F.col("weight") / F.col("degree")).alias("share")
@@ -149,7 +151,8 @@ def _seeds(ruled: DataFrame, blocked_words: Sequence[str]) -> DataFrame:
     words = F.lit(list(blocked_words)).cast("array<string>")
     by_name = F.arrays_overlap(F.split("host", "[^a-z]+"), words).cast("double")
     hosts = ruled.where(F.col("host") != "").groupBy("host")
-    return hosts.agg(share(ALLOW).alias("trust"), F.greatest(share(BLOCK), by_name).alias("distrust"))
+    distrust = F.greatest(share(BLOCK), by_name)
+    return hosts.agg(share(ALLOW).alias("trust"), distrust.alias("distrust"))
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:
