@@ -30,6 +30,7 @@ def test_every_entry_is_listed_as_it_is(spark, tree):
             "depth": len(rel_path.rstrip("/").split("/")),
             "size_bytes": len(content or b""),
             "mtime_ms": None if is_dir else MTIME_MS,
+            "skipped_link": None,
             "sha256": None if is_dir else hashlib.sha256(content).hexdigest(),
         }
 

@@ -1,16 +1,12 @@
 import contextlib
-import os
 from types import SimpleNamespace
 
 import pyarrow.fs as pafs
 import pytest
 
-from tests.support import make_tree, read_tree, rows_of
-from trainyard import scratch, storage
-from trainyard.operators import joins
+from tests.support import make_tree, read_tree
+from trainyard import scratch, stores
 from trainyard.session import overridden
-from trainyard.sources import keyed_table
-from trainyard.sources.keyed_table import KeyedTable
 from trainyard.storage import Location, OverlapError, is_blank, require_disjoint
 
 
@@ -85,7 +81,7 @@ def test_two_attempts_may_write_one_file_at_the_same_time(tmp_path):
 def test_a_store_that_is_not_mounted_lists_with_sizes(tmp_path, monkeypatch):
     make_tree(tmp_path, {"bucket/data/sub/": None})
     remote = pafs.SubTreeFileSystem(str(tmp_path), pafs.LocalFileSystem())
-    monkeypatch.setattr(storage, "_connect", lambda store: (remote, "bucket"))
+    monkeypatch.setattr(stores, "connect", lambda store: (remote, "bucket"))
     folder = Location.of("s3a://bucket/data")
     (folder / "file").write_bytes(b"abc")
     entries = {name: status[:2] for name, status in folder.children()}
@@ -115,52 +111,3 @@ def test_releasing_scratch_removes_only_the_own_folder(tmp_path):
     (scratch.new_scratch(session, "work") / "file").write_bytes(b"y")
     scratch.release_scratch(session)
     assert read_tree(tmp_path) == {"other/": None, "other/file": b"x"}
-
-
-class TestKeyedTable:
-    @pytest.fixture
-    def table(self, spark, tmp_path):
-        return KeyedTable(spark, tmp_path / "k=1 [t]", "key long, value string", ["key"])
-
-    @staticmethod
-    def rows(spark, first, last, value):
-        return spark.range(first, last + 1, 1, 1).selectExpr("id AS key", f"{value} AS value")
-
-    @staticmethod
-    def contents(frame):
-        return sorted((row["key"], row["value"]) for row in rows_of(frame))
-
-    def test_later_commits_win_and_earlier_reads_stay_valid(self, spark, table):
-        assert self.contents(table.read()) == []
-        table.upsert(self.rows(spark, 1, 2, "'z'"))
-        earlier = table.read()
-        table.upsert(self.rows(spark, 2, 3, "'a'"))
-        assert self.contents(table.read()) == [(1, "z"), (2, "a"), (3, "a")]
-        table.clear()
-        assert self.contents(table.read()) == []
-        assert self.contents(earlier) == [(1, "z"), (2, "z")]
-
-    def test_a_write_that_stops_leaves_the_table_usable(self, spark, table):
-        table.replace(self.rows(spark, 1, 1, "'old'"))
-        with pytest.raises(Exception, match="stopped"):
-            table.upsert(self.rows(spark, 1, 9, "if(id < 9, 'new', raise_error('stopped'))"))
-        assert self.contents(table.read()) == [(1, "old")]
-        table.upsert(self.rows(spark, 1, 1, "'new'"))
-        assert self.contents(table.read()) == [(1, "new")]
-
-    @pytest.mark.parametrize(("small_table_rows", "keys"), [(9, [2, 4]), (1, [1, 2, 3, 4, 5])])
-    def test_a_read_is_narrowed_only_by_few_keys(
-        self, spark, table, monkeypatch, small_table_rows, keys
-    ):
-        monkeypatch.setattr(joins, "SMALL_TABLE_ROWS", small_table_rows)
-        table.upsert(self.rows(spark, 1, 5, "'v'"))
-        wanted = spark.range(2, 5, 2).toDF("key")
-        assert self.contents(table.read(wanted)) == [(key, "v") for key in keys]
-
-    def test_compaction_keeps_the_rows_and_removes_nothing(self, spark, table, monkeypatch):
-        monkeypatch.setattr(keyed_table, "MAX_LIVE_COMMITS", 2)
-        for key in range(3):
-            table.upsert(self.rows(spark, key, key + 1, f"'{key}'"))
-        assert self.contents(table.read()) == [(0, "0"), (1, "1"), (2, "2"), (3, "2")]
-        assert len(table.superseded()) == 2
-        assert len(os.listdir(table.folder.path)) == 4

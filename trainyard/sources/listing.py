@@ -8,22 +8,28 @@ A manifest has one row per file and directory below a root, hidden and empty one
     ``is_empty`` is known for the directories of a recursive listing. Depth 1 is the top level.
 ``size_bytes``, ``mtime_ms``
     0 and null for directories.
+``skipped_link``
+    Why a symbolic link was not followed: it is ``dangling``, leads to a folder that contains it
+    (``cycle``), or is a ``linked_folder`` and links are not to be followed. Otherwise null.
 """
 
 from __future__ import annotations
 
 import functools
+import os
 from collections import deque
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trainyard import java, stores
 from trainyard.functions import paths
 from trainyard.operators.manifests import is_selected
 from trainyard.scratch import materialize_with_totals
-from trainyard.storage import Location, PathLike
-from trainyard.tasks import Row, local_frame, map_rows, task_count
+from trainyard.storage import LINK, Location, PathLike
+from trainyard.tasks import Row, as_struct, local_frame, map_rows, task_count
 
 # How many entries a task examines in the first pass before it hands the rest back, how that
 # allowance grows with each pass, and how many entries the opening of a folder counts as.
@@ -34,56 +40,88 @@ _FOLDER_COST = 10
 
 _WALK_SCHEMA = (
     "root string, rel_path string, pending boolean, is_dir boolean, is_empty boolean, "
-    "size_bytes long, mtime_ms long"
+    "size_bytes long, mtime_ms long, skipped_link string"
 )
 
 
+class _Scope(NamedTuple):
+    recursive: bool
+    follow_links: bool = False
+    top_names: Sequence[str] | None = None
+
+
 def list_files(
-    spark: SparkSession, root: PathLike, recursive: bool = True, files_only: bool = False
+    spark: SparkSession,
+    root: PathLike,
+    recursive: bool = True,
+    files_only: bool = False,
+    follow_links: bool = False,
 ) -> DataFrame:
     """List a folder, or a single file under its own name. A missing ``root`` is an error."""
     location = Location.of(root)
     if not location.exists():
         raise FileNotFoundError(location.uri)
-    return list_trees(spark, [location], recursive).where(is_selected(files_only=files_only))
+    entries = list_trees(spark, [location], recursive, follow_links)
+    return entries.where(is_selected(files_only=files_only))
 
 
-def list_trees(spark: SparkSession, roots: Sequence[PathLike], recursive: bool = True) -> DataFrame:
+def list_trees(
+    spark: SparkSession,
+    roots: Sequence[PathLike],
+    recursive: bool = True,
+    follow_links: bool = False,
+) -> DataFrame:
     """List several roots in one job. A missing one has no entries."""
     starts = []
     for root in map(Location.of, roots):
         if status := root.status():
             starts.append((root, "") if status.is_dir else (root.parent, root.name))
-    return _walk_in_passes(spark, starts, recursive)
+    return _walk_in_passes(spark, starts, _Scope(recursive, follow_links))
 
 
-def list_subfolders(spark: SparkSession, root: PathLike, names: Sequence[str]) -> DataFrame:
-    """List only the named top folders of ``root``, as far as they exist."""
+def list_subfolders(
+    spark: SparkSession, root: PathLike, names: Sequence[str], follow_links: bool = False
+) -> DataFrame:
+    """List the named top folders of ``root``, as far as they exist, and the links beside them."""
     location = Location.of(root)
     if not location.exists():
         raise FileNotFoundError(location.uri)
+    if location.is_local:
+        return _walk_in_passes(spark, [(location, "")], _Scope(True, follow_links, names))
     found = [name for name in names if (status := (location / name).status()) and status.is_dir]
-    return _walk_in_passes(spark, [(location, f"{name}/") for name in found], recursive=True)
+    return _walk_in_passes(spark, [(location, f"{name}/") for name in found], _Scope(True))
 
 
 def _walk_in_passes(
-    spark: SparkSession, starts: Sequence[tuple[Location, str]], recursive: bool
+    spark: SparkSession, starts: Sequence[tuple[Location, str]], scope: _Scope
 ) -> DataFrame:
     """Let tasks walk for a while, then deal whatever they did not reach to all tasks again.
 
     The number of passes grows with the logarithm of the tree's size and not with its depth, and a
     subtree that holds most of the files is broken up as soon as it exhausts one task's allowance.
+
+    A remote store is listed through its Hadoop connector if it has one, a level per pass. PyArrow
+    would return all entries of a folder at once, while the connector fetches them page by page.
     """
     seeds = [{"root": root.uri, "rel_path": rel_path} for root, rel_path in starts]
     pending, waiting = local_frame(spark, seeds, _WALK_SCHEMA), len(seeds)
     parts = [] if waiting else [pending]
     allowance = FIRST_ALLOWANCE
+    in_pages = all(
+        path[-1:] in ("", "/")
+        and not root.is_local
+        and stores.has_hadoop_connector(spark, root.store)
+        for root, path in starts
+    )
     while waiting:
-        walk = functools.partial(_walk, allowance=allowance, recursive=recursive)
-        found, totals = materialize_with_totals(
-            map_rows(pending.select("root", "rel_path"), walk, _WALK_SCHEMA),
-            waiting=F.count_if("pending"),
-        )
+        assigned = pending.select("root", "rel_path")
+        if in_pages:
+            options = stores.hadoop_settings(spark), scope.recursive
+            entries = java.flat_map(assigned, "ListFolders", as_struct(_WALK_SCHEMA), *options)
+        else:
+            walk = functools.partial(_walk, allowance=allowance, scope=scope)
+            entries = map_rows(assigned, walk, _WALK_SCHEMA)
+        found, totals = materialize_with_totals(entries, waiting=F.count_if("pending"))
         parts.append(found.where(~F.col("pending")))
         waiting = totals["waiting"]
         allowance = min(allowance * _ALLOWANCE_GROWTH, _MAX_ALLOWANCE)
@@ -98,10 +136,11 @@ def _walk_in_passes(
         paths.depth("rel_path").alias("depth"),
         "size_bytes",
         "mtime_ms",
+        "skipped_link",
     )
 
 
-def _walk(assigned: Iterator[Row], allowance: int, recursive: bool) -> Iterator[Row]:
+def _walk(assigned: Iterator[Row], allowance: int, scope: _Scope) -> Iterator[Row]:
     """Examine every assigned path, and what lies below it while the allowance lasts."""
     for start in assigned:
         root = Location.of(start["root"])
@@ -119,10 +158,15 @@ def _walk(assigned: Iterator[Row], allowance: int, recursive: bool) -> Iterator[
             is_empty = True
             for name, status in (root / rel_path).children():
                 allowance -= 1
-                is_empty = False
+                is_empty, skipped = False, None
+                if status is LINK:
+                    skipped = _reason_to_skip(root / (rel_path + name), scope.follow_links)
+                    status = LINK if skipped else LINK._replace(is_dir=True)
+                if not (rel_path or skipped or scope.top_names is None or name in scope.top_names):
+                    continue
                 child = f"{rel_path}{name}/" if status and status.is_dir else rel_path + name
-                if status and not (status.is_dir and recursive):
-                    yield {**listed, "rel_path": child, **status._asdict()}
+                if status and not (status.is_dir and scope.recursive):
+                    yield {**listed, "rel_path": child, "skipped_link": skipped, **status._asdict()}
                 elif allowance > 0:
                     queue.append(child)
                 else:
@@ -130,3 +174,15 @@ def _walk(assigned: Iterator[Row], allowance: int, recursive: bool) -> Iterator[
             if rel_path:
                 folder = {"is_dir": True, "is_empty": is_empty, "size_bytes": 0}
                 yield {**listed, "rel_path": rel_path, **folder}
+
+
+def _reason_to_skip(link: Location, follow_links: bool) -> str | None:
+    """A link is a cycle if it leads to, or above, any folder that the walk passed on its way."""
+    if not os.path.isdir(link.path):
+        return "dangling"
+    target, passed = link.pieces(), link
+    while passed.path:
+        passed = passed.parent
+        if passed.pieces()[: len(target)] == target:
+            return "cycle"
+    return None if follow_links else "linked_folder"

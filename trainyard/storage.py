@@ -7,7 +7,6 @@ return directories, so jobs that must see a tree exactly as it is go through ``p
 from __future__ import annotations
 
 import contextlib
-import functools
 import hashlib
 import os
 import posixpath
@@ -20,7 +19,8 @@ import pyarrow as pa
 import pyarrow.fs as pafs
 import pyarrow.parquet as pq
 
-LOCAL_STORE = "file:"
+from trainyard import stores
+from trainyard.stores import LOCAL_STORE
 
 _URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?(/.*)?", re.DOTALL)
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
@@ -34,6 +34,12 @@ class FileStatus(NamedTuple):
 
 _DIRECTORY = FileStatus(is_dir=True, size_bytes=0, mtime_ms=None)
 
+LINK = FileStatus(is_dir=False, size_bytes=0, mtime_ms=None)
+"""What a folder reports for a symbolic link that does not lead to a file."""
+
+# Uploads that broke off. Closing one, even by collecting it, would publish its partial bytes.
+_abandoned_uploads: list[pa.NativeFile] = []
+
 
 @dataclass(frozen=True)
 class Location:
@@ -90,13 +96,13 @@ class Location:
 
     def resolve(self) -> tuple[pafs.FileSystem, str]:
         """Return the file system and the path that it knows this location by."""
-        filesystem, base = _connect(self.store)
+        filesystem, base = stores.connect(self.store)
         return filesystem, (base + self.path) or "/"
 
     def pieces(self) -> tuple[str, ...]:
         """The store and path components, with aliases and local symbolic links resolved."""
         path = os.path.realpath(self.path or "/") if self.is_local else self.path
-        return (_arrow_uri(self.store), *filter(None, path.split("/")))
+        return (stores.canonical(self.store), *filter(None, path.split("/")))
 
     def status(self) -> FileStatus | None:
         """Look the location up; ``None`` if nothing is there."""
@@ -110,8 +116,8 @@ class Location:
         """Yield the name of each entry in this folder, with its status where that comes free.
 
         A mounted file system is read name by name, and the costly lookup of each file is left to
-        the caller, who can spread it over many tasks. Symbolic links count as files, so a walk
-        never leaves its tree; pipes and devices are left out. A missing folder has no entries.
+        the caller, who can spread it over many tasks. A symbolic link is the file that it leads
+        to, or else a ``LINK``; pipes and devices are left out. A missing folder has no entries.
         """
         filesystem, path = self.resolve()
         if not self.is_local:
@@ -125,7 +131,7 @@ class Location:
                 elif entry.is_file():
                     yield entry.name, None
                 elif entry.is_symlink():
-                    yield entry.name, FileStatus(is_dir=False, size_bytes=0, mtime_ms=None)
+                    yield entry.name, LINK
 
     def open(self) -> pa.NativeFile:
         """Open the file for reading, with random access."""
@@ -143,10 +149,10 @@ class Location:
     def create(self, mtime_ms: int | None = None) -> contextlib.AbstractContextManager[BinaryIO]:
         """Write the file anew, creating its parents. Only mounted file systems keep ``mtime_ms``.
 
-        Where renaming is cheap, the bytes go to a helper file that takes the final name once it is
-        whole. The helper's name depends only on the target, so a retried task or restarted job
-        writes over what a killed one left. An object store publishes a file when it is closed; a
-        killed writer leaves nothing there, but one that raises leaves what it wrote.
+        The old file stays until the new one is whole. The bytes go to a helper file that then takes
+        the final name. The helper's name depends only on the target, so a retried task or restarted
+        job writes over what a killed one left. S3 needs no helper, since an upload that is never
+        completed changes nothing.
         """
         return _create_mounted(self, mtime_ms) if self.is_local else _create_remote(self)
 
@@ -180,18 +186,6 @@ def require_disjoint(*locations: Location | None) -> None:
             raise OverlapError(f"{inner_uri} overlaps {outer_uri}")
 
 
-def _arrow_uri(store: str) -> str:
-    return re.sub(r"^s3[an]:", "s3:", store)
-
-
-@functools.cache
-def _connect(store: str) -> tuple[pafs.FileSystem, str]:
-    if store == LOCAL_STORE:
-        return pafs.LocalFileSystem(), ""
-    filesystem, base = pafs.FileSystem.from_uri(_arrow_uri(store) + "/")
-    return filesystem, base.rstrip("/")
-
-
 def _status_of(info: pafs.FileInfo) -> FileStatus | None:
     if info.type == pafs.FileType.NotFound:
         return None
@@ -237,15 +231,24 @@ def _create_mounted(file: Location, mtime_ms: int | None) -> Iterator[BinaryIO]:
 
 @contextlib.contextmanager
 def _create_remote(file: Location) -> Iterator[BinaryIO]:
-    """HDFS cannot rename onto an existing file, so there only a new file goes through a helper."""
     filesystem, path = file.resolve()
-    written = _helper_of(path) if filesystem.type_name == "hdfs" and not file.exists() else path
+    written = path if filesystem.type_name == "s3" else _helper_of(path)
     try:
         stream = filesystem.open_output_stream(written, compression=None)
     except FileNotFoundError:
         file.parent.make_dir()
         stream = filesystem.open_output_stream(written, compression=None)
-    with stream:
+    try:
         yield stream
-    if written != path:
-        filesystem.move(written, path)
+        stream.close()
+        if written != path:
+            filesystem.move(written, path)
+    except BaseException:
+        if written == path:
+            _abandoned_uploads.append(stream)
+        else:
+            with contextlib.suppress(OSError):
+                stream.close()
+            with contextlib.suppress(OSError):
+                filesystem.delete_file(written)
+        raise

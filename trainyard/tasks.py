@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, StructType
 
+from trainyard import stores
 from trainyard.scratch import new_scratch
 
 Item = TypeVar("Item")
@@ -41,9 +42,15 @@ _shipping_lock = threading.Lock()
 
 
 def map_batches(frame: DataFrame, function: BatchFunction, schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` for functions that use this package on the executors."""
+    """``mapInArrow`` for functions that use this package and the session's stores in tasks."""
     ship_library(frame.sparkSession)
-    return frame.mapInArrow(function, schema)
+    access = stores.session_access(frame.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        stores.grant(access)
+        return function(batches)
+
+    return frame.mapInArrow(run, schema)
 
 
 def map_rows(frame: DataFrame, function: RowFunction, schema: StructType | str) -> DataFrame:
