@@ -54,7 +54,11 @@ def png(samples, colour_type=2, palette=None):
     guesses = [0 * left, left, up, (left + up) // 2, np.choose(nearest, neighbours)]
     residuals = [(lines[1:, channels:] - guess) % 256 for guess in guesses]
     data = b"".join(bytes([y % 5, *residuals[y % 5][y]]) for y in range(height))
-    chunks = [(b"IHDR", struct.pack(">IIBBBBB", width, height, 8, colour_type, 0, 0, 0))]
+    return png_file(width, height, 8, colour_type, data, palette)
+
+
+def png_file(width, height, bits, colour_type, data, palette=None):
+    chunks = [(b"IHDR", struct.pack(">IIBBBBB", width, height, bits, colour_type, 0, 0, 0))]
     chunks += [] if palette is None else [(b"PLTE", palette.tobytes())]
     chunks += [(b"IDAT", zlib.compress(data)), (b"IEND", b"")]
     return b"\x89PNG\r\n\x1a\n" + b"".join(

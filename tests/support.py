@@ -7,14 +7,16 @@ import os
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from trainyard.operators.decoding import with_pixels
 from trainyard.sources.tables import SCHEMAS
 from trainyard.storage import Location
-from trainyard.tasks import as_struct
+from trainyard.tasks import as_struct, local_frame
 
 MTIME_MS = 1_700_000_000_123
 
@@ -38,6 +40,18 @@ def column_by_key(frame, key, column):
     return {name: row[column] for name, row in by_key(frame, key).items()}
 
 
+def decoded(spark, files):
+    """The pixels of ``{name: bytes}`` by name; ``None`` for a file that cannot be decoded."""
+    rows = [{"index": index, "content": content} for index, content in enumerate(files.values())]
+    images = by_key(with_pixels(local_frame(spark, rows, "index int, content binary")), "index")
+
+    def as_array(row):
+        shape = row["height"], row["width"], 3
+        return np.frombuffer(row["pixels"], np.uint8).reshape(shape) if row["decoded"] else None
+
+    return {name: as_array(images[index]) for index, name in enumerate(files)}
+
+
 def physical_plan(frame):
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         frame.explain()

@@ -1,18 +1,17 @@
-"""The decoders, against known pixels and against Spark's own image source."""
+"""Decoding, against known pixels and against Spark's own image source."""
 
-import contextlib
 import random
 import struct
+import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import noise, png
-from tests.support import make_tree, rows_of, table_rows
-from trainyard.functions.decoding import UndecodableImageError, decode_image, image_format
-
-# Two JPEG decoders may differ by this many levels.
-JPEG_TOLERANCE = 3
+from tests.builders import noise, png, png_file
+from tests.support import decoded, make_tree, rows_of, table_rows
+from trainyard.operators.decoding import with_pixels
+from trainyard.tasks import local_frame
 
 
 def decoded_by_spark(spark, folder):
@@ -27,14 +26,17 @@ def decoded_by_spark(spark, folder):
 
 def assert_same_as_spark(spark, folder):
     expected = decoded_by_spark(spark, folder)
-    for file in folder.iterdir():
-        content = file.read_bytes()
-        if file.name in expected:
-            difference = np.abs(decode_image(content).astype(int) - expected[file.name]).max()
-            assert difference <= JPEG_TOLERANCE * (image_format(content) == "jpeg"), file.name
-        else:
-            with pytest.raises(UndecodableImageError):
-                decode_image(content)
+    files = {file.name: file.read_bytes() for file in folder.iterdir()}
+    for name, image in decoded(spark, files).items():
+        is_cut_jpeg = files[name].startswith(b"\xff\xd8") and not files[name].endswith(b"\xff\xd9")
+        np.testing.assert_array_equal(image, None if is_cut_jpeg else expected.get(name), name)
+
+
+def bmp(width, height, bits, compression, palette, data):
+    start = 54 + len(palette)
+    layout = width, height, 1, bits, compression, len(data), 0, 0, len(palette) // 4, 0
+    header = struct.pack("<2sIIIIiiHHIIiiII", b"BM", start + len(data), 0, start, 40, *layout)
+    return header + palette + data
 
 
 @pytest.fixture(scope="module")
@@ -62,7 +64,10 @@ def java_images(spark):
     layouts = ("3BYTE_BGR", "BYTE_GRAY", "BYTE_INDEXED", "BYTE_BINARY")
     kinds = [(name, layout, False) for name in ("png", "bmp") for layout in layouts]
     kinds += [("png", layout, True) for layout in (*layouts, "4BYTE_ABGR")]
-    kinds += [("jpeg", layout, False) for layout in layouts[:2]]
+    kinds += [
+        ("jpeg", layout, interlaced) for layout in layouts[:2] for interlaced in (False, True)
+    ]
+    kinds += [("tiff", "3BYTE_BGR", False)]
     return {
         f"{name}-{layout}-{interlaced}-{size[0]}": encode(name, layout, size, interlaced)
         for name, layout, interlaced in kinds
@@ -70,7 +75,7 @@ def java_images(spark):
     }
 
 
-def test_every_png_colour_type_gives_rgb():
+def test_every_png_colour_type_gives_rgb(spark):
     samples, palette = noise(11, 7, 4), noise(1, 256, seed=1)[0]
     grey = samples[..., :1].repeat(3, axis=2)
     for content, expected in [
@@ -80,7 +85,37 @@ def test_every_png_colour_type_gives_rgb():
         (png(samples[..., :2], 4), grey),
         (png(samples[..., :1], 3, palette), palette[samples[..., 0]]),
     ]:
-        np.testing.assert_array_equal(decode_image(content), expected)
+        np.testing.assert_array_equal(decoded(spark, {0: content})[0], expected)
+
+
+def test_rarer_kinds_of_image_decode(spark, java_images):
+    red, blue = [255, 0, 0], [0, 0, 255]
+    files = {
+        "16 bits": bmp(2, 1, 16, 0, b"", struct.pack("<2H", 0x7C00, 0x001F)),
+        "run lengths": bmp(
+            3, 1, 8, 1, bytes([0, 0, 255, 0, 255, 0, 0, 0]), bytes([2, 0, 1, 1, 0, 0, 0, 1])
+        ),
+        "deep grey": png_file(1, 1, 16, 0, b"\0\x80\x80"),
+    }
+    images = decoded(spark, files | java_images)
+    assert images["16 bits"].tolist() == [[red, blue]]
+    assert images["run lengths"].tolist() == [[red, red, blue]]
+    assert images["deep grey"].tolist() == [[[128] * 3]]
+    np.testing.assert_array_equal(images["tiff-3BYTE_BGR-False-19"], noise(19, 35))
+    np.testing.assert_array_equal(
+        images["jpeg-3BYTE_BGR-True-19"], images["jpeg-3BYTE_BGR-False-19"]
+    )
+
+
+def test_a_huge_image_decodes_and_a_header_that_only_claims_to_be_one_does_not(spark):
+    side = 12_000
+    white = (b"\0" + b"\xff" * side) * side
+    files = [png_file(side, side, 8, 0, white), png_file(90_000, 90_000, 8, 2, white[:99])]
+    images = with_pixels(
+        local_frame(spark, [{"content": file} for file in files], "content binary")
+    )
+    found = images.select("decoded", "height", F.crc32("pixels")).collect()
+    assert found == [(True, side, zlib.crc32(b"\xff" * 3 * side**2)), (False, None, None)]
 
 
 def test_sample_images_decode_as_in_spark(spark, medium_tables, tmp_path):
@@ -101,24 +136,23 @@ def test_a_jpeg_with_restart_markers_decodes_as_in_spark(spark, java_images, tmp
     restart_after_each_unit = b"\xff\xdd\x00\x04\x00\x01"
     units = unit + b"\xff\xd0" + unit + b"\xff\xd1" + unit + b"\xff\xd9"
     content = tables + restart_after_each_unit + scan_header + units
-    assert decode_image(content).shape == (16, 40, 3)
+    assert decoded(spark, {0: content})[0].shape == (16, 40, 3)
     assert_same_as_spark(spark, make_tree(tmp_path, {"restarts": content}))
 
 
-@pytest.mark.parametrize("name", ["png", "bmp", "jpeg"])
-def test_a_file_cut_off_in_its_pixels_is_undecodable(java_images, name):
-    content = java_images[f"{name}-3BYTE_BGR-False-19"]
-    for length in range(0, len(content) - 30, 7):
-        with pytest.raises(UndecodableImageError):
-            decode_image(content[:length])
+@pytest.mark.parametrize(
+    "kind", ["png-False", "bmp-False", "jpeg-False", "jpeg-True", "tiff-False"]
+)
+def test_a_file_cut_off_in_its_pixels_is_undecodable(spark, java_images, kind):
+    content = java_images[kind.replace("-", "-3BYTE_BGR-") + "-19"]
+    images = decoded(spark, {size: content[:size] for size in range(0, len(content) - 30, 7)})
+    assert [size for size, image in images.items() if image is not None] == []
 
 
-def test_random_damage_gives_an_image_or_the_one_error(java_images):
+def test_random_damage_never_fails_the_job(spark, java_images):
     # The corrupted files are made up for this test.
-    rng = random.Random(0)
-    for _ in range(3000):
-        content = bytearray(rng.choice(list(java_images.values())))
+    rng, files = random.Random(0), {}
+    for index in range(3000):
+        files[index] = content = bytearray(rng.choice(list(java_images.values())))
         content[rng.randrange(len(content))] = rng.choice([0, 255, rng.randrange(256)])
-        with contextlib.suppress(UndecodableImageError):
-            image = decode_image(bytes(content))
-            assert (image.ndim, image.shape[2], image.dtype) == (3, 3, np.uint8)
+    assert {image is None for image in decoded(spark, files).values()} == {True, False}

@@ -3,13 +3,12 @@
 The input has a ``rel_path`` and the file's ``content`` or the ``root`` to read it from. It may also
 be what another of these operators delivered, so they can be chained.
 
-Reading, decoding, every transform and the ``Output`` of one ``Preparation`` run in a single Python
-stage. A tensor takes some 600 KB, so it is best consumed there, by a model or a summary.
+Reading, decoding, every transform and the ``Output`` of one ``Preparation`` run in a single
+task. A tensor takes some 600 KB, so it is best consumed there, by a model or a summary.
 """
 
 from __future__ import annotations
 
-import itertools
 import random
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -20,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trainyard.functions.decoding import UndecodableImageError, decode_image, image_format
 from trainyard.functions.draws import DEFAULT_SEED, draw
 from trainyard.functions.pixels import INPUT_SIDE
 from trainyard.functions.transforms import (
@@ -31,8 +29,8 @@ from trainyard.functions.transforms import (
     ToTensor,
     Transform,
 )
-from trainyard.sources.files import is_remote, location_of
-from trainyard.tasks import Row, as_struct, map_rows, overlapped
+from trainyard.operators.decoding import UndecodableImageError, with_pixels
+from trainyard.tasks import Row, as_struct, map_rows
 
 OnError = Literal["fail", "flag", "drop"]
 
@@ -102,12 +100,12 @@ class Preparation:
                 arrays = [sample.array for sample in chunk if sample.array is not None]
                 yield from with_output(chunk, arrays, output)
 
-        return map_rows(self.seeded(images), run, as_struct(self.row_schema(images), output.schema))
+        return map_rows(self.inputs(images), run, as_struct(self.row_schema(images), output.schema))
 
-    def seeded(self, images: DataFrame) -> DataFrame:
-        """Add the random bits that ``prepare`` needs."""
+    def inputs(self, images: DataFrame) -> DataFrame:
+        """Add the pixels and the random bits that ``prepare`` needs."""
         identity = [name for name in ("epoch", "rel_path") if name in images.columns]
-        return images.withColumn("_draws", draw(self.seed, "augment", *identity))
+        return with_pixels(images).withColumn("_draws", draw(self.seed, "augment", *identity))
 
     def row_schema(self, images: DataFrame) -> StructType:
         """The columns of a prepared sample's row."""
@@ -115,16 +113,14 @@ class Preparation:
         return as_struct(images.drop(*_IMAGE_COLUMNS, *added.names).schema, added)
 
     def prepare(self, rows: Iterable[Row]) -> Iterator[Prepared]:
-        """Prepare seeded rows inside a task. Neighbouring rows of one file share its decoding."""
-        files = (list(same_file) for _, same_file in itertools.groupby(rows, _origin))
-        for same_file, image in overlapped(_load, files, _needs_request):
-            for row in same_file:
-                if image is not None:
-                    yield Prepared(row, self._transform(image, row))
-                elif self.on_error == "fail":
-                    raise UndecodableImageError(f"{row['rel_path']}: {row['error']}")
-                elif self.on_error == "flag":
-                    yield Prepared(row, None)
+        """Prepare the rows from ``inputs`` inside a task."""
+        for row in rows:
+            if (array := _take_array(row)) is not None:
+                yield Prepared(row, self._transform(array, row))
+            elif self.on_error == "fail":
+                raise UndecodableImageError(f"{row['rel_path']}: {row['error']}")
+            elif self.on_error == "flag":
+                yield Prepared(row, None)
 
     def _transform(self, array: np.ndarray, row: Row) -> np.ndarray:
         # Each kind of step has draws of its own, so chained operators equal one preparation.
@@ -195,39 +191,13 @@ def normalize(images: DataFrame, output: Output = TENSOR, on_error: OnError = "f
     return Preparation(steps, on_error).apply(images, output)
 
 
-def _origin(row: Row) -> list:
-    return [row.get(name) for name in ("rel_path", "root", *_IMAGE_COLUMNS)]
-
-
-def _needs_request(same_file: list[Row]) -> bool:
-    row = same_file[0]
-    return row.keys().isdisjoint(["content", "pixels", "tensor"]) and is_remote(row)
-
-
-def _load(same_file: list[Row]) -> tuple[list[Row], np.ndarray | None]:
-    """The array that some rows share, as an earlier operator delivered it or from their file."""
-    match same_file[0]:
-        case {"pixels": None} | {"tensor": None}:
-            return same_file, None
-        case {"pixels": values, "height": height, "width": width}:
-            return same_file, np.frombuffer(values, np.uint8).reshape(height, width, 3)
-        case {"tensor": values, "shape": shape}:
-            return same_file, np.float32(values).reshape(shape)
-    return _decode(same_file)
-
-
-def _decode(same_file: list[Row]) -> tuple[list[Row], np.ndarray | None]:
-    """Decode the file of some rows, and note in them how that went."""
-    first = same_file[0]
-    try:
-        content = first["content"] if "content" in first else location_of(first).read_bytes()
-        image = decode_image(content or b"")
-    except (UndecodableImageError, FileNotFoundError) as error:
-        image, facts = None, {"decoded": False, "error": str(error)}
-    else:
-        size = {"source_height": image.shape[0], "source_width": image.shape[1]}
-        facts = {"decoded": True, "image_format": image_format(content), **size}
-    return [{**row, "content": None, **facts} for row in same_file], image
+def _take_array(row: Row) -> np.ndarray | None:
+    """Remove the pixels or the tensor from a row, which may outlive them by a whole batch."""
+    if (pixels := row.pop("pixels", None)) is not None:
+        return np.frombuffer(pixels, np.uint8).reshape(row["height"], row["width"], 3)
+    if (tensor := row.pop("tensor", None)) is not None:
+        return np.float32(tensor).reshape(row["shape"])
+    return None
 
 
 def _in_chunks(samples: Iterable[Prepared], most: int) -> Iterator[list[Prepared]]:
