@@ -20,10 +20,12 @@ from tests.support import (
     write_tables,
 )
 from trainyard.jobs.transfer import sync_files
+from trainyard.operators import metrics
 from trainyard.operators.inference import classify_images
 from trainyard.plans.runs import EVALUATE_SQL
 from trainyard.sources.archives import summarize_archives
 from trainyard.sources.checkpoint import Checkpoint
+from trainyard.sources.keyed_table import KeyedTable
 from trainyard.sources.listing import list_files
 from trainyard.sources.tables import SCHEMAS, load_table, read_table
 from trainyard.streaming import files, ledgers, validation
@@ -116,6 +118,30 @@ def test_a_later_score_replaces_an_earlier_one(spark, small_tables, tmp_path, de
     assert_matches_sql(validation.history_table(spark, folder).read(), delivered, EVALUATE_SQL)
 
 
+def test_a_huge_loss_is_taken_back_exactly_once_despite_a_stop(spark, tmp_path, monkeypatch):
+    def add(*scores):
+        rows = [(record, 1, 0, 0, key, 0, [top] + [0.0] * 9, at(0)) for record, key, top in scores]
+        tables = write_tables(tmp_path, validation_outputs=rows)
+        graded = metrics.grade(load_table(spark, tables, "validation_outputs"), 10)
+        validation.add_grades(graded, tmp_path / "metrics")
+
+    def stop_before_the_grades(table, rows, upsert=KeyedTable.upsert):
+        if table.folder.name == "grades":
+            raise InterruptedError
+        upsert(table, rows)
+
+    add((1, 1, 0.0), (2, 2, -3e38))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(KeyedTable, "upsert", stop_before_the_grades)
+        add((3, 2, 0.0))
+    history = validation.history_table(spark, tmp_path / "metrics")
+    add((3, 2, 0.0))
+    version = history.version()
+    add((3, 2, 0.0))
+    assert history.version() == version
+    assert history.read().collect() == [(1, 0, 2, 0, pytest.approx(math.log(10), rel=1e-14), 1.0)]
+
+
 def test_a_staged_copy_ends_with_the_last_write_of_each_file(spark, tmp_path, deliver):
     source = make_tree(tmp_path / "source", {"a": b"staged", "b": b"staged"}, mtime_ms=5)
     dest, checkpoint = tmp_path / "dest", tmp_path / "checkpoint"

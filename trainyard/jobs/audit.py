@@ -13,9 +13,10 @@ from trainyard.storage import PathLike
 
 def inventory(spark: SparkSession, *roots: PathLike) -> DataFrame:
     """``size_bytes`` and ``sha256`` of every entry below each ``root``; null for directories."""
-    entries = list_trees(spark, roots).select("root", "rel_path", "is_dir", "size_bytes")
-    file_size = F.when(~F.col("is_dir"), F.col("size_bytes"))
-    return with_checksums(entries).withColumn("size_bytes", file_size).drop("is_dir")
+    needed = ["root", "rel_path", "is_dir", "size_bytes", "skipped_link"]
+    entries = with_checksums(list_trees(spark, roots).select(needed))
+    file_size = F.when(~F.col("is_dir"), F.col("size_bytes")).alias("size_bytes")
+    return entries.select("root", "rel_path", file_size, "sha256")
 
 
 def staged_files(spark: SparkSession, dest: PathLike, checkpoint: PathLike) -> DataFrame:
@@ -27,14 +28,19 @@ def staged_files(spark: SparkSession, dest: PathLike, checkpoint: PathLike) -> D
 
 
 def verify_copy(
-    spark: SparkSession, source: PathLike, dest: PathLike, checkpoint: PathLike | None = None
+    spark: SparkSession,
+    source: PathLike,
+    dest: PathLike,
+    checkpoint: PathLike | None = None,
+    follow_links: bool = False,
 ) -> DataFrame:
     """Compare two folders by the checksums of their files.
 
     The ``verdict`` is ``same``, ``differs``, ``missing`` or ``extra``. A file that differs or is
     missing while ``sync_would_copy`` is false will stay so until the dataset is staged in full.
     """
-    originals = with_checksums(list_files(spark, source, files_only=True))
+    listed = list_files(spark, source, files_only=True, follow_links=follow_links)
+    originals = with_checksums(listed.where(F.col("skipped_link").isNull()))
     records = Checkpoint.optional(spark, checkpoint)
     would_copy = F.col("change") != "unchanged" if records else F.lit(True)
     source_side = (records.compare(originals) if records else originals).select(

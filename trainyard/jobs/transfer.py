@@ -10,6 +10,8 @@ are overwritten and other files at the destination stay. An entry's ``outcome``
     An empty directory was created, or a directory comes into being with its contents.
 ``missing``, ``failed``
     A file vanished after it was listed, or could not be copied for the reason in ``error``.
+``linked_folder``, ``dangling``, ``cycle``
+    A symbolic link was left out: it was not to be followed, leads nowhere, or leads back up.
 """
 
 from __future__ import annotations
@@ -40,12 +42,14 @@ class CopyOptions:
     """How a copy is spread over tasks, and whether a failed entry raises ``IncompleteJobError``.
 
     Without ``num_partitions`` there are enough tasks to fill the cluster and to give each about one
-    bin of large files, or a few bins of small ones.
+    bin of large files, or a few bins of small ones. With ``follow_links``, linked folders are
+    copied as real ones.
     """
 
     limits: BinLimits = BinLimits()
     num_partitions: int | None = None
     strict: bool = True
+    follow_links: bool = False
 
 
 def copy_files(
@@ -63,7 +67,7 @@ def fanout_copy(
 ) -> DataFrame:
     """Replicate ``source`` to every destination, listing and balancing it only once."""
     _check_folders(source, dests)
-    return run_transfer(plan_transfer(list_files(spark, source)), dests, options=options)
+    return run_transfer(_plan(spark, source, options), dests, options=options)
 
 
 def sync_files(
@@ -79,7 +83,7 @@ def sync_files(
     """
     records = Checkpoint.optional(spark, checkpoint)
     _check_folders(source, [dest], records)
-    return run_transfer(plan_transfer(list_files(spark, source), records), [dest], records, options)
+    return run_transfer(_plan(spark, source, options, records), [dest], records, options)
 
 
 def stage_dataset(
@@ -95,7 +99,7 @@ def stage_dataset(
     """
     records = Checkpoint(spark, checkpoint)
     _check_folders(source, [dest], records)
-    plan = plan_transfer(list_files(spark, source))
+    plan = _plan(spark, source, options)
     records.clear()
     return run_transfer(plan, [dest], records, options)
 
@@ -113,10 +117,13 @@ def move_files(
     the meantime stays, and so do the directories above it. An empty source is left as it is.
     """
     require_deletable(source)
+    if options.follow_links:
+        raise ValueError("a move that followed links would remove the files behind them")
     report = sync_files(spark, source, dest, checkpoint, replace(options, strict=False))
     if next(source.children(), None) is None:
         return report
-    safe = report.where(~F.col("outcome").isin("failed", "missing")).withColumns(
+    is_safe = F.col("outcome").isin("copied", "skipped", "mkdir", "implied")
+    safe = report.where(is_safe).withColumns(
         {"root": F.lit(source.uri), "is_dir": F.col("rel_path").endswith("/")}
     )
     remove_entries([source], safe, options.limits.max_paths, options.num_partitions)
@@ -140,7 +147,7 @@ def refresh_replicas(
     """
     records = Checkpoint(spark, checkpoint)
     _check_folders(source, [dest, *replicas], records)
-    plan = plan_transfer(list_files(spark, source))
+    plan = _plan(spark, source, options)
     folders = map(Location.of, [dest, *replicas, checkpoint])
     if outdated := [folder for folder in folders if folder.exists()]:
         delete_tree(spark, *outdated)
@@ -150,9 +157,9 @@ def refresh_replicas(
 
 def plan_transfer(manifest: DataFrame, checkpoint: Checkpoint | None = None) -> DataFrame:
     """Mark with ``is_due`` the entries that need work: changed files and empty directories."""
-    columns = ["root", "rel_path", "is_dir", "size_bytes", "mtime_ms"]
-    is_due = F.when(F.col("is_dir"), F.col("is_empty"))
-    if checkpoint is None or not checkpoint.has_commits():
+    columns = ["root", "rel_path", "is_dir", "size_bytes", "mtime_ms", "skipped_link"]
+    is_due = F.when(F.isnotnull("skipped_link"), False).when(F.col("is_dir"), F.col("is_empty"))
+    if checkpoint is None or checkpoint.is_blank():
         return manifest.select(*columns, is_due.otherwise(True).alias("is_due"))
     is_due = is_due.otherwise(F.col("change") != "unchanged")
     return materialize(checkpoint.compare(manifest).select(*columns, is_due.alias("is_due")))
@@ -169,10 +176,11 @@ def run_transfer(
     if checkpoint is not None and len(targets) != 1:
         raise ValueError("a checkpoint belongs to exactly one destination")
 
+    no_work = F.when(F.col("is_dir"), "implied").otherwise("skipped")
     untouched = plan.where(~F.col("is_due")).select(
         F.explode(F.lit([target.uri for target in targets]).cast("array<string>")).alias("dest"),
         "rel_path",
-        F.when(F.col("is_dir"), "implied").otherwise("skipped").alias("outcome"),
+        F.coalesce("skipped_link", no_work).alias("outcome"),
         "size_bytes",
         "mtime_ms",
         F.lit(None).cast("string").alias("error"),
@@ -195,6 +203,12 @@ def run_transfer(
     return report.unionByName(untouched)
 
 
+def _plan(
+    spark: SparkSession, source: PathLike, options: CopyOptions, records: Checkpoint | None = None
+) -> DataFrame:
+    return plan_transfer(list_files(spark, source, follow_links=options.follow_links), records)
+
+
 def _check_folders(
     source: PathLike, dests: Sequence[PathLike], checkpoint: Checkpoint | None = None
 ) -> None:

@@ -37,7 +37,7 @@ class Checkpoint(KeyedTable):
 
     def compare(self, manifest: DataFrame) -> DataFrame:
         """Add ``change`` to a manifest: ``new``, ``modified`` or ``unchanged``."""
-        if not self.has_commits():
+        if self.is_blank():
             return manifest.withColumn("change", F.lit("new"))
         records = self.read().withColumn("mtime_text", F.col("mtime_ms").cast("string"))
         return compare_with_records(manifest, records, ["rel_path"])
@@ -46,14 +46,16 @@ class Checkpoint(KeyedTable):
 def record_copies(outcomes: Iterator[Row], delta: Location) -> Iterator[Row]:
     """Pass a task's outcomes on, adding its copied files to an open delta as it goes."""
     records, due = [], time.monotonic() + FLUSH_SECONDS
-    for outcome in outcomes:
-        if outcome["outcome"] == "copied":
-            records.append(outcome)
-        if len(records) >= FLUSH_FILES or time.monotonic() >= due:
-            _flush(records, delta)
-            records, due = [], time.monotonic() + FLUSH_SECONDS
-        yield outcome
-    _flush(records, delta)
+    try:
+        for outcome in outcomes:
+            if outcome["outcome"] == "copied":
+                records.append(outcome)
+            if len(records) >= FLUSH_FILES or time.monotonic() >= due:
+                _flush(records, delta)
+                records, due = [], time.monotonic() + FLUSH_SECONDS
+            yield outcome
+    finally:
+        _flush(records, delta)
 
 
 def _flush(records: list[Row], delta: Location) -> None:

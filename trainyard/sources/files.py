@@ -95,7 +95,8 @@ def _with_file_value(
     manifest: DataFrame, name: str, data_type: str, read: Callable[[Location], Any]
 ) -> DataFrame:
     def add(entry: Row) -> Row:
-        return {**entry, name: None if entry["is_dir"] else read(location_of(entry))}
+        is_file = not entry["is_dir"] and not entry.get("skipped_link")
+        return {**entry, name: read(location_of(entry)) if is_file else None}
 
     schema = as_struct(manifest.schema, f"{name} {data_type}")
     return map_rows(spread_reads(manifest), lambda rows: overlapped(add, rows, is_remote), schema)

@@ -31,12 +31,14 @@ class ImageFolder:
     """A scanned image set.
 
     ``samples`` has ``root``, ``rel_path``, ``split``, ``class_name``, ``label`` and ``size_bytes``.
-    ``classes`` is as from ``class_index``. ``empty_classes`` names the folders without an image.
+    ``classes`` is as from ``class_index``. ``empty_classes`` names the folders without an image,
+    and ``skipped_links`` the symbolic links that were not followed.
     """
 
     samples: DataFrame
     classes: DataFrame
     empty_classes: DataFrame
+    skipped_links: DataFrame
 
     def split(self, name: str) -> DataFrame:
         return self.samples.where(F.col("split") == name).drop("class_name")
@@ -67,15 +69,26 @@ def class_index(entries: DataFrame) -> DataFrame:
 
 
 def scan_image_folder(
-    spark: SparkSession, root: PathLike, strict: bool = False, sharded: bool = False
+    spark: SparkSession,
+    root: PathLike,
+    strict: bool = False,
+    sharded: bool = False,
+    follow_links: bool = True,
 ) -> ImageFolder:
     """List and label an image set. An empty class folder is logged, or raises if ``strict``.
 
     In a ``sharded`` set, such as a staged folder of archives, each top folder has splits of its
-    own, and classes are numbered over all of them together.
+    own, and classes are numbered over all of them together. A link that is not followed is logged,
+    since samples may lie behind it.
     """
-    listed = list_files(spark, root) if sharded else list_subfolders(spark, root, SPLITS)
-    entries = in_class_folders(listed, sharded)
+    if sharded:
+        listed = list_files(spark, root, follow_links=follow_links)
+    else:
+        listed = list_subfolders(spark, root, SPLITS, follow_links)
+    links = listed.where(F.col("skipped_link").isNotNull()).select("rel_path", "skipped_link")
+    if example := links.first():
+        logger.warning("some links are not followed, such as %s (%s)", *example)
+    entries = in_class_folders(listed.where(F.col("skipped_link").isNull()), sharded)
     empty_name = F.when(F.col("samples") == 0, F.concat_ws("/", "split", "class_name"))
     folders, empty = materialize_with_totals(
         _samples_per_folder(entries), count=F.count(empty_name), example=F.min(empty_name)
@@ -92,6 +105,7 @@ def scan_image_folder(
         samples.select("root", "rel_path", "split", "class_name", "label", "size_bytes"),
         classes,
         folders.where(F.col("samples") == 0).drop("samples"),
+        links,
     )
 
 

@@ -2,32 +2,49 @@
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Sequence
+import uuid
+from collections import Counter
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.fs as pafs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trainyard.operators.joins import key_filter
 from trainyard.operators.ranking import latest_rows
+from trainyard.scratch import materialize_with_totals
 from trainyard.storage import Location, PathLike
 from trainyard.tasks import as_struct, local_frame
 
-MAX_LIVE_COMMITS = 32
+# How many layers of similar size a bucket gathers before they are merged into one.
+MERGE_LAYERS = 8
 
-_COMMIT_NAME = re.compile(r"(\d{10})-(snapshot|delta)")
-_MARKER = "_COMMITTED"
+_DATA_FOLDER = re.compile(r"\d{10}-\w+")
+
+
+@dataclass(frozen=True)
+class _State:
+    """Each bucket's layers from old to new, as folder and bytes, and the open deltas above them."""
+
+    version: int
+    layers: list[list[tuple[str, int]]]
+    open_deltas: list[str] = field(default_factory=list)
 
 
 class KeyedTable:
-    """One row per key, stored as numbered commit folders whose files are never changed.
+    """One row per key, hashed into buckets. Files are only ever added, never changed.
 
-    A snapshot holds the whole table and a delta holds upserted rows. A folder counts only once it
-    has its marker, so a write that stops midway leaves the earlier table usable. Of a key's rows
-    the one from the last commit wins, or the greatest by ``newest_by`` if that is given. Either
-    way, repeating an upsert changes nothing. Keys must not be null, and there may be one writer
-    at a time.
+    An upsert adds a layer to the buckets that it touches. A bucket merges its newest layers when
+    they outweigh the one below, so a row is rewritten a logarithmic number of times and other
+    buckets are left alone. A write counts once a numbered state file names it, so one that stops
+    midway leaves the earlier table usable.
+
+    Of a key's rows the last written wins, or the greatest by ``newest_by`` if that is given. Either
+    way, repeating an upsert changes nothing. Keys must not be null, and there may be one writer at
+    a time. A new table has as many ``buckets`` as the session has shuffle partitions.
     """
 
     def __init__(
@@ -37,93 +54,171 @@ class KeyedTable:
         schema: StructType | str,
         keys: Sequence[str],
         newest_by: Sequence[str] = (),
+        buckets: int | None = None,
     ):
         self.spark = spark
         self.folder = Location.of(folder)
         self.schema = as_struct(schema)
         self.keys = list(keys)
         self.newest_by = list(newest_by)
+        self._buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def version(self) -> int:
+        """A number that grows with every write; 0 for a table that was never written."""
+        return self._state().version
 
-    def has_commits(self) -> bool:
-        return bool(self._live_commits())
+    def is_blank(self) -> bool:
+        """Whether nothing was written since the table was made or cleared."""
+        state = self._state()
+        return not state.open_deltas and not any(state.layers)
 
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
         """The table as it stands now; later writes do not affect the result.
 
-        ``wanted`` holds values of some key columns. Rows with other values may then be left out.
+        With ``wanted``, only its keys are returned, and only their buckets are read.
         """
-        commits = self._live_commits()
-        if not commits:
-            return local_frame(self.spark, [], self.schema)
-        (first, *later), narrow = commits, key_filter(wanted)
-        if first.name.endswith("delta") or (later and self.newest_by):
-            return self._merge(narrow(self._scan(commits)))
-        snapshot = narrow(self._scan([first])).select(self.schema.names)
-        if not later:
-            return snapshot
-        # While the deltas are small their keys are broadcast, and the snapshot is not shuffled.
-        deltas = narrow(self._scan(later))
-        return self._merge(deltas).unionByName(snapshot.join(deltas, self.keys, "left_anti"))
-
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Insert or replace ``rows``, which have distinct keys, and return them as stored."""
-        self._compact_if_due()
-        return self._write(rows, "delta")
-
-    def replace(self, rows: DataFrame) -> DataFrame:
+        state = self._state()
+        if wanted is None or self.is_blank():
+            return self._rows(enumerate(state.layers), state.open_deltas)
+        touched = F.collect_set(self._bucket(state))
+        keys, found = materialize_with_totals(wanted.select(self.keys), buckets=touched)
+        layers = ((bucket, state.layers[bucket]) for bucket in found["buckets"])
+        return self._rows(layers, state.open_deltas, keys)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert or replace ``rows``, which have distinct keys."""
+        self._add_layer(self._close_deltas(self._state()), rows)
+
+    def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which have distinct keys, the whole table."""
-        return self._write(rows, "snapshot")
+        self._commit(self._with_layer(self._emptied(), rows))
 
     def clear(self) -> None:
         """Forget every row."""
-        if self.has_commits():
-            (self._next_commit("snapshot") / _MARKER).write_bytes(b"")
+        if not self.is_blank():
+            self._commit(self._emptied())
 
     def open_delta(self) -> Location:
-        """Commit an empty delta, to which running tasks add whole Parquet files one by one."""
-        self._compact_if_due()
-        commit = self._next_commit("delta")
-        (commit / _MARKER).write_bytes(b"")
-        return commit
+        """Commit an empty folder, to which running tasks add whole Parquet files one by one.
+
+        Later writes sort its rows into the buckets.
+        """
+        state = self._state()
+        if len(state.open_deltas) >= MERGE_LAYERS:
+            state = self._close_deltas(state)
+        name = _new_folder_name(state)
+        (self.folder / name / "open" / "_OPENED").write_bytes(b"")
+        self._commit(replace(state, open_deltas=[*state.open_deltas, name]))
+        return self.folder / name / "open"
 
     def superseded(self) -> list[Location]:
         """Folders that no new reader needs. They are kept, for a retention policy to remove."""
-        live = self._live_commits()
-        return [c for c in self._commits() if live and c.name < live[-1].name and c not in live]
-
-    def _scan(self, commits: Sequence[Location]) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(*(c.literal_pattern for c in commits))
-        number = F.expr("bigint(left(substring_index(_metadata.file_path, '/', -2), 10))")
-        return rows.withColumn("_commit", number)
+        state = self._state()
+        live = {*state.open_deltas, *(name for layers in state.layers for name, _ in layers)}
+        names = sorted(name for name, _ in self.folder.children() if _DATA_FOLDER.fullmatch(name))
+        return [self.folder / n for n in names if n not in live and int(n[:10]) <= state.version]
 
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        order = self.newest_by or ["_commit"]
-        needed = rows.drop("_commit") if self.newest_by else rows
+    def _rows(
+        self,
+        layers: Iterable[tuple[int, list[tuple[str, int]]]],
+        open_deltas: Sequence[str] = (),
+        keys: DataFrame | None = None,
+    ) -> DataFrame:
+        """Merge layers. One that outweighs all above it is only checked against their keys."""
+        bases, deltas = [], [f"{name}/open" for name in open_deltas]
+        for bucket, own in layers:
+            folders = [f"{name}/bucket={bucket}" for name, _ in own]
+            if own and own[0][1] > sum(size for _, size in own[1:]):
+                bases.append(folders.pop(0))
+            deltas += folders
+        if not bases and not deltas:
+            return local_frame(self.spark, [], self.schema)
+        if not bases:
+            return self._newest(self._scan(deltas, keys))
+        base = self._scan(bases, keys)
+        if not deltas:
+            return base.select(self.schema.names)
+        newer = self._scan(deltas, keys)
+        unchanged = base.join(newer, self.keys, "left_anti").select(self.schema.names)
+        if self.newest_by:
+            newer = newer.unionByName(base.join(newer, self.keys, "left_semi"))
+        return self._newest(newer).unionByName(unchanged)
+
+    def _scan(self, folders: Sequence[str], keys: DataFrame | None) -> DataFrame:
+        reader = self.spark.read.schema(self.schema)
+        rows = reader.parquet(*((self.folder / name).literal_pattern for name in folders))
+        version = F.expr("bigint(left(substring_index(_metadata.file_path, '/', -3), 10))")
+        rows = rows.withColumn("_version", version)
+        return rows if keys is None else rows.join(keys, self.keys, "left_semi")
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        needed = rows.drop("_version") if self.newest_by else rows
+        order = self.newest_by or ["_version"]
         return latest_rows(needed, self.keys, order).select(self.schema.names)
 
-    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        commit = self._next_commit(kind)
-        rows.write.parquet(commit.uri)
-        (commit / _MARKER).write_bytes(b"")
-        return self.spark.read.schema(rows.schema).parquet(commit.literal_pattern)
-
-    def _compact_if_due(self) -> None:
-        if len(self._live_commits()) >= MAX_LIVE_COMMITS:
-            self.replace(self.read())
-
-    def _commits(self) -> list[Location]:
-        names = sorted(name for name, _ in self.folder.children() if _COMMIT_NAME.fullmatch(name))
-        return [self.folder / name for name in names]
-
-    def _next_commit(self, kind: str) -> Location:
-        numbers = [int(commit.name.partition("-")[0]) for commit in self._commits()]
-        return self.folder / f"{max(numbers, default=0) + 1:010d}-{kind}"
-
-    def _live_commits(self) -> list[Location]:
-        live = []
-        for commit in reversed(self._commits()):
-            if (commit / _MARKER).exists():
-                live.append(commit)
-                if commit.name.endswith("snapshot"):
-                    break
-        return live[::-1]
+    def _bucket(self, state: _State) -> Column:
+        keys = (F.col(key).cast(self.schema[key].dataType) for key in self.keys)
+        return F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(len(state.layers))).cast("int")
+
+    def _close_deltas(self, state: _State) -> _State:
+        if not state.open_deltas:
+            return state
+        return self._add_layer(replace(state, open_deltas=[]), self._rows([], state.open_deltas))
+
+    def _add_layer(self, state: _State, rows: DataFrame) -> _State:
+        state = self._commit(self._with_layer(state, rows))
+        cuts = [_first_to_merge(layers) for layers in state.layers]
+        due = [layers[cut:] for layers, cut in zip(state.layers, cuts)]
+        if not any(due):
+            return state
+        kept = replace(state, layers=[layers[:cut] for layers, cut in zip(state.layers, cuts)])
+        return self._commit(self._with_layer(kept, self._rows(enumerate(due))))
+
+    def _with_layer(self, state: _State, rows: DataFrame) -> _State:
+        folder = self.folder / _new_folder_name(state)
+        placed = rows.withColumn("bucket", self._bucket(state)).hint("rebalance", "bucket")
+        placed = placed.sortWithinPartitions("bucket", *self.keys)
+        placed.write.parquet(folder.uri, partitionBy="bucket")
+        filesystem, path = folder.resolve()
+        sizes = Counter()
+        for file in filesystem.get_file_info(pafs.FileSelector(path, recursive=True)):
+            if found := re.search(r"/bucket=(\d+)/[^/]+\.parquet$", file.path):
+                sizes[int(found[1])] += file.size
+        layers = [
+            [*own, (folder.name, sizes[bucket])] if bucket in sizes else own
+            for bucket, own in enumerate(state.layers)
+        ]
+        return replace(state, layers=layers)
+
+    def _emptied(self) -> _State:
+        return _State(self.version(), [[]] * self._buckets)
+
+    def _state(self) -> _State:
+        """Find the newest state from a hint, without listing all that were ever written."""
+        hint = self.folder / "_states/hint"
+        version = int(hint.read_bytes()) if hint.exists() else 0
+        while self._state_file(version + 1).exists():
+            version += 1
+        if not version:
+            return _State(0, [[]] * self._buckets)
+        return _State(**json.loads(self._state_file(version).read_bytes()))
+
+    def _commit(self, state: _State) -> _State:
+        state = replace(state, version=state.version + 1)
+        self._state_file(state.version).write_bytes(json.dumps(vars(state)).encode())
+        (self.folder / "_states/hint").write_bytes(b"%d" % state.version)
+        return state
+
+    def _state_file(self, version: int) -> Location:
+        return self.folder / f"_states/{version:010d}.json"
+
+
+def _new_folder_name(state: _State) -> str:
+    return f"{state.version + 1:010d}-{uuid.uuid4().hex[:8]}"
+
+
+def _first_to_merge(layers: Sequence[tuple[str, int]]) -> int:
+    """The oldest layer that enough newer ones outweigh, or else the number of layers."""
+    sizes = [size for _, size in layers]
+    candidates = range(len(sizes) - MERGE_LAYERS + 1)
+    return next((at for at in candidates if sizes[at] <= sum(sizes[at + 1 :])), len(sizes))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trainyard.operators import metrics
@@ -10,6 +11,7 @@ from trainyard.sources.keyed_table import KeyedTable
 from trainyard.storage import Location, PathLike
 from trainyard.streaming.base import Schedule
 
+_EPOCH, _SAMPLE = list(metrics.EPOCH_KEYS), list(metrics.SAMPLE_KEYS)
 _HISTORY_SCHEMA = (
     "run_id long, epoch int, samples long, skipped long, val_loss double, val_acc double"
 )
@@ -17,29 +19,70 @@ _GRADE_SCHEMA = (
     "run_id long, epoch int, sample_id long, record_id long, loss double, correct boolean"
 )
 
+# Losses are summed exactly, as digits in base 2^48. In a floating-point sum, taking back one huge
+# loss would not bring back the small ones that it had swallowed.
+_BASE = 2.0**48
+_DIGITS = {f"loss_digit_{place}": _BASE ** (place - 2) for place in range(5)}
+_COUNTS = ("samples", "skipped", "hits")
+_SUMS_SCHEMA = ", ".join(
+    [_HISTORY_SCHEMA, "hits long, grades_version long", *(f"{n} decimal(38)" for n in _DIGITS)]
+)
+
 
 def history_table(spark: SparkSession, folder: PathLike) -> KeyedTable:
     """The metrics per run and epoch that ``stream_evaluate`` maintains in ``folder``."""
-    return KeyedTable(spark, Location.of(folder) / "history", _HISTORY_SCHEMA, metrics.EPOCH_KEYS)
+    return KeyedTable(spark, Location.of(folder) / "history", _HISTORY_SCHEMA, _EPOCH)
 
 
 def stream_evaluate(
     outputs: DataFrame, classes: int, folder: PathLike, schedule: Schedule
 ) -> StreamingQuery:
-    """Upsert the loss and accuracy of every run and epoch for which new scores arrive.
+    """Upsert the loss and accuracy of every run and epoch for which new scores arrive."""
+    graded = metrics.grade(outputs, classes)
+    return schedule.for_each_batch(graded, lambda batch: add_grades(batch, folder))
+
+
+def add_grades(graded: DataFrame, folder: PathLike) -> None:
+    """Move the sums of each touched epoch by the new grades minus those that they replace.
 
-    A later score replaces what an earlier one contributed, which a running sum cannot take back. So
-    each sample's latest grade is stored too, and the epochs that a batch touches are summed anew.
+    Sums are stored first, and note the version of the grades that they started from. If a batch is
+    repeated after a stop between the two writes, that note keeps it from being added twice.
     """
-    spark = outputs.sparkSession
-    history = history_table(spark, folder)
-    grades = KeyedTable(
-        spark, Location.of(folder) / "grades", _GRADE_SCHEMA, metrics.SAMPLE_KEYS, ["record_id"]
-    )
-
-    def apply(graded: DataFrame) -> None:
-        stored = grades.upsert(metrics.latest_grades(graded).select(grades.schema.names))
-        touched = grades.read(wanted=stored.select(*metrics.EPOCH_KEYS))
-        history.upsert(metrics.summarize(touched))
-
-    return schedule.for_each_batch(metrics.grade(outputs, classes), apply)
+    spark, root = graded.sparkSession, Location.of(folder)
+    sums = KeyedTable(spark, root / "history", _SUMS_SCHEMA, _EPOCH)
+    grades = KeyedTable(spark, root / "grades", _GRADE_SCHEMA, _SAMPLE)
+    arrived = metrics.latest_grades(graded)
+    grade = F.struct("record_id", "loss", "correct")
+    stored = grades.read(wanted=arrived).select(*_SAMPLE, grade.alias("old"))
+    changes = arrived.select(*_SAMPLE, grade.alias("new")).join(stored, _SAMPLE, "left")
+    changes = changes.where("old IS NULL OR new.record_id > old.record_id").persist()
+    try:
+        if not changes.isEmpty():
+            before = sums.read(wanted=changes.select(_EPOCH).distinct())
+            sums.upsert(_moved_sums(before, changes, grades.version()).select(sums.schema.names))
+            grades.upsert(changes.select(*_SAMPLE, "new.*"))
+    finally:
+        changes.unpersist()
+
+
+def _moved_sums(before: DataFrame, changes: DataFrame, grades_version: int) -> DataFrame:
+    new, old = _terms(F.col("new")), _terms(F.col("old"))
+    moves = changes.select(*_EPOCH, *((new[name] - old[name]).alias(name) for name in new))
+    totals = moves.unionByName(before, allowMissingColumns=True).groupBy(_EPOCH)
+    is_added = F.max("grades_version").eqNullSafe(grades_version).alias("is_added")
+    loss = sum(F.col(name).cast("double") * unit for name, unit in _DIGITS.items())
+    results = {
+        "val_loss": F.try_divide(loss, "samples"),
+        "val_acc": F.try_divide("hits", "samples"),
+        "grades_version": F.lit(grades_version).cast("long"),
+    }
+    moved = totals.agg(is_added, *(F.sum(name).alias(name) for name in new))
+    return moved.where(~F.col("is_added")).withColumns(results)
+
+
+def _terms(grade: Column) -> dict[str, Column]:
+    """What a grade adds to each sum; nothing if there is none."""
+    correct, loss = grade["correct"], F.coalesce(grade["loss"], F.lit(0.0))
+    flags = correct.isNotNull(), grade.isNotNull() & correct.isNull(), correct.eqNullSafe(True)
+    counts = {name: flag.cast("long") for name, flag in zip(_COUNTS, flags)}
+    return counts | {name: F.floor(loss / unit % _BASE) for name, unit in _DIGITS.items()}
