@@ -16,6 +16,7 @@ row per ``archive_name`` and ``member``, with an ``outcome``:
 from __future__ import annotations
 
 import errno
+import functools
 import gzip
 import io
 import itertools
@@ -26,7 +27,7 @@ import struct
 import tarfile
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import BinaryIO, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -62,11 +63,7 @@ def extract_archives(archives: DataFrame) -> DataFrame:
     def extract(rows: Iterator[Row]) -> Iterator[Row]:
         for row in rows:
             archive, members = _index(row["archive_name"], io.BytesIO(row["content"] or b""))
-            for member in members:
-                if member["outcome"] == "extracted":
-                    yield {**member, "content": archive.open(member["offset"]).read()}
-                else:
-                    yield member
+            yield from _read_members(archive, members)
 
     rows = archives.select("archive_name", "content")
     return map_rows(rows, extract, f"{MEMBER_SCHEMA}, content binary")
@@ -96,7 +93,19 @@ def unpack_archive_files(
     reading it from an archive, so once one task has checked an archive, its members are dealt out
     in slices and a single huge download is written by many tasks.
     """
-    folder = Location.of(target)
+    write = functools.partial(_write_members, folder=Location.of(target))
+    return _in_slices(files, write, MEMBER_SCHEMA, slice_bytes)
+
+
+def extract_archive_files(files: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame:
+    """Unpack a manifest's files into member rows with their ``content``, slice by slice."""
+    return _in_slices(files, _read_members, f"{MEMBER_SCHEMA}, content binary", slice_bytes)
+
+
+def _in_slices(
+    files: DataFrame, handle: Callable[..., Iterator[Row]], schema: str, slice_bytes: int
+) -> DataFrame:
+    """Check each archive, then call ``handle`` with it and the members of each of its slices."""
 
     def index(entries: Iterator[Row]) -> Iterator[Row]:
         for entry in entries:
@@ -108,13 +117,13 @@ def unpack_archive_files(
             for member in members:
                 yield {**member, "root": entry["root"], "slice": member["offset"] // width}
 
-    def write(rows: Iterator[Row]) -> Iterator[Row]:
+    def visit(rows: Iterator[Row]) -> Iterator[Row]:
         def origin(row: Row) -> tuple[str, str, bool]:
             return row["root"], row["archive_name"], row["outcome"] == "unreadable"
 
         for (root, name, unreadable), members in itertools.groupby(rows, origin):
             with io.BufferedReader((Location.of(root) / name).open()) as file:
-                yield from _write_members(None if unreadable else _open(file), members, folder)
+                yield from handle(None if unreadable else _open(file), members)
 
     count, size = files.agg(F.count("*"), F.sum("size_bytes")).first()
     tasks = task_count(files.sparkSession, MAX_TASKS, (size or 0) / slice_bytes)
@@ -124,7 +133,7 @@ def unpack_archive_files(
         .repartition(tasks, "archive_name", "slice")
         .sortWithinPartitions("archive_name", "offset")
     )
-    return map_rows(slices, write, MEMBER_SCHEMA)
+    return map_rows(slices, visit, schema)
 
 
 def summarize_archives(archives: DataFrame, report: DataFrame, unpacked: DataFrame) -> DataFrame:
@@ -256,6 +265,14 @@ def _index(archive_name: str, file: BinaryIO) -> tuple[_Zip | _Tar | None, list[
     return archive, sorted(members.values(), key=lambda member: member["offset"])
 
 
+def _read_members(archive: _Zip | _Tar | None, members: Iterable[Row]) -> Iterator[Row]:
+    for member in members:
+        if member["outcome"] == "extracted":
+            yield {**member, "content": archive.open(member["offset"]).read()}
+        else:
+            yield member
+
+
 def _write_members(
     archive: _Zip | _Tar | None, members: Iterable[Row], folder: Location
 ) -> Iterator[Row]:

@@ -44,6 +44,8 @@ SCHEMAS = {
         "model_id long, model_tag string, conv_weights array<float>, head_weights array<float>, "
         "head_bias array<float>"
     ),
+    # Whole networks as ONNX files, which map normalised images to "logits" and "features".
+    "exported_networks": "network_id long, network_tag string, content binary",
     # The tracked runs of experiments, with their settings and times.
     "training_runs": (
         "run_id long, experiment_id long, run_name string, strategy string, workers int, "
