@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trainyard.jobs import (
     audit,
     datasets,
+    image_tables,
     image_training,
     ingest,
     network_training,
@@ -23,6 +24,7 @@ from trainyard.jobs.removal import delete_tree
 from trainyard.jobs.reports import IncompleteJobError
 from trainyard.operators import inference
 from trainyard.operators.balancing import DEFAULT_MAX_BYTES, DEFAULT_MAX_PATHS, BinLimits
+from trainyard.operators.experiments import rank_saved_runs
 from trainyard.plans import copies, images, runs, samples
 from trainyard.plans import training as training_plans
 from trainyard.scratch import release_scratch
@@ -30,6 +32,7 @@ from trainyard.session import build_session
 from trainyard.sources.files import read_text_files
 from trainyard.sources.listing import list_files
 from trainyard.sources.networks import Network, newest_network
+from trainyard.sources.runs import RunStore
 from trainyard.sources.tables import CLASS_COUNT, FEATURE_COUNT, read_table
 from trainyard.storage import Location, OverlapError
 
@@ -85,6 +88,7 @@ def build_parser() -> argparse.ArgumentParser:
     copying.add_argument("--max-paths", type=int, default=DEFAULT_MAX_PATHS, help="entries per bin")
     copying.add_argument("--max-bytes", type=int, default=DEFAULT_MAX_BYTES, help="bytes per bin")
     copying.add_argument("--num-partitions", type=int, help="number of copy tasks")
+    copying.add_argument("--follow-links", action="store_true", help="copy linked folders too")
 
     defaults = training.Settings()
     fitting = argparse.ArgumentParser(add_help=False)
@@ -92,7 +96,6 @@ def build_parser() -> argparse.ArgumentParser:
     fitting.add_argument("--learning-rate", type=float, default=defaults.learning_rate)
     fitting.add_argument("--batch-size", type=int, default=defaults.batch_size, help="0 for all")
     fitting.add_argument("--workers", type=int, default=defaults.workers)
-    fitting.add_argument("--max-steps", type=int, help="enlarge batches beyond this many per epoch")
     fitting.add_argument("--seed", type=int, default=defaults.seed)
 
     resuming = argparse.ArgumentParser(add_help=False)
@@ -121,6 +124,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("stage", _stage, "source dest checkpoint", copying)
     add("verify", _verify, "source dest").add_argument("checkpoint", nargs="?")
     add("ingest", _ingest, "archives dest checkpoint", copying)
+    add("tabulate", _tabulate, "archives dest", copying)
     add("check-images", _check_images, "images")
     add("classify", _classify, "images models", decoding)
     add("score", _score, "images onnx_file", decoding)
@@ -132,6 +136,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("train-network", _train_network, f"images {run_paths}", fitting, decoding, resuming)
     archive_paths = f"archives dest checkpoint {run_paths}"
     add("train-archives", _train_archives, archive_paths, fitting, decoding)
+    add("rank-runs", _rank_runs, "output experiment")
     query = add("query", _query, "")
     query.add_argument("query", choices=sorted(QUERIES))
     query.add_argument("tables")
@@ -139,17 +144,17 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _copy_options(args: argparse.Namespace) -> transfer.CopyOptions:
-    return transfer.CopyOptions(BinLimits(args.max_paths, args.max_bytes), args.num_partitions)
+    limits = BinLimits(args.max_paths, args.max_bytes)
+    return transfer.CopyOptions(limits, args.num_partitions, follow_links=args.follow_links)
 
 
-def _settings(args: argparse.Namespace, max_steps: int | None = None) -> training.Settings:
+def _settings(args: argparse.Namespace) -> training.Settings:
     return training.Settings(
         epochs=args.epochs,
         learning_rate=args.learning_rate,
         batch_size=args.batch_size or None,
         workers=args.workers,
         seed=args.seed,
-        max_steps=args.max_steps or max_steps,
     )
 
 
@@ -196,6 +201,11 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return result.members
 
 
+def _tabulate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Turn a folder of archives into tables of labelled image bytes."""
+    return image_tables.archives_to_tables(spark, args.archives, args.dest, _copy_options(args))
+
+
 def _check_images(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Check an image set for empty classes and broken images."""
     return datasets.check_image_folder(spark, args.images).classes
@@ -224,8 +234,7 @@ def _fit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _train_head(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train a new last layer on an image set."""
-    settings = _settings(args, image_training.HEAD_SETTINGS.max_steps)
-    how = args.output, args.run_name, settings, args.on_error
+    how = args.output, args.run_name, _settings(args), args.on_error
     trained = image_training.train_image_classifier(spark, args.images, _network(spark, args), *how)
     return trained.run.history_frame(spark)
 
@@ -240,13 +249,17 @@ def _train_network(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _train_archives(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Unpack and stage archives of an image set, then train a new last layer."""
     folders = args.archives, args.dest, args.checkpoint
-    settings = _settings(args, image_training.HEAD_SETTINGS.max_steps)
-    how = args.output, args.run_name, settings, args.on_error
+    how = args.output, args.run_name, _settings(args), args.on_error
     result = image_training.archives_to_model(spark, *folders, _network(spark, args), *how)
     delete_tree(spark, result.ingestion.unpacked)
     return result.training.run.history_frame(spark)
 
 
+def _rank_runs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Rank an experiment's saved runs, and report how they scale."""
+    return rank_saved_runs(RunStore(spark, args.output).runs(), args.experiment)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query over a folder of tables."""
     return QUERIES[args.query](spark, args.tables)

@@ -11,6 +11,7 @@ from trainyard.functions.heads import Adam
 from trainyard.functions.transforms import TRAIN_TRANSFORMS, VAL_TRANSFORMS
 from trainyard.jobs.ingest import REFUSALS, Ingestion, ingest_archives
 from trainyard.jobs.training import FeatureSet, Settings, Training, record_epochs, train_epochs
+from trainyard.operators.decoding import with_pixels
 from trainyard.operators.gradients import discriminant_head
 from trainyard.operators.images import OnError, Preparation
 from trainyard.operators.inference import network_output
@@ -21,8 +22,7 @@ from trainyard.sources.runs import Run, RunStore
 from trainyard.storage import PathLike
 from trainyard.tasks import spread_reads
 
-# On a large image set, batches grow until each step is worth a job on the whole cluster.
-HEAD_SETTINGS = Settings(max_steps=256)
+HEAD_SETTINGS = Settings(workers=8)
 
 
 @dataclass(frozen=True)
@@ -96,7 +96,7 @@ def _features_per_epoch(
 ) -> DataFrame:
     """The filters never change, so each file is read and decoded once for all of its epochs."""
     model = network_output(folder.samples.sparkSession, network, "features")
-    train = for_each_epoch(spread_reads(folder.split("train")), range(settings.epochs))
+    train = for_each_epoch(with_pixels(spread_reads(folder.split("train"))), range(settings.epochs))
     val = for_each_epoch(spread_reads(folder.split("val")), [0])
     augmented = Preparation(TRAIN_TRANSFORMS, on_error, settings.seed).apply(train, model)
     plain = Preparation(VAL_TRANSFORMS, on_error).apply(val, model)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trainyard.operators.joins import look_up
 from trainyard.operators.ranking import with_position
+from trainyard.scratch import materialize
 
 
 def compare_runs(runs: DataFrame, history: DataFrame) -> DataFrame:
@@ -59,3 +60,32 @@ def scaling_report(runs: DataFrame) -> DataFrame:
         speedup.alias("speedup"),
         (speedup / F.col("workers")).alias("efficiency"),
     )
+
+
+def rank_saved_runs(saved: DataFrame, experiment: str) -> DataFrame:
+    """Both reports for one experiment, from the rows of ``RunStore.runs`` alone.
+
+    Equally accurate runs are placed by fewer ``workers``, and then by the smaller ``batch_size``.
+    """
+    workers, batch_size, epochs = (
+        F.try_element_at("params", F.lit(name)).try_cast("int").alias(name)
+        for name in ("workers", "batch_size", "epochs")
+    )
+    runs = materialize(
+        saved.where(F.col("experiment") == experiment).select(
+            F.struct(workers, batch_size, "run_name").alias("run_id"),
+            F.col("experiment").alias("experiment_id"),
+            F.when(F.col("finished"), "FINISHED").otherwise("RUNNING").alias("run_status"),
+            workers,
+            batch_size,
+            epochs.alias("max_epochs"),
+            "run_name",
+            "started_at",
+            "ended_at",
+            "history",
+        )
+    )
+    compared = compare_runs(runs.drop("history"), runs.select("run_id", F.inline("history")))
+    speeds = scaling_report(runs).select("run_id", "seconds_per_epoch", "speedup", "efficiency")
+    ranked = compared.join(speeds, "run_id", "left").drop("run_id", "experiment_id")
+    return ranked.withColumnRenamed("max_epochs", "epochs")

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame
 
 from trainyard.tasks import map_batches
@@ -33,7 +34,14 @@ def sum_partitions(
         return np.frombuffer(row[0]).reshape(shape)
 
     sums = map_batches(frame, add, "total binary")
-    tasks = sums.rdd.getNumPartitions()
-    if tasks > FAN_IN:
-        return sums.rdd.map(as_array).treeReduce(np.add, math.ceil(math.log(tasks, FAN_IN)))
+    if sums.rdd.getNumPartitions() > FAN_IN:
+        return add_up(sums.rdd.map(as_array))
     return sum(map(as_array, sums.collect()), np.zeros(shape))
+
+
+def add_up(arrays: RDD) -> np.ndarray:
+    """Add the one array of each partition, through a tree if there are more than ``FAN_IN``."""
+    tasks = arrays.getNumPartitions()
+    if tasks > FAN_IN:
+        return arrays.treeReduce(np.add, math.ceil(math.log(tasks, FAN_IN)))
+    return sum(arrays.collect())

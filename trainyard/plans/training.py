@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from trainyard.jobs import training
 from trainyard.jobs.training import FeatureSet, Settings
+from trainyard.operators.experiments import rank_saved_runs
 from trainyard.plans.samples import WORKERS
 from trainyard.scratch import new_scratch
 from trainyard.sources.runs import RunStore
@@ -26,6 +27,7 @@ SHORT_FULL_BATCH = Settings(epochs=3, batch_size=None)
 SWEEP = ((1, 32), (1, 64), (1, 128), (2, 64), (3, 64))
 
 _SHAPE = (CLASS_COUNT, FEATURE_COUNT)
+_EXPERIMENT = "batch-sizes"
 
 
 def fit_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,13 +44,25 @@ def train_data_parallel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RunStore(spark, folder).load("data-parallel").history_frame(spark).drop("train_loss")
 
 
-def batch_size_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored histories of one experiment over batch sizes and worker counts."""
+def _sweep(spark: SparkSession, tables_dir: str) -> RunStore:
     samples = distinct_samples(spark, tables_dir, *SPLITS)
     series = [Settings(workers=workers, batch_size=batch_size) for workers, batch_size in SWEEP]
-    store = training.sweep(samples, *_SHAPE, series, new_scratch(spark, "runs"))
+    return training.sweep(samples, *_SHAPE, series, new_scratch(spark, "runs"), _EXPERIMENT)
+
+
+def batch_size_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored histories of one experiment over batch sizes and worker counts."""
+    histories = _sweep(spark, tables_dir).histories()
     varied = (F.col("params")[name].cast("int").alias(name) for name in ("workers", "batch_size"))
-    return store.histories().select(*varied, "epoch", "steps", "val_loss", "val_acc")
+    return histories.select(*varied, "epoch", "steps", "val_loss", "val_acc")
+
+
+def rank_sweep_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved runs of that experiment by accuracy, with their speed-up and its efficiency."""
+    ranked = rank_saved_runs(_sweep(spark, tables_dir).runs(), _EXPERIMENT)
+    quality = ("last_val_loss", "last_val_acc", "best_epoch", "best_val_acc", "place")
+    speed = ("started_at", "ended_at", "seconds_per_epoch", "speedup", "efficiency")
+    return ranked.select("workers", "batch_size", "epochs", *quality, *speed)
 
 
 def fine_tune_heads(spark: SparkSession, tables_dir: str) -> DataFrame:
