@@ -7,6 +7,7 @@ operator that it calls states what becomes of them.
 
 from __future__ import annotations
 
+import argparse
 import dataclasses
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,8 @@ from trainyard.llm.exact_dedup import drop_exact_copies
 from trainyard.llm.language_id import keep_known_languages, learn_profiles
 from trainyard.llm.mixing import mix_sources
 from trainyard.llm.simhash import drop_near_copies
-from trainyard.scratch import materialize
+from trainyard.scratch import materialize, release_scratch
+from trainyard.session import build_session
 from trainyard.tasks import spread
 
 # No document is drawn twice, so that doc_id remains a key of the corpus.
@@ -68,3 +70,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline in a session of its own, and free the working storage afterwards."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the new Parquet table of token ids")
+    args = parser.parse_args()
+    spark = build_session("trainyard corpus")
+    try:
+        run(spark, args.tables).write.parquet(args.output)
+    finally:
+        release_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()

@@ -35,7 +35,7 @@ def test_random_pairs_equal_plain_formatting(spark, turns_per_row):
     ]
     starts = {key: draws.choices(turns, k=draws.randrange(6)) for key in range(80)}
     sides = {
-        side: {key: start + draws.choices(turns[:2], k=draws.randrange(6)) for key, start in starts.items()}
+        side: {key: starts[key] + draws.choices(turns[:2], k=draws.randrange(6)) for key in starts}
         for side in ("chosen", "rejected")
     }
     pairs = format_preferences(

@@ -128,7 +128,10 @@ def identify_languages(
 
 
 def keep_known_languages(
-    docs: DataFrame, profiles: LanguageProfiles, min_score: float = MIN_SCORE, text_col: str = "text"
+    docs: DataFrame,
+    profiles: LanguageProfiles,
+    min_score: float = MIN_SCORE,
+    text_col: str = "text",
 ) -> DataFrame:
     """The unchanged rows of ``docs`` whose text has a language with at least ``min_score``."""
     rows = docs.select(F.struct("*").alias("row"), column(text_col).alias("text"))

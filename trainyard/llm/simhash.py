@@ -25,7 +25,10 @@ SEED = 42
 
 
 def simhash(
-    docs: DataFrame, shingle_words: int = 3, text_col: str = "text", keep: Sequence[str] = ("doc_id",)
+    docs: DataFrame,
+    shingle_words: int = 3,
+    text_col: str = "text",
+    keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """The ``keep`` columns of every row, and the 64-bit ``fingerprint`` of its whole text.
 
