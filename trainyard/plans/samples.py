@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trainyard.operators import features, gradients, sharding
+from trainyard.scratch import materialize
 from trainyard.sources.tables import (
     CLASS_COUNT,
     FEATURE_COUNT,
@@ -110,8 +111,9 @@ FROM ordered GROUP BY split, batch_id
 
 def sharded_train_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build every worker's batches for data-parallel epochs, and list the samples in each."""
-    samples = _usable(spark, tables_dir, "train").drop("split")
-    plan = sharding.plan_epochs(samples, "sample_id", EPOCHS, workers=WORKERS)
+    samples = materialize(_usable(spark, tables_dir, "train").drop("split"))
+    places = sharding.plan_epochs(samples.select("sample_id"), "sample_id", EPOCHS, workers=WORKERS)
+    plan = places.join(samples, "sample_id")
     batches = sharding.worker_batches(plan, ["pos", "is_pad", "sample_id", "label", "features"])
     members = F.inline(F.arrays_zip("pos", "is_pad", "sample_id", "label"))
     listed = batches.select("epoch", "shard", "batch_id", members)
