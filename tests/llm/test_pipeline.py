@@ -1,7 +1,10 @@
 import hashlib
+from collections import Counter
+
+import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import frame, prose, texts_in
+from tests.llm.corpus import ODD_TEXTS, frame, prose, texts_in
 from tests.support import by_key, column_by_key, rows_of
 from trainyard.scratch import materialize
 
@@ -36,6 +39,24 @@ def test_each_stage_removes_what_was_planted_for_it(spark):
     }
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_takes_nulls_repeats_and_odd_texts(spark, name, stage):
+    rows = [(key, text, "en", None, 1, 2, 3) for key, text in ODD_TEXTS.items()]
+    rows += [rows[-2], (None,) * 7, (None, prose(7, 50), None, "src1", 1, 2, 3)]
+    kept = Counter(row["doc_id"] for row in rows_of(stage(spark, frame(spark, rows, SCHEMA), "")))
+    given = Counter(row[0] for row in rows)
+    gone = {
+        "language_id": [-5, 0, 1, 2, 5, None],
+        "exact_dedup": [-(1 << 63), -5, 3, 9, None, None],
+        "near_dedup": [0, 1, 4, 9, (1 << 63) - 1, None, None],
+        "tokenize": [],
+    }
+    if name in gone:
+        assert given - kept == Counter(gone[name])
+    assert kept <= given
+    assert kept[9]
+
+
 def test_empty_table(spark):
     assert rows_of(stage_results(spark, frame(spark, [], SCHEMA))["tokenize"]) == []
 

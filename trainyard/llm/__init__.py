@@ -1,4 +1,8 @@
 """Operators that turn a raw text corpus into training data for language models.
 
+Every operator reads whole texts of any length, gives an empty result for an empty table, and is not
+disturbed by further columns, whatever their names. Each one states what becomes of nulls, ties and
+repeated rows.
+
 Nothing else in the library depends on this subpackage.
 """

@@ -12,9 +12,9 @@ from trainyard.scratch import materialize, materialize_with_totals
 def connected_components(links: DataFrame) -> DataFrame:
     """For two columns of undirected links: each ``node`` and the least it reaches, ``root``.
 
-    Roots themselves have no row. In each round a node adopts its least neighbour as its parent,
+    Roots themselves have no row. In each pass a node adopts its least neighbour as its parent,
     skips ahead to that one's parent, and hands its other links up (Liu and Tarjan, 2019). The links
-    never grow in number, and the rounds grow with the logarithm of the longest chain. Only minima
+    never grow in number, and the passes grow with the logarithm of the longest chain. Only minima
     are gathered, and joins are between stored tables, so Spark can split a huge component.
     """
     first, second = (links[name] for name in links.columns)

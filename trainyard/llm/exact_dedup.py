@@ -78,8 +78,9 @@ def find_exact_copies(
 ) -> DataFrame:
     """For every row: its id, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
-    ``kept`` says that the row's id is the owner's, so repeats of a row share their verdict. Other
-    columns are ignored. See ``text_owners`` for the arguments and for nulls.
+    ``kept`` says that the row's id is the owner's, so repeats of a row share their verdict. Texts
+    of any length are compared in full. Other columns are ignored, and an empty table gives an empty
+    result. See ``text_owners`` for the arguments and for nulls.
     """
     owners = text_owners(docs, normalize, prefer, id_col, text_col, trie_bytes)
     digests = map_values(

@@ -29,7 +29,8 @@ def fingerprint(text: Column | str, separator: str = LINE_BREAKS) -> Column:
     """The fingerprint of a whole text, as an array of ``LANES`` signed 32-bit integers.
 
     Paragraphs lie between matches of ``separator``; empty ones do not count. A null or empty text
-    has none, and its fingerprint is all zeros.
+    has none, and its fingerprint is all zeros. Every paragraph of a text of any length counts, and
+    nothing but the text does, so repeated rows agree.
     """
     paragraphs = F.array_remove(F.split(F.coalesce(text, F.lit("")), separator), "")
     seeds = F.transform(paragraphs, lambda paragraph: F.unhex(F.sha2(paragraph, 256)))

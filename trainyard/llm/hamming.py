@@ -74,7 +74,7 @@ def link_fingerprints(
     count, correlation = _bit_correlation(values)
     groups = group_bits(correlation, partitions or partition_count(count, distance, probe_cost))
     # A few histograms of at most 2^16 cells, whatever the number of fingerprints.
-    plan = values.sparkSession.sparkContext.broadcast(_survey(values, groups, count, distance))
+    plan = values.sparkSession.sparkContext.broadcast(_measure(values, groups, count, distance))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,7 +143,7 @@ def _bit_correlation(values: DataFrame) -> tuple[int, np.ndarray]:
     return count, covariance / np.outer(spread, spread)
 
 
-def _survey(
+def _measure(
     values: DataFrame, groups: Sequence[Sequence[int]], count: int, distance: int
 ) -> list[Partition]:
     """Count all fingerprints by the value of each field."""

@@ -63,7 +63,9 @@ class LanguageProfiles:
         """The languages, all their n-grams in order, and the ranks; the last column is 'absent'."""
         profiles = [[_packed(gram) for gram in grams] for grams in self.ngrams.values()]
         known = np.array(sorted({np.iinfo(np.int64).max}.union(*profiles)))
-        ranks = np.full((len(profiles), len(known)), 2 * self.size, np.int32)
+        ranks = np.full(
+            (len(profiles), len(known)), 2 * self.size, np.min_scalar_type(2 * self.size)
+        )
         for row, profile in zip(ranks, profiles):
             row[np.searchsorted(known, profile)] = np.arange(len(profile))
         return list(self.ngrams), known, ranks
@@ -116,8 +118,10 @@ def identify_languages(
 ) -> DataFrame:
     """The ``keep`` columns of every row, with ``lang_pred`` and a ``score`` from 0 to 1.
 
-    Each whole text is judged on its own, with no shuffle. A text that is null or has no letter is
-    ``und`` with score 0, and so is every text if no language was learned.
+    Each row is judged on its own whole text, however long, so repeated rows agree and nothing is
+    shuffled. A text that is null, empty or has no letter is ``und`` with score 0, and so is every
+    text if no language was learned. Ties go to the first language by name. The results replace kept
+    columns of their names, and an empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
 

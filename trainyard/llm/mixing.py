@@ -83,7 +83,8 @@ def mix_sources(
 
     ``tokens`` gives a row's size, by default the words of ``text``; null and negative sizes count
     as 0. Null is a value of a level like any other. Rows of a leaf that share an id, null too, are
-    drawn together. A column named ``epoch`` is replaced. Partitioning changes nothing.
+    drawn together, and other ties go by id or name. A column named ``epoch`` is replaced, and all
+    others are kept. A table or leaf without tokens gives no rows. Partitioning changes nothing.
     """
     keys, document = _key_names(mixture), column(id_col).alias("id")
     sizes = materialize(docs.select(*_leaf_keys(mixture), document, _sizes(tokens)))

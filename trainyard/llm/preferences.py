@@ -80,7 +80,8 @@ def format_preferences(
 
     Turns go by number, then role, then text, and a null number comes first. Repeated rows count
     once. A null text is empty and a null role is the template's unknown one. A missing side has no
-    turns, null is an id like any other, and other columns are ignored.
+    turns, null is an id like any other, and other columns are ignored. No text is ever shortened,
+    and empty tables give an empty result.
     """
     if turns_per_row < 1:
         raise ValueError("a row must hold at least one turn")

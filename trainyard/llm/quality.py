@@ -83,9 +83,10 @@ def score_quality(
     """Learn from the documents whose ids are in ``positives``, and ``score`` every row from 0 to 1.
 
     All rows of ``docs``, or those that meet ``learn_from``, serve as unlabelled text; no sample is
-    taken. Only the text decides a score. One that is null or has no word scores 0 and teaches
-    nothing. Repeated rows count each time, a null id is never a positive, and other columns are
-    ignored. Without any positive, every text with a word scores one half.
+    taken. Only the whole text, however long, decides a score. One that is null or has no word
+    scores 0 and teaches nothing. Repeated rows count each time, a null id is never a positive, and
+    other columns are ignored. Without any positive, every text with a word scores one half. An
+    empty table gives an empty result.
     """
     learns = F.lit(True) if learn_from is None else learn_from
     rows = docs.select(

@@ -51,9 +51,10 @@ def find_near_copies(
 ) -> DataFrame:
     """For every row: its id, its ``fingerprint`` and the least id it reaches, ``component_id``.
 
-    Documents are linked if their fingerprints differ in at most ``distance`` bits; texts without
-    words are linked like any others. Each row is placed by its own text, so repeated rows agree. A
-    null id names no component that has a real one. Other columns are ignored.
+    Documents are linked if their fingerprints differ in at most ``distance`` bits; null and empty
+    texts are linked like any others. Each row is placed by its own whole text, however long, so
+    repeated rows agree. A null id names no component that has a real one. Other columns are
+    ignored, and an empty table gives an empty result.
     """
     rows = docs.select(column(id_col).alias("id"), column(text_col).alias("text"))
     hashed = materialize(simhash(rows, shingle_words, keep=["id"]))

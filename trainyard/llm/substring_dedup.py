@@ -64,10 +64,12 @@ def remove_repeated_passages(
     id, ``n_bytes``, ``removed`` (the maximal runs as ``start`` and exclusive ``end``) and ``kept``,
     the remaining bytes. A cut may fall inside a character.
 
-    A null text is empty. Rows with equal id and text are one document and get the same result.
-    Different texts under one id are ordered by a hash, and null ids come last. Other columns are
-    ignored. An anchor with more than ``group_segments`` different segments is split by longer
-    anchors, which bounds a task's memory and changes no result.
+    A null text is empty, and a very long one is searched in overlapping pieces. Rows with equal id
+    and text are one document and get the same result. Different texts under one id are ordered by a
+    hash, and null ids come last. Other columns are ignored; an empty table gives an empty result.
+
+    An anchor with more than ``group_segments`` different segments is split by longer anchors, which
+    bounds a task's memory and changes no result.
     """
     if not 0 < length <= _PIECE_WINDOWS:
         raise ValueError(f"length must lie between 1 and {_PIECE_WINDOWS}")

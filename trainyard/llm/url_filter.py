@@ -65,8 +65,9 @@ def filter_urls(
     ``seeds`` may give further rows of ``host``, ``trust`` and ``distrust``; the greatest counts.
 
     A null URL, or one without ``://``, has an empty host and path, is outside the graph and is
-    allowed. Null HTML has no links. Repeated rows are judged and counted each time, and other
-    columns are ignored.
+    allowed. Null or empty HTML has no links, and HTML of any length is searched to its end.
+    Repeated rows are judged and counted each time. Other columns are ignored, and an empty table
+    gives an empty result.
     """
     host, path = split_url(F.col("url"))
     located = pages.select(column(id_col).alias("id"), host.alias("host"), path.alias("path"))
@@ -107,8 +108,8 @@ def propagate(
     """The ``trust`` and ``distrust`` of every ``host`` that the seeds reach.
 
     Each is proportional to personalised PageRank, on the scale on which a seed without links keeps
-    its own weight. So a threshold means the same for a graph of any size. Every round passes on
-    only what arrived in the round before, until that is at most ``tolerance`` of the seeds' weight.
+    its own weight. So a threshold means the same for a graph of any size. Every step passes on
+    only what arrived in the step before, until that is at most ``tolerance`` of the seeds' weight.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must lie in [0, 1), and tolerance above 0")
