@@ -75,15 +75,22 @@ class KeyedTable:
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
         """The table as it stands now; later writes do not affect the result.
 
-        With ``wanted``, only its keys are returned, and only their buckets are read.
+        With ``wanted``, only its keys are returned, and only their buckets are read. Files are
+        sorted by key, so the range of the first key column also skips row groups.
         """
         state = self._state()
         if wanted is None or self.is_blank():
             return self._rows(enumerate(state.layers), state.open_deltas)
-        touched = F.collect_set(self._bucket(state))
-        keys, found = materialize_with_totals(wanted.select(self.keys), buckets=touched)
+        leading = F.col(self.keys[0])
+        keys, found = materialize_with_totals(
+            wanted.select(self.keys),
+            buckets=F.collect_set(self._bucket(state)),
+            low=F.min(leading),
+            high=F.max(leading),
+        )
         layers = ((bucket, state.layers[bucket]) for bucket in found["buckets"])
-        return self._rows(layers, state.open_deltas, keys)
+        rows = self._rows(layers, state.open_deltas, keys)
+        return rows.where(leading.between(found["low"], found["high"]))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which have distinct keys."""

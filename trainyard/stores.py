@@ -86,7 +86,9 @@ _LOCAL = pafs.LocalFileSystem(), ""
 
 def register_store(scheme: str, connector: Connector) -> None:
     """Open URIs of ``scheme`` with ``connector``, here and in the tasks of later jobs."""
-    _connectors[scheme] = connector
+    with _lock:
+        _connectors[scheme] = connector
+        _connections.clear()
 
 
 def hadoop_settings(spark: SparkSession) -> Any:
