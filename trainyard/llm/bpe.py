@@ -178,6 +178,20 @@ def decode(
     return map_values(tokens, ids, decode_one, "decoded string", keep)
 
 
+def round_trip(
+    docs: DataFrame, tokenizer: Tokenizer, text_col: str = "text", keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """Packed ``token_ids`` as from ``encode``, and their ``decoded`` text, in one Python worker."""
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def there_and_back(text: bytes) -> tuple:
+        ids = shared.value.encode(text.decode(errors="replace"))
+        return ids, shared.value.decode(np.frombuffer(ids, "<i4"))
+
+    schema = "token_ids binary, decoded string"
+    return map_values(docs, utf8(text_col), there_and_back, schema, keep)
+
+
 class _WordCache(dict):
     """Packed ids by word. A word that is used in neither of two generations is forgotten."""
 

@@ -173,8 +173,7 @@ def encode_and_decode(
     docs: DataFrame, tokenizer: bpe.Tokenizer, keep: tuple[str, ...] = ("doc_id",)
 ) -> DataFrame:
     """The packed ``token_ids`` of each document, with digests of them and of their decoded text."""
-    tokens = bpe.encode(docs, tokenizer, packed=True, keep=keep)
-    return bpe.decode(tokens, tokenizer, keep=tokens.columns).select(
+    return bpe.round_trip(docs, tokenizer, keep=keep).select(
         *keep,
         F.shiftright(F.length("token_ids"), 2).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
