@@ -143,9 +143,9 @@ def test_a_jpeg_with_restart_markers_decodes_as_in_spark(spark, java_images, tmp
 @pytest.mark.parametrize(
     "kind", ["png-False", "bmp-False", "jpeg-False", "jpeg-True", "tiff-False"]
 )
-def test_a_file_cut_off_in_its_pixels_is_undecodable(spark, java_images, kind):
+def test_a_file_cut_off_anywhere_is_undecodable(spark, java_images, kind):
     content = java_images[kind.replace("-", "-3BYTE_BGR-") + "-19"]
-    images = decoded(spark, {size: content[:size] for size in range(0, len(content) - 30, 7)})
+    images = decoded(spark, {size: content[:size] for size in range(len(content) - 1, -1, -7)})
     assert [size for size, image in images.items() if image is not None] == []
 
 

@@ -2,6 +2,7 @@
 
 import pyarrow.fs as pafs
 import pytest
+from pyspark import cloudpickle
 
 from tests import stand_in_store
 from tests.builders import ODD_TREE, with_parents
@@ -15,6 +16,7 @@ from trainyard.sources.listing import list_files
 
 @pytest.fixture
 def access(tmp_path):
+    cloudpickle.register_pickle_by_value(stand_in_store)
     stores.register_store("fake", stand_in_store.connect)
     keys = {f"fs.fake.{bucket}.key": f"made-up key of {bucket}" for bucket in ("from", "to")}
     return {"fs.fake.root": str(tmp_path), **keys}
