@@ -37,7 +37,7 @@ PROBE_COST = 100.0
 # Candidates are estimated from one histogram for each *field* of up to 16 bits of a partition.
 _FIELD_BITS = 16
 _BLOCK_ROWS = 1 << 15
-_INDEXED, _PROBING = 1, 2
+_ROW_SCHEMA = "bucket long, fingerprint long, indexed boolean, probing boolean"
 
 
 @dataclass(frozen=True)
@@ -65,8 +65,8 @@ def link_fingerprints(
 
     ``fingerprints`` is a stored table of different values in the column ``fingerprint``. Tasks
     return a spanning forest of the links that they verified, never all pairs. By default the number
-    of ``partitions`` suits the size of the table. A bucket of more than ``slice_rows`` rows is cut
-    into slices, and each pair of slices is verified apart.
+    of ``partitions`` suits the size of the table. A crowded bucket's probes and entries are cut
+    into slices of about ``slice_rows``, and each pair of slices is verified apart.
     """
     if not 0 <= distance < BITS or not 2 <= (partitions or 2) <= BITS:
         raise ValueError(f"distance must lie from 0 to {BITS - 1}, and partitions from 2 to {BITS}")
@@ -80,7 +80,7 @@ def link_fingerprints(
         for batch in batches:
             yield from _bucket_rows(batch[0].to_numpy(), plan.value, count, distance, probe_cost)
 
-    rows = materialize(map_batches(values, place, "bucket long, fingerprint long, role byte"))
+    rows = materialize(map_batches(values, place, _ROW_SCHEMA))
     verify = functools.partial(_verify, distance=distance)
     tiles = _tiles(rows, slice_rows)
     return map_group_blocks(tiles, "tile", verify, "left long, right long", _BLOCK_ROWS)
@@ -186,37 +186,48 @@ def _bucket_rows(
         cost[1:] = partition.candidate_shares(bits) * count + probe_cost * probes[:, None]
     for index, (partition, thresholds) in enumerate(zip(plan, allocate_thresholds(costs))):
         buckets = _keys(bits, partition.bits) | index << BITS // 2
-        yield _rows(buckets, values, _INDEXED | _PROBING * (thresholds >= 0))
+        yield _rows(buckets, values, indexed=True, probing=thresholds >= 0)
         for radius in range(1, thresholds.max(initial=0) + 1):
             flips = _flips(len(partition.bits), radius)
             probing = np.flatnonzero(thresholds >= radius)
             for some in np.array_split(probing, 1 + len(probing) * len(flips) // (1 << 20)):
                 probed = (buckets[some, None] ^ flips).ravel()
-                yield _rows(probed, values[some].repeat(len(flips)), np.full(len(probed), _PROBING))
+                yield _rows(probed, values[some].repeat(len(flips)), indexed=False, probing=True)
 
 
-def _rows(buckets: np.ndarray, values: np.ndarray, roles: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch(
-        {"bucket": buckets, "fingerprint": values, "role": roles.astype(np.int8)}
-    )
+def _rows(buckets: np.ndarray, values: np.ndarray, **roles: bool | np.ndarray) -> pa.RecordBatch:
+    flags = {name: np.full(len(buckets), flag) for name, flag in roles.items()}
+    return pa.record_batch({"bucket": buckets, "fingerprint": values, **flags})
 
 
 def _tiles(rows: DataFrame, slice_rows: int) -> DataFrame:
-    """Send each row to one tile per slice of its bucket, so that any two rows share a tile."""
-    sizes = rows.groupBy("bucket").agg(F.ceil(F.count("*") / slice_rows).alias("slices"))
-    sliced = look_up(rows, sizes.where(F.col("slices") > 1), ["bucket"]).fillna(1, ["slices"])
-    paired = sliced.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    own = F.pmod(F.xxhash64("fingerprint"), F.col("slices"))
-    tile = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other"))
-    return paired.select(tile.alias("tile"), "fingerprint", "role")
+    """Lay each bucket out as a grid, in which a probe visits one line and an entry one column.
+
+    Most grids are a single tile. A crowded bucket that few probes visit is spread but not copied.
+    """
+    sides = {"lines": "probing", "columns": "indexed"}
+    slices = (F.ceil(F.count_if(role) / slice_rows).alias(side) for side, role in sides.items())
+    crowded = rows.groupBy("bucket").agg(*slices).where(F.greatest(*sides) > 1)
+    lines, columns = (F.greatest(side, F.lit(1)) for side in sides)
+    line, column = (F.pmod(F.xxhash64("fingerprint"), count) for count in (lines, columns))
+    along_line = F.when(F.col("probing"), F.sequence(line * columns, (line + 1) * columns - 1))
+    down_column = F.when(F.col("indexed"), F.sequence(column, lines * columns - 1, columns))
+    visited = F.array_union(along_line.otherwise(F.array()), down_column.otherwise(F.array()))
+    visits = look_up(rows, crowded, ["bucket"]).withColumn("cell", F.explode(visited))
+    return visits.select(
+        F.xxhash64("bucket", "cell").alias("tile"),
+        "fingerprint",
+        (F.col("indexed") & (F.col("cell") % columns == column)).alias("indexed"),
+        (F.col("probing") & (F.floor(F.col("cell") / columns) == line)).alias("probing"),
+    )
 
 
 def _verify(block: pa.Table, distance: int) -> pa.RecordBatch:
     """Compare each probing row with the indexed rows of its tile, and reduce the links found."""
-    tiles, values, roles = (block[name].to_numpy() for name in ("tile", "fingerprint", "role"))
+    tiles, values = block["tile"].to_numpy(), block["fingerprint"].to_numpy()
     names, nodes = np.unique(values, return_inverse=True)
     roots = np.arange(len(names))
-    indexed, probing = np.flatnonzero(roles & _INDEXED), np.flatnonzero(roles & _PROBING)
+    indexed, probing = (np.flatnonzero(block[role].to_numpy()) for role in ("indexed", "probing"))
     first = np.searchsorted(tiles[indexed], tiles[probing], "left")
     sizes = np.searchsorted(tiles[indexed], tiles[probing], "right") - first
     ends = np.cumsum(sizes)
