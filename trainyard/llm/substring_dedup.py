@@ -40,7 +40,10 @@ _SPANS = "document long, variant long, span long"
 _REMOVED = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 # Each step is stored before the next begins, so its shuffle files can go at once.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SAVE_DISK = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 class _Piece(NamedTuple):
@@ -79,9 +82,9 @@ def remove_repeated_passages(
         F.xxhash64(utf8(text_col)).alias("variant"),
         utf8(text_col).alias("content"),
     )
-    with overridden(docs.sparkSession, _FREE_SHUFFLES):
+    with overridden(docs.sparkSession, _SAVE_DISK):
         unique = materialize(_per_document(_unique_spans(texts, length), "unique"))
-        candidates = texts.join(unique, _DOCUMENT, "left").select(*_DOCUMENT, "unique", "content")
+        candidates = materialize(_candidates(texts.join(unique, _DOCUMENT, "left"), length))
         segments = _bounded_segments(candidates, length, group_segments)
         search = functools.partial(_earliest_spans, length=length)
         earliest = map_group_blocks(segments, "anchor", search, _SPANS, _BLOCK_SEGMENTS)
@@ -119,6 +122,18 @@ def _unique_spans(texts: DataFrame, length: int) -> DataFrame:
     return counted.where(F.col("occurrences") == 1)
 
 
+def _candidates(texts: DataFrame, length: int) -> DataFrame:
+    """The pieces of the texts that hold all windows not known to be ``unique``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches):
+            if pieces := list(_pieces(batch, length)):
+                yield pa.record_batch(list(zip(*pieces)), names=_Piece._fields)
+
+    schema = "document long, variant long, start long, content binary"
+    return map_batches(texts.select(*_DOCUMENT, "unique", "content"), run, schema)
+
+
 def _bounded_segments(candidates: DataFrame, length: int, group_segments: int) -> DataFrame:
     """The different segments, with at most ``group_segments`` under any one anchor."""
     settled = []
