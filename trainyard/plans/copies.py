@@ -201,8 +201,8 @@ def update_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     schema = f"{SCHEMAS['copy_ledger']}, outcome string"
     ledger = KeyedTable(spark, new_scratch(spark, "ledger"), schema, FILE_KEYS)
-    before = ledger.replace(_records(spark, tables_dir).withColumn("outcome", F.lit("kept")))
-    ledger.upsert(changes.fresh_records(_listing(spark, tables_dir), before, FILE_KEYS))
+    ledger.replace(_records(spark, tables_dir).withColumn("outcome", F.lit("kept")))
+    ledger.upsert(changes.fresh_records(_listing(spark, tables_dir), ledger.read(), FILE_KEYS))
     return ledger.read()
 
 
