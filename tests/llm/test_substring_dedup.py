@@ -48,8 +48,10 @@ def test_two_stage_sort_equals_plain_sorting(segments, min_length):
     assert array.common_prefixes(19).tolist() == [min(size, 19) for size in shared]
 
 
-def test_odd_texts(odd_docs):
-    assert by_key(remove_repeated_passages(odd_docs), "doc_id") == brute_force(ODD_TEXTS, 100)
+@pytest.mark.parametrize("length", [100, 600])
+def test_odd_texts(odd_docs, length):
+    found = remove_repeated_passages(odd_docs, length)
+    assert by_key(found, "doc_id") == brute_force(ODD_TEXTS, length)
 
 
 @pytest.mark.parametrize("length", [7, 24])

@@ -26,9 +26,10 @@ from trainyard.scratch import materialize
 from trainyard.session import overridden
 from trainyard.tasks import as_struct, map_batches
 
-GROUP_SEGMENTS = 4096
+MAX_LENGTH = 4096
 
-_BLOCK_SEGMENTS = 2048
+# Sorting a segment takes memory in proportion to the square of the length.
+_BLOCK_AREA = 2048 * 100**2
 _PIECE_WINDOWS = 1 << 17
 _PLACE_MASK = np.uint64((1 << 20) - 1)
 _MIXER = 0x9E3779B97F4A7C15
@@ -58,7 +59,7 @@ def remove_repeated_passages(
     length: int = 100,
     id_col: str = "doc_id",
     text_col: str = "text",
-    group_segments: int = GROUP_SEGMENTS,
+    group_segments: int | None = None,
 ) -> DataFrame:
     """Remove each byte covered by a string of ``length`` bytes that also starts earlier.
 
@@ -72,10 +73,11 @@ def remove_repeated_passages(
     hash, and null ids come last. Other columns are ignored; an empty table gives an empty result.
 
     An anchor with more than ``group_segments`` different segments is split by longer anchors, which
-    bounds a task's memory and changes no result.
+    bounds a task's memory and changes no result. The default suits the length.
     """
-    if not 0 < length <= _PIECE_WINDOWS:
-        raise ValueError(f"length must lie between 1 and {_PIECE_WINDOWS}")
+    if not 0 < length <= MAX_LENGTH:
+        raise ValueError(f"length must lie between 1 and {MAX_LENGTH}")
+    block_segments = _BLOCK_AREA // max(length, 32) ** 2
     texts = docs.select(
         column(id_col).cast("long").alias("id"),
         F.coalesce(column(id_col).cast("long"), F.lit(_LAST_ID)).alias("document"),
@@ -85,9 +87,9 @@ def remove_repeated_passages(
     with overridden(docs.sparkSession, _SAVE_DISK):
         unique = materialize(_per_document(_unique_spans(texts, length), "unique"))
         candidates = materialize(_candidates(texts.join(unique, _DOCUMENT, "left"), length))
-        segments = _bounded_segments(candidates, length, group_segments)
+        segments = _bounded_segments(candidates, length, group_segments or 2 * block_segments)
         search = functools.partial(_earliest_spans, length=length)
-        earliest = map_group_blocks(segments, "anchor", search, _SPANS, _BLOCK_SEGMENTS)
+        earliest = map_group_blocks(segments, "anchor", search, _SPANS, block_segments)
         earliest = materialize(_per_document(earliest, "earliest"))
     judged = texts.join(unique, _DOCUMENT, "left").join(earliest, _DOCUMENT, "left")
     fresh = F.flatten(F.array_compact(F.array("unique", "earliest")))
