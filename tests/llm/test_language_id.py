@@ -1,3 +1,4 @@
+import string
 import zlib
 from collections import Counter, defaultdict
 
@@ -90,6 +91,13 @@ def test_unknown_scripts_and_letterless_texts_are_dropped(spark, odd_docs, profi
     assert [row["doc_id"] for row in rows_of(keep_known_languages(docs, profiles))] == [None, None]
 
 
+def test_gibberish_is_dropped_and_real_documents_are_not(spark, small_tables):
+    docs = queries.load_table(spark, small_tables, "documents")
+    noise = frame(spark, [(-words, prose(1, words, string.ascii_lowercase)) for words in (12, 200)])
+    kept = keep_known_languages(docs.select(noise.columns).union(noise), learn_profiles(docs))
+    assert by_key(kept, "doc_id").keys() == by_key(docs, "doc_id").keys()
+
+
 def test_no_rows_teach_no_language(no_docs):
     nothing = learn_profiles(no_docs)
     assert nothing.identify("words") == ("und", 0)

@@ -21,7 +21,9 @@ from trainyard.tasks import map_batches
 
 UNDETERMINED = "und"
 PROFILE_SIZE = 400
-MIN_SCORE = 0.2
+
+# Random letters and encoded data score up to about 0.25, and text in a learned language from 0.4.
+MIN_SCORE = 0.3
 
 # The profiles of all languages together are sent to every executor.
 MAX_PROFILE_ENTRIES = 250_000
