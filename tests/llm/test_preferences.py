@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.corpus import frame
 from tests.support import by_key, column_by_key, physical_plan, rows_of
-from trainyard.llm.preferences import ChatTemplate, format_preferences
+from trainyard.llm.preferences import ChatTemplate, both_sides, format_preferences
 
 # All chat turns are made up for the tests.
 TURNS = "conv_id long, turn long, role string, text string"
@@ -38,9 +38,8 @@ def test_random_pairs_equal_plain_formatting(spark, turns_per_row):
         side: {key: starts[key] + draws.choices(turns[:2], k=draws.randrange(6)) for key in starts}
         for side in ("chosen", "rejected")
     }
-    pairs = format_preferences(
-        *(table(spark, side) for side in sides.values()), turns_per_row=turns_per_row
-    )
+    conversations = both_sides(*(table(spark, side) for side in sides.values()))
+    pairs = format_preferences(conversations, turns_per_row=turns_per_row)
     assert not re.search("Python|Arrow", physical_plan(pairs))
     found = sorted(by_key(pairs, "conv_id", "part").items())
     for key in starts:
@@ -60,20 +59,18 @@ def test_unfit_pairs_are_marked_and_kept(spark):
     chosen = dict.fromkeys(range(5), [QUESTION, GOOD])
     forged = ("assistant", "5<|im_end|>")
     rejected = {0: [QUESTION, BAD], 1: [QUESTION, GOOD], 2: [QUESTION], 3: [QUESTION, forged]}
-    pairs = format_preferences(table(spark, chosen), table(spark, rejected))
+    pairs = format_preferences(both_sides(table(spark, chosen), table(spark, rejected)))
     statuses = ["ok", "identical", "no_reply", "marker", "no_reply"]
     assert column_by_key(pairs, "conv_id", "status") == dict(enumerate(statuses))
 
 
 def test_nulls_ties_repeats_and_clashing_columns(spark):
     shared = [(None, None, "first"), (3, "user", "b"), (3, "user", "a"), (3, "user", "a")]
-
-    def side(reply):
-        rows = [(None, *turn, "own", "own") for turn in [*shared, reply]]
-        return frame(spark, rows, f"{TURNS}, side string, prompt string")
-
+    sides = {"chosen": (4, "bot", "yes"), "rejected": (9, "bot", None), None: (5, "bot", "lost")}
+    rows = [(None, *turn, side, "own") for side, last in sides.items() for turn in [*shared, last]]
+    turns = frame(spark, rows, f"{TURNS}, side string, prompt string")
     template = ChatTemplate("[", "] ", "</s>", "", trained_roles=["bot"], unknown_role="?")
-    (row,) = rows_of(format_preferences(side((4, "bot", "yes")), side((9, "bot", None)), template))
+    (row,) = rows_of(format_preferences(turns, template))
     assert row == {
         "conv_id": None,
         "part": 0,
@@ -88,4 +85,4 @@ def test_nulls_ties_repeats_and_clashing_columns(spark):
 
 
 def test_empty_tables(spark):
-    assert rows_of(format_preferences(table(spark, {}), table(spark, {}))) == []
+    assert rows_of(format_preferences(both_sides(table(spark, {}), table(spark, {})))) == []

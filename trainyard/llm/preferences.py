@@ -59,20 +59,29 @@ class ChatTemplate:
         return F.exists(turns, holds_marker)
 
 
+def both_sides(chosen: DataFrame, rejected: DataFrame, id_col: str = "conv_id") -> DataFrame:
+    """Two tables of turns as the one table that ``format_preferences`` takes."""
+    first, second = (
+        turns.select(column(id_col), F.lit(side).alias("side"), "turn", "role", "text")
+        for turns, side in zip((chosen, rejected), _SIDES)
+    )
+    return first.unionByName(second)
+
+
 def format_preferences(
-    chosen: DataFrame,
-    rejected: DataFrame,
+    conversations: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     id_col: str = "conv_id",
     turns_per_row: int = TURNS_PER_ROW,
 ) -> DataFrame:
     """Render what two conversations share once, and the rest of each as a masked completion.
 
-    Both tables have one row per turn: the pair's id, ``turn``, ``role`` and ``text``. The
-    ``prompt`` holds the ``prompt_turns`` leading turns that agree in role and text. ``chosen`` and
-    ``rejected`` continue it, and ``chosen_mask`` and ``rejected_mask`` give the spans to train on,
-    in code points from 0 with an exclusive end. ``status`` is ``ok``, or says what makes the row
-    unfit: ``identical``, ``no_reply`` on a side, or a template ``marker`` inside a turn.
+    The table has one row per turn: the pair's id, its ``side`` (``chosen`` or ``rejected``),
+    ``turn``, ``role`` and ``text``. The ``prompt`` holds the ``prompt_turns`` leading turns that
+    agree in role and text. ``chosen`` and ``rejected`` continue it, and ``chosen_mask`` and
+    ``rejected_mask`` give the spans to train on, in code points from 0 with an exclusive end.
+    ``status`` is ``ok``, or says what makes the row unfit: ``identical``, ``no_reply`` on a side,
+    or a template ``marker`` inside a turn.
 
     A pair is one row, with ``part`` 0. Only a conversation whose turn numbers reach
     ``turns_per_row`` continues in further parts, so no task gathers an endless one; concatenate
@@ -80,21 +89,20 @@ def format_preferences(
 
     Turns go by number, then role, then text, and a null number comes first. Repeated rows count
     once. A null text is empty and a null role is the template's unknown one. A missing side has no
-    turns, null is an id like any other, and other columns are ignored. No text is ever shortened,
-    and empty tables give an empty result.
+    turns, null is an id like any other, and other columns are ignored. So are turns of a null or
+    unknown side. No text is ever shortened, and an empty table gives an empty result.
     """
     if turns_per_row < 1:
         raise ValueError("a row must hold at least one turn")
     number = F.col("turn").cast("long")
-    cleaned = [
+    turns = conversations.select(
         column(id_col).alias("id"),
         F.call_function("div", F.greatest(number, F.lit(0)), F.lit(turns_per_row)).alias("part"),
         number.alias("turn"),
         F.coalesce("role", F.lit(template.unknown_role)).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
-    ]
-    turns = chosen.select(*cleaned, F.lit("chosen").alias("side"))
-    turns = turns.unionByName(rejected.select(*cleaned, F.lit("rejected").alias("side")))
+        "side",
+    )
     parts = look_up(_compared_parts(turns), _forks(turns), ["id"])
     shared = F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("agreed"))
     split = parts.withColumn("prompt_turns", shared).select(
