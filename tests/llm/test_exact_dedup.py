@@ -88,6 +88,22 @@ def test_repeated_rows_null_ids_and_no_rows(spark, no_docs):
     assert rows_of(find_exact_copies(no_docs)) == []
 
 
+def test_different_texts_under_one_id_are_judged_apart(spark):
+    rows = [(1, "a"), (2, "A"), (2, "b"), (2, "c"), (2, "c"), (3, "B"), (3, "C")]
+    rows += [(4, None), (4, "")]
+    kept = rows_of(drop_exact_copies(frame(spark, rows), bytes.lower))
+    found = sorted((row["doc_id"], row["text"] or "") for row in kept)
+    assert found == [(1, "a"), (2, "b"), (2, "c"), (4, "")]
+
+
+def test_the_row_that_stays_does_not_depend_on_the_order(spark):
+    rows = [(1, "a", f"src{index}") for index in range(20)]
+    schema = "doc_id long, text string, source string"
+    first, second = (drop_exact_copies(frame(spark, some, schema)) for some in (rows, rows[::-1]))
+    assert len(kept := rows_of(first)) == 1
+    assert kept == rows_of(second)
+
+
 def test_query(spark, medium_tables):
     found = queries.exact_copies(spark, medium_tables)
     assert_matches_sql(found, medium_tables, queries.EXACT_COPIES_SQL)

@@ -7,6 +7,7 @@ per partition compares them in full.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 from collections.abc import Callable, Iterator
 from typing import Literal
@@ -15,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trainyard.llm import patricia
+from trainyard.llm.survivors import surviving_rows
 from trainyard.llm.texts import column, map_values, utf8
 from trainyard.operators.joins import look_up
-from trainyard.scratch import materialize, new_scratch
+from trainyard.scratch import new_scratch
 from trainyard.tasks import Row, map_rows
 
 TRIE_BYTES = 64 << 20
@@ -83,13 +85,8 @@ def find_exact_copies(
     result. See ``text_owners`` for the arguments and for nulls.
     """
     owners = text_owners(docs, normalize, prefer, id_col, text_col, trie_bytes)
-    digests = map_values(
-        docs,
-        utf8(text_col),
-        lambda text: (_digest(normalize(text)),),
-        "text_sha256 string",
-        keep=[id_col],
-    )
+    sign = functools.partial(_signature, normalize=normalize)
+    digests = map_values(docs, utf8(text_col), sign, "text_sha256 string", keep=[id_col])
     kept = column(id_col).eqNullSafe(F.col("keep_id")).alias("kept")
     matched = look_up(digests, owners, ["text_sha256"])
     return matched.select(column(id_col), "keep_id", "group_size", kept, "text_sha256")
@@ -104,11 +101,16 @@ def drop_exact_copies(
 ) -> DataFrame:
     """The rows of ``docs`` that own their text, with all their columns.
 
-    Of several rows under one id, one stays. Rows without an id cannot be chosen, and go.
+    Different texts under one id are judged apart, and of equal ones a single row stays, whatever
+    their order. Rows without an id cannot be chosen, and go.
     """
-    owners = materialize(text_owners(docs, normalize, prefer, id_col, text_col).select("keep_id"))
-    single = docs.dropDuplicates([id_col])
-    return single.join(owners, single[id_col] == owners["keep_id"], "left_semi")
+    owners = text_owners(docs, normalize, prefer, id_col, text_col).select("keep_id", "text_sha256")
+    sign = functools.partial(_signature, normalize=normalize)
+    return surviving_rows(docs, owners, sign, id_col, text_col)
+
+
+def _signature(text: bytes, normalize: Normalizer) -> tuple[str]:
+    return (_digest(normalize(text)),)
 
 
 def _digest(text: bytes) -> str:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from trainyard.llm.components import connected_components
 from trainyard.llm.hamming import BITS, link_fingerprints
+from trainyard.llm.survivors import surviving_rows
 from trainyard.llm.texts import column, map_values, utf8, word_stretches
 from trainyard.operators.joins import look_up
 from trainyard.scratch import materialize
@@ -58,10 +59,7 @@ def find_near_copies(
     """
     rows = docs.select(column(id_col).alias("id"), column(text_col).alias("text"))
     hashed = materialize(simhash(rows, shingle_words, keep=["id"]))
-    distinct = materialize(hashed.groupBy("fingerprint").agg(F.min("id").alias("least")))
-    roots = connected_components(link_fingerprints(distinct, distance)).toDF("fingerprint", "root")
-    rooted = distinct.join(roots, "fingerprint", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = _rooted(hashed, distance)
     names = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
     named = look_up(rooted, names, ["root"]).select("fingerprint", "component_id")
     return look_up(hashed, named, ["fingerprint"]).withColumnRenamed("id", id_col)
@@ -76,12 +74,22 @@ def drop_near_copies(
 ) -> DataFrame:
     """The row of least id from each group of near copies, with all its columns.
 
-    Of several rows under one id, one stays. Rows without an id cannot be chosen, and go.
+    Different texts under one id are judged apart. If several rows of a group have its least id, a
+    single one stays, whatever their order. Rows without an id cannot be chosen, and go.
     """
-    found = find_near_copies(docs, shingle_words, distance, id_col, text_col)
-    first = materialize(found.where(column(id_col) == F.col("component_id")).select("component_id"))
-    single = docs.dropDuplicates([id_col])
-    return single.join(first, single[id_col] == first["component_id"], "left_semi")
+    rows = docs.select(column(id_col).alias("id"), column(text_col).alias("text"))
+    rooted = _rooted(simhash(rows, shingle_words, keep=["id"]), distance).dropna(subset="least")
+    first = rooted.groupBy("root").agg(F.min(F.struct("least", "fingerprint")).alias("first"))
+    sign = functools.partial(_fingerprint, shingle_words=shingle_words)
+    return surviving_rows(docs, first.select("first.*"), sign, id_col, text_col)
+
+
+def _rooted(hashed: DataFrame, distance: int) -> DataFrame:
+    """Each different ``fingerprint``, its ``least`` id and the ``root`` of its component."""
+    distinct = materialize(hashed.groupBy("fingerprint").agg(F.min("id").alias("least")))
+    roots = connected_components(link_fingerprints(distinct, distance)).toDF("fingerprint", "root")
+    rooted = distinct.join(roots, "fingerprint", "left")
+    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> tuple[int]:
