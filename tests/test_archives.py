@@ -3,6 +3,7 @@ import hashlib
 import io
 import random
 import tarfile
+import tracemalloc
 import zipfile
 
 import pytest
@@ -12,7 +13,14 @@ from tests.support import by_key, make_tree, read_tree, rows_of, table_rows, wri
 from trainyard.jobs.ingest import ingest_archives, unpack_archives
 from trainyard.jobs.reports import IncompleteJobError
 from trainyard.plans import images
-from trainyard.sources.archives import extract_archives, unpack_archive_files
+from trainyard.sources.archives import (
+    SLICE_BYTES,
+    _decisions,
+    _open,
+    extract_archive_files,
+    extract_archives,
+    unpack_archive_files,
+)
 from trainyard.sources.checkpoint import Checkpoint
 from trainyard.sources.listing import list_files
 from trainyard.sources.tables import load_table
@@ -121,6 +129,42 @@ def test_a_large_archive_is_written_in_slices(spark, tmp_path):
         assert len({row["task"] for row in writers if row["archive_name"] == name}) > 1
 
 
+@pytest.mark.parametrize("slice_bytes", [300, SLICE_BYTES])
+def test_archive_files_follow_the_rules_of_archive_rows(spark, tmp_path, slice_bytes):
+    packed, noise = FORMATS["gzip"], random.Random(0).randbytes(900)
+    broken = {
+        "cut gzip": packed[:-1],
+        "wrong checksum": packed[:-8] + bytes(8),
+        "cut tar": tar([("a", b"1"), ("b", noise)])[:2000],
+        "gzipped zip": gzip.compress(zipped([("a", noise)])),
+    }
+    archives = {"gzip": packed, "zip": FORMATS["zip.tar"], "nothing": zipped([])} | broken
+    files = list_files(spark, make_tree(tmp_path / "in", archives))
+    members = by_key(extract_archive_files(files, slice_bytes), "archive_name", "member")
+    found = {key: (row["outcome"], row["content"]) for key, row in members.items()}
+    assert found == extract(spark, tmp_path, archives)
+    assert {key for key in found if key[0] in broken} == {(name, "") for name in broken}
+
+
+def test_the_readers_of_a_gzipped_archive_grow_with_its_size(spark, tmp_path):
+    members = [(str(i), random.Random(i).randbytes(1000)) for i in range(60)]
+    files = list_files(spark, make_tree(tmp_path, {"gzip": tar(members, "w:gz")}))
+    read = extract_archive_files(files, slice_bytes=2000)
+    rows = rows_of(read.selectExpr("member", "content", "spark_partition_id() AS task"))
+    assert {row["member"]: row["content"] for row in rows} == dict(members)
+    assert len({row["task"] for row in rows}) > 16
+
+
+def test_checking_a_tar_archive_does_not_hold_its_members():
+    file = io.BytesIO(tar([(str(i), b"") for i in range(5000)]))
+    tracemalloc.start()
+    try:
+        assert sum(1 for _ in _decisions("many", _open(file))) == 5000
+        assert tracemalloc.get_traced_memory()[1] < 500_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_ingestion_stages_and_records_what_is_safe(spark, tmp_path):
     clash = tar([("file", b"1"), ("file/below", b"2"), ("n" * 300, b"3")])
     downloads = make_tree(tmp_path / "in", FORMATS | {"clash": clash, "cut": clash[:700]})

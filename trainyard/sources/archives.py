@@ -25,24 +25,27 @@ import re
 import stat
 import struct
 import tarfile
+import uuid
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from operator import itemgetter
 from typing import BinaryIO, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trainyard.scratch import materialize_with_totals, new_scratch
 from trainyard.sources.files import chunks_of, location_of
 from trainyard.storage import Location, PathLike
 from trainyard.tasks import MAX_TASKS, Row, map_rows, task_count
 
-# An archive file is written out in slices of about this many packed bytes. A gzip stream can only
-# be entered at its start, so it gets few slices.
+# An archive file is written out in slices of about this many bytes.
 SLICE_BYTES = 128 << 20
-_MAX_GZIP_SLICES = 8
 
 MEMBER_SCHEMA = "archive_name string, member string, outcome string, size_bytes long"
+# The end record and the longest comment.
+_EMPTY_ZIP_BYTES = 22 + 0xFFFF
 _DAMAGE = (
     zipfile.BadZipFile,
     tarfile.TarError,
@@ -89,9 +92,10 @@ def unpack_archive_files(
 ) -> DataFrame:
     """Plan the unpacking of a manifest's files into ``target/<rel_path>/``.
 
-    Files are written when the returned report is computed. Creating a file costs far more than
-    reading it from an archive, so once one task has checked an archive, its members are dealt out
-    in slices and a single huge download is written by many tasks.
+    The archives are checked at once, and files are written when the returned report is computed.
+    Creating a file costs far more than reading it from an archive, so the members are dealt out in
+    slices and a single huge download is written by many tasks. A gzip stream can only be entered at
+    its start, so one that is larger than a slice is inflated into the working storage first.
     """
     write = functools.partial(_write_members, folder=Location.of(target))
     return _in_slices(files, write, MEMBER_SCHEMA, slice_bytes)
@@ -107,33 +111,67 @@ def _in_slices(
 ) -> DataFrame:
     """Check each archive, then call ``handle`` with it and the members of each of its slices."""
 
-    def index(entries: Iterator[Row]) -> Iterator[Row]:
-        for entry in entries:
-            with io.BufferedReader(location_of(entry).open()) as file:
-                archive, members = _index(entry["rel_path"], file)
-            width = slice_bytes
-            if members and archive and not archive.has_random_access:
-                width = max(width, members[-1]["offset"] // _MAX_GZIP_SLICES + 1)
-            for member in members:
-                yield {**member, "root": entry["root"], "slice": member["offset"] // width}
-
     def visit(rows: Iterator[Row]) -> Iterator[Row]:
-        def origin(row: Row) -> tuple[str, str, bool]:
-            return row["root"], row["archive_name"], row["outcome"] == "unreadable"
+        for (_, source), members in itertools.groupby(rows, itemgetter("archive_name", "source")):
+            if source is None:
+                yield from handle(None, members)
+                continue
+            with io.BufferedReader(Location.of(source).open()) as file:
+                yield from handle(_open(file), members)
+
+    entries, totals = materialize_with_totals(
+        _entries(files, slice_bytes), size=F.sum("size_bytes")
+    )
+    broken = entries.where(F.col("outcome") == "unreadable")
+    members = (
+        entries.join(broken, ["root", "archive_name"], "left_anti")
+        .groupBy("source", "member")
+        .agg(F.max_by(F.struct(*entries.columns), "position").alias("last"))
+        .select("last.*")
+        .unionByName(broken)
+    )
+    tasks = task_count(files.sparkSession, MAX_TASKS, (totals["size"] or 0) / slice_bytes)
+    slices = members.repartition(tasks, "archive_name", F.floor(F.col("offset") / slice_bytes))
+    return map_rows(slices.sortWithinPartitions("archive_name", "source", "offset"), visit, schema)
+
+
+def _entries(files: DataFrame, slice_bytes: int) -> DataFrame:
+    """The rows of ``_decisions`` by ``position``, each with the ``source`` file to read it from.
+
+    Rows leave the task as they are found, so a tar archive may have any number of members.
+    """
+    inflated = new_scratch(files.sparkSession, "inflated")
+
+    def check(entry: Row) -> Iterator[Row]:
+        name, source = entry["rel_path"], location_of(entry)
+        try:
+            if entry["size_bytes"] > slice_bytes:
+                source = _with_random_access(source, inflated)
+            with io.BufferedReader(source.open()) as file:
+                for position, member in enumerate(_decisions(name, _open(file))):
+                    yield {**member, "source": source.uri, "position": position}
+        except _DAMAGE:
+            yield _decision(name, "", "unreadable")
 
-        for (root, name, unreadable), members in itertools.groupby(rows, origin):
-            with io.BufferedReader((Location.of(root) / name).open()) as file:
-                yield from handle(None if unreadable else _open(file), members)
+    def run(entries: Iterator[Row]) -> Iterator[Row]:
+        return ({**member, "root": entry["root"]} for entry in entries for member in check(entry))
 
     count, size = files.agg(F.count("*"), F.sum("size_bytes")).first()
-    tasks = task_count(files.sparkSession, MAX_TASKS, (size or 0) / slice_bytes)
-    spread_files = files.select("root", "rel_path").repartition(max(1, min(count, tasks)))
-    slices = (
-        map_rows(spread_files, index, f"{MEMBER_SCHEMA}, root string, offset long, slice long")
-        .repartition(tasks, "archive_name", "slice")
-        .sortWithinPartitions("archive_name", "offset")
-    )
-    return map_rows(slices, visit, schema)
+    tasks = task_count(files.sparkSession, count, (size or 0) / slice_bytes)
+    schema = f"{MEMBER_SCHEMA}, root string, source string, position long, offset long"
+    return map_rows(files.select("root", "rel_path", "size_bytes").repartition(tasks), run, schema)
+
+
+def _with_random_access(archive: Location, folder: Location) -> Location:
+    """The archive itself, or for a gzipped tar its inflated copy in ``folder``."""
+    with io.BufferedReader(archive.open()) as file:
+        if _open(file).has_random_access:
+            return archive
+        file.seek(0)
+        plain = folder / uuid.uuid4().hex
+        with plain.create() as stream:
+            stream.writelines(chunks_of(gzip.GzipFile(fileobj=file, mode="rb")))
+    return plain
 
 
 def summarize_archives(archives: DataFrame, report: DataFrame, unpacked: DataFrame) -> DataFrame:
@@ -213,7 +251,9 @@ class _Tar:
         self.has_random_access = not isinstance(stream, gzip.GzipFile)
 
     def scan(self) -> Iterator[_Header]:
-        for entry in self._archive:
+        while entry := self._archive.next():
+            # TarFile would otherwise keep every header that it has read.
+            self._archive.members.clear()
             yield _Header(entry.name, entry.isdir(), entry.isfile(), entry.offset, entry.size)
         _drain(self._stream)
 
@@ -230,8 +270,11 @@ def _drain(stream: BinaryIO) -> int:
 def _open(file: BinaryIO) -> _Zip | _Tar:
     magic = file.read(4)
     file.seek(0)
-    if magic in (b"PK\x03\x04", b"PK\x05\x06"):
+    if magic == b"PK\x03\x04":
         return _Zip(file)
+    if magic == b"PK\x05\x06":
+        # In a zip without members, zipfile seeks to before the start, which Arrow's files refuse.
+        return _Zip(io.BytesIO(file.read(_EMPTY_ZIP_BYTES)))
     return _Tar(gzip.GzipFile(fileobj=file, mode="rb") if magic[:2] == b"\x1f\x8b" else file)
 
 
@@ -240,29 +283,34 @@ def _stays_inside(name: str) -> bool:
     return bool(pieces) and ".." not in pieces and not name.startswith("/") and "\0" not in name
 
 
-def _index(archive_name: str, file: BinaryIO) -> tuple[_Zip | _Tar | None, list[Row]]:
-    """Read an archive through and decide on each member; rows come in stored order."""
+def _decision(
+    archive_name: str, member: str, outcome: str, offset: int = 0, size_bytes: int | None = None
+) -> Row:
+    decision = {"member": member, "outcome": outcome, "size_bytes": size_bytes}
+    return {"archive_name": archive_name, "offset": offset, **decision}
 
-    def row(member: str, outcome: str, offset: int, size_bytes: int | None = None) -> Row:
-        decision = {"member": member, "outcome": outcome, "size_bytes": size_bytes}
-        return {"archive_name": archive_name, "offset": offset, **decision}
 
-    members = {}
+def _decisions(archive_name: str, archive: _Zip | _Tar) -> Iterator[Row]:
+    """Read an archive through and decide on each entry, also one whose name comes again."""
+    for header in archive.scan():
+        name = re.sub(r"\A(\./)+", "", header.name)
+        if header.is_dir:
+            if _stays_inside(name):
+                yield _decision(archive_name, name.rstrip("/") + "/", "directory", header.offset)
+        elif header.is_file and _stays_inside(name):
+            yield _decision(archive_name, name, "extracted", header.offset, header.size_bytes)
+        else:
+            yield _decision(archive_name, name, "rejected", header.offset)
+
+
+def _index(archive_name: str, file: BinaryIO) -> tuple[_Zip | _Tar | None, list[Row]]:
+    """The members of an archive that is small enough to be a table cell, in stored order."""
     try:
         archive = _open(file)
-        for header in archive.scan():
-            name = re.sub(r"\A(\./)+", "", header.name)
-            if header.is_dir:
-                if _stays_inside(name):
-                    name = name.rstrip("/") + "/"
-                    members[name] = row(name, "directory", header.offset)
-            elif header.is_file and _stays_inside(name):
-                members[name] = row(name, "extracted", header.offset, header.size_bytes)
-            else:
-                members[name] = row(name, "rejected", header.offset)
+        members = {row["member"]: row for row in _decisions(archive_name, archive)}
     except _DAMAGE:
-        return None, [row("", "unreadable", 0)]
-    return archive, sorted(members.values(), key=lambda member: member["offset"])
+        return None, [_decision(archive_name, "", "unreadable")]
+    return archive, sorted(members.values(), key=itemgetter("offset"))
 
 
 def _read_members(archive: _Zip | _Tar | None, members: Iterable[Row]) -> Iterator[Row]:
