@@ -109,7 +109,8 @@ def propagate(
 
     Each is proportional to personalised PageRank, on the scale on which a seed without links keeps
     its own weight. So a threshold means the same for a graph of any size. Every step passes on
-    only what arrived in the step before, until that is at most ``tolerance`` of the seeds' weight.
+    only what arrived in the step before, until all further steps together could add at most
+    ``tolerance`` to any score, however many seeds there are.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must lie in [0, 1), and tolerance above 0")
@@ -117,9 +118,10 @@ def propagate(
     totals = {kind: F.sum(F.when(F.col("kind") == kind, F.col("mass"))) for kind in _KINDS}
     weights = seeds.unpivot("host", _KINDS, "kind", "mass").where(F.col("mass") > 0)
     start = weights.groupBy("kind", "host").agg(F.max("mass").cast("double").alias("mass"))
-    wave, seeded = materialize_with_totals(start, **totals)
-    reached, moving = [wave], seeded
-    while any((moving[kind] or 0) > tolerance * (seeded[kind] or 0) for kind in _KINDS):
+    wave, moving = materialize_with_totals(start, **totals)
+    reached = [wave]
+    # The bound is on a wave's sum, not its greatest mass: many small ones can meet in one host.
+    while any((moving[kind] or 0) * damping / (1 - damping) > tolerance for kind in _KINDS):
         passed = F.sum(F.col("mass") * F.col("share") * damping).alias("mass")
         arrivals = steps.join(wave, ["kind", "host"]).groupBy("kind", F.col("to").alias("host"))
         wave, moving = materialize_with_totals(arrivals.agg(passed), **totals)
