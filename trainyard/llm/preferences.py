@@ -48,6 +48,10 @@ class ChatTemplate:
         empty = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
         return F.aggregate(turns, empty, advance, lambda state: state["spans"])
 
+    def has_reply(self, turns: Column) -> Column:
+        """Whether any of the turns is trained on."""
+        return F.exists(turns, lambda turn: turn["role"].isin(*self.trained_roles))
+
     def is_imitated(self, turns: Column) -> Column:
         """Whether a role or text holds one of the template's own markers."""
         markers = F.lit([marker for marker in (self.opening, self.closing) if marker.strip()])
@@ -80,8 +84,8 @@ def format_preferences(
     ``turn``, ``role`` and ``text``. The ``prompt`` holds the ``prompt_turns`` leading turns that
     agree in role and text. ``chosen`` and ``rejected`` continue it, and ``chosen_mask`` and
     ``rejected_mask`` give the spans to train on, in code points from 0 with an exclusive end.
-    ``status`` is ``ok``, or says what makes the row unfit: ``identical``, ``no_reply`` on a side,
-    or a template ``marker`` inside a turn.
+    ``status`` is ``ok``, or says what makes the pair unfit: ``identical``, ``no_reply`` on a side,
+    or a template ``marker`` inside a turn. Every part of a pair carries the status of the whole.
 
     A pair is one row, with ``part`` 0. Only a conversation whose turn numbers reach
     ``turns_per_row`` continues in further parts, so no task gathers an endless one; concatenate
@@ -103,11 +107,12 @@ def format_preferences(
         F.coalesce("text", F.lit("")).alias("text"),
         "side",
     )
-    parts = look_up(_compared_parts(turns), _forks(turns), ["id"])
+    parts = look_up(_compared_parts(turns), _long_pairs(turns, template), ["id"])
     shared = F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("agreed"))
     split = parts.withColumn("prompt_turns", shared).select(
         "id",
         "part",
+        "pair_status",
         "prompt_turns",
         F.slice("chosen", 1, F.col("prompt_turns")).alias("prompt"),
         *(F.slice(side, F.col("prompt_turns") + 1, F.size(side)).alias(side) for side in _SIDES),
@@ -116,15 +121,21 @@ def format_preferences(
         {
             **{name: template.render(F.col(name)) for name in ("prompt", *_SIDES)},
             **{f"{side}_mask": template.loss_mask(F.col(side)) for side in _SIDES},
-            "status": F.when(template.is_imitated(F.concat("prompt", *_SIDES)), "marker"),
+            "is_imitated": template.is_imitated(F.concat("prompt", *_SIDES)),
         }
     )
-    status = (
-        F.when(F.col("chosen") == F.col("rejected"), "identical")
-        .when(F.least(F.size("chosen_mask"), F.size("rejected_mask")) == 0, "no_reply")
-        .otherwise(F.coalesce("status", F.lit("ok")))
+    own_status = _status(
+        F.col("chosen") == F.col("rejected"),
+        F.least(F.size("chosen_mask"), F.size("rejected_mask")) > 0,
+        F.col("is_imitated"),
     )
-    return rendered.withColumn("status", status).withColumnRenamed("id", id_col)
+    judged = rendered.withColumn("status", F.coalesce("pair_status", own_status))
+    return judged.drop("pair_status", "is_imitated").withColumnRenamed("id", id_col)
+
+
+def _status(is_identical: Column, both_reply: Column, is_imitated: Column) -> Column:
+    unfit = F.when(is_identical, "identical").when(~both_reply, "no_reply")
+    return unfit.when(is_imitated, "marker").otherwise("ok")
 
 
 def _compared_parts(turns: DataFrame) -> DataFrame:
@@ -141,9 +152,22 @@ def _compared_parts(turns: DataFrame) -> DataFrame:
     return parts.select("id", "part", *map(of, _SIDES)).withColumn("agreed", agreed)
 
 
-def _forks(turns: DataFrame) -> DataFrame:
-    """For the rare pairs of several parts, the first part in which the two sides differ."""
+def _long_pairs(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """For the rare pairs of several parts, the part where the sides ``fork``, and the status."""
     spread = turns.groupBy("id").agg((F.min("part") < F.max("part")).alias("is_long"))
     parts = _compared_parts(look_up(turns, spread.where("is_long"), ["id"]).where("is_long"))
-    differing = parts.where(F.col("chosen") != F.col("rejected"))
-    return differing.groupBy("id").agg(F.min("part").alias("fork"))
+    chosen, rejected = map(F.col, _SIDES)
+    fork = F.min(F.when(chosen != rejected, F.col("part")))
+
+    def replies(side: Column) -> Column:
+        rest = F.slice(side, F.col("agreed") + 1, F.size(side))
+        last = F.max(F.when(template.has_reply(side), F.col("part")))
+        # In the parts after the fork, even turns that agree belong to the completions.
+        return F.bool_or(template.has_reply(rest)) | F.coalesce(last > fork, F.lit(False))
+
+    status = _status(
+        F.bool_and(template.render(chosen) == template.render(rejected)),
+        replies(chosen) & replies(rejected),
+        F.bool_or(template.is_imitated(F.concat(chosen, rejected))),
+    )
+    return parts.groupBy("id").agg(fork.alias("fork"), status.alias("pair_status"))
