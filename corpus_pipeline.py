@@ -29,7 +29,7 @@ MIXTURE = dataclasses.replace(queries.MIXTURE, share=0.8, max_epochs=1)
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that resemble none of the languages of the corpus."""
     docs = spread(docs, "doc_id")
-    return keep_known_languages(docs, learn_profiles(docs.where(~queries.held_out())))
+    return keep_known_languages(docs, learn_profiles(docs))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, frame, prose, texts_in
 from tests.support import by_key, column_by_key, rows_of
+from trainyard.llm.queries import held_out
 from trainyard.scratch import materialize
 
 SCHEMA = "doc_id long, text string, lang string, source string, domain int, epoch int, score int"
@@ -57,6 +58,14 @@ def test_each_stage_takes_nulls_repeats_and_odd_texts(spark, name, stage):
     assert kept[9]
 
 
+def test_a_language_is_learned_from_its_only_document_whatever_the_id(spark):
+    rare = spark.range(20).toDF("doc_id").where(held_out()).first()["doc_id"]
+    rows = [(key, prose(key, 100), "en") for key in range(20) if key != rare]
+    rows += [(rare, prose(1, 100, "αβγδε"), "el")]
+    docs = frame(spark, rows, "doc_id long, text string, lang string")
+    assert sorted(by_key(corpus_pipeline.language_id(spark, docs, ""), "doc_id")) == [*range(20)]
+
+
 def test_empty_table(spark):
     assert rows_of(stage_results(spark, frame(spark, [], SCHEMA))["tokenize"]) == []
 
