@@ -4,6 +4,7 @@ import contextlib
 import io
 import math
 import os
+import uuid
 from pathlib import Path
 
 import duckdb
@@ -58,6 +59,18 @@ def physical_plan(frame):
     return printed.getvalue()
 
 
+def jobs_of(spark, action):
+    """The ids of the Spark jobs that calling ``action`` starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return context.statusTracker().getJobIdsForGroup(group)
+
+
 def nearly(row, **tolerance):
     """The row for comparing: floats within the tolerance, everything else exactly."""
     return {
