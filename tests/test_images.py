@@ -2,8 +2,10 @@
 
 import hashlib
 import math
+from unittest import mock
 
 import numpy as np
+import onnxruntime
 import pytest
 
 from tests import brute_force, builders
@@ -246,3 +248,13 @@ def test_a_residual_onnx_model_scores_like_a_python_function(files, tmp_path, ba
     )
     for path in PICTURES:
         assert from_file[path]["scores"] == pytest.approx(from_function[path]["scores"], rel=1e-5)
+
+
+def test_a_saved_network_holds_the_responses_of_one_image_at_a_time(spark):
+    network, session = builders.network(), onnxruntime.InferenceSession
+    tensors = np.float32(np.random.default_rng(0).normal(size=(3, 3, 20, 20)))
+    with mock.patch.object(session, "run", autospec=True, side_effect=session.run) as run:
+        rows = list(inference.network_output(spark, network, "features").compute(tensors))
+    assert [len(call.args[2]["images"]) for call in run.call_args_list] == [1, 1, 1]
+    expected = [brute_force.filter_features(network.filters, tensor) for tensor in tensors]
+    np.testing.assert_allclose([row["features"] for row in rows], expected, rtol=1e-4)

@@ -1,8 +1,19 @@
 import threading
+import tracemalloc
+
+import pyarrow as pa
 
 from tests.builders import at
 from tests.support import rows_of
-from trainyard.tasks import REQUESTS_PER_TASK, local_frame, map_rows, overlapped, spread, task_count
+from trainyard.tasks import (
+    REQUESTS_PER_TASK,
+    local_frame,
+    map_rows,
+    overlapped,
+    rows_in,
+    spread,
+    task_count,
+)
 
 
 def test_rows_pass_through_python_unchanged(spark):
@@ -41,3 +52,15 @@ def test_remote_requests_overlap_in_order_and_never_run_far_ahead():
         assert result == -number
         assert len(taken) <= number + REQUESTS_PER_TASK
     assert number == 49
+
+
+def test_a_large_batch_is_never_copied_whole_into_python_objects():
+    batch = pa.record_batch({"index": range(1001), "pixels": [bytes(30_000)] * 1001})
+    assert list(rows_in([batch.slice(0, 0), batch.slice(5, 1)]))[0]["index"] == 5
+    tracemalloc.start()
+    try:
+        assert [row["index"] for row in rows_in([batch])] == [*range(1001)]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < batch.nbytes / 8
