@@ -1,4 +1,6 @@
 import contextlib
+import io
+import tracemalloc
 from types import SimpleNamespace
 
 import pyarrow.fs as pafs
@@ -6,7 +8,9 @@ import pytest
 
 from tests.support import make_tree, read_tree
 from trainyard import scratch, stores
+from trainyard.jobs import transfer
 from trainyard.session import overridden
+from trainyard.sources import files
 from trainyard.storage import Location, OverlapError, is_blank, require_disjoint
 
 
@@ -111,3 +115,22 @@ def test_releasing_scratch_removes_only_the_own_folder(tmp_path):
     (scratch.new_scratch(session, "work") / "file").write_bytes(b"y")
     scratch.release_scratch(session)
     assert read_tree(tmp_path) == {"other/": None, "other/file": b"x"}
+
+
+def test_a_small_file_is_copied_and_hashed_without_a_large_buffer(tmp_path):
+    root = Location.of(make_tree(tmp_path, {"small": b"x" * 100}))
+    entry = {"root": root.uri, "rel_path": "small", "is_dir": False, "mtime_ms": None}
+    tracemalloc.start()
+    try:
+        assert transfer._copy_entry(entry, root / "copy")["outcome"] == "copied"
+        assert files._sha256(root / "copy/small") == files._sha256(root / "small")
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < files.CHUNK_BYTES / 4
+
+
+@pytest.mark.parametrize("expected_bytes", [0, 10, 5120, 10**7])
+def test_a_stream_is_read_whole_whatever_size_was_expected(expected_bytes):
+    content = bytes(range(256)) * 20
+    assert b"".join(files.chunks_of(io.BytesIO(content), expected_bytes)) == content

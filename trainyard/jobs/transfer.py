@@ -223,7 +223,7 @@ def _copy_entry(entry: Row, dest: Location) -> Row:
             target.make_dir()
             return {**result, "outcome": "mkdir"}
         with source.open() as reader, target.create(entry["mtime_ms"]) as writer:
-            writer.writelines(chunks_of(reader))
+            writer.writelines(chunks_of(reader, reader.size()))
     except OSError as error:
         if isinstance(error, FileNotFoundError) and not source.exists():
             return {**result, "outcome": "missing"}
