@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trainyard.llm.texts import column, map_values, utf8
-from trainyard.scratch import materialize
+from trainyard.scratch import materialize, materialize_with_totals
 
 
 def surviving_rows(
@@ -19,13 +19,28 @@ def surviving_rows(
     An id that occurs once names its row, so nearly all rows only pass a join on ids. Rows that
     share an id are signed again to tell their texts apart. If several fit, a hash of all their
     columns picks one, so that a repeated task picks the same. Null ids name no row.
+
+    That join uses the ids that stay or those that go, whichever are fewer. While Spark can
+    broadcast them, no text is shuffled for it; beyond that, each is shuffled once.
     """
     chosen = materialize(chosen.toDF("id", "signature"))
     rows = docs.select(
         column(id_col).alias("id"), utf8(text_col).alias("text"), F.struct("*").alias("row")
     )
-    shared_ids = materialize(rows.groupBy("id").count().where(F.col("count") > 1).select("id"))
-    own_ids = materialize(chosen.select("id").join(shared_ids, "id", "left_anti"))
+    rows = rows.where(F.col("id").isNotNull())
+    mentions = rows.select("id", F.lit(False).alias("is_choice")).union(
+        chosen.dropna(subset="id").select("id", F.lit(True))
+    )
+    occurrences = F.count_if(~F.col("is_choice"))
+    verdicts = mentions.groupBy("id").agg(
+        (occurrences > 1).alias("is_shared"),
+        ((occurrences == 1) & F.bool_or("is_choice")).alias("stays"),
+    )
+    ids, totals = materialize_with_totals(verdicts, ids=F.count("*"), staying=F.count_if("stays"))
+    shared_ids = materialize(ids.where("is_shared").select("id"))
+    most_stay = 2 * totals["staying"] > totals["ids"]
+    fewer_ids = materialize(ids.where(F.col("stays") != most_stay).select("id"))
+    own_rows = rows.join(fewer_ids, "id", "left_anti" if most_stay else "left_semi")
     signed = map_values(
         rows.join(shared_ids, "id", "left_semi"),
         F.col("text"),
@@ -35,4 +50,4 @@ def surviving_rows(
     )
     pick = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
     picked = signed.groupBy(*chosen.columns).agg(pick).join(chosen, chosen.columns, "left_semi")
-    return rows.join(own_ids, "id", "left_semi").select("row.*").union(picked.select("row.*"))
+    return own_rows.select("row.*").union(picked.select("row.*"))
