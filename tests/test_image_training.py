@@ -3,6 +3,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from tests import brute_force, builders
 from tests.support import by_key, column_by_key, decoded, jobs_of, make_tree, rows_of, table_rows
@@ -13,7 +14,7 @@ from trainyard.jobs.datasets import train_dataset
 from trainyard.jobs.image_training import archives_to_model, train_image_classifier
 from trainyard.jobs.network_training import Backbone, train_network
 from trainyard.jobs.training import Settings
-from trainyard.operators import inference, metrics
+from trainyard.operators import descent, inference, metrics
 from trainyard.sources.image_folder import scan_image_folder
 from trainyard.sources.networks import newest_network
 from trainyard.sources.runs import RunStore
@@ -171,3 +172,22 @@ def test_spare_slots_change_no_weights_and_steps_start_no_jobs(spark, tmp_path,
     alone, helped = store.load("alone"), store.load("helped")
     np.testing.assert_allclose(helped.head.weights, alone.head.weights, atol=1e-7)
     np.testing.assert_allclose(helped.backbone.weights, alone.backbone.weights, atol=1e-7)
+
+
+@pytest.fixture
+def step_stages(tmp_path, monkeypatch):
+    """A folder that gets a file for each Spark stage in which a head takes steps."""
+    notes = make_tree(tmp_path / "stages", {})
+
+    def note_stage(batches, step, head):
+        (notes / str(TaskContext.get().stageId())).touch()
+        return head
+
+    monkeypatch.setattr(descent, "_worker_gradient", note_stage)
+    return notes
+
+
+def test_an_epoch_on_a_folder_takes_its_steps_in_one_stage(spark, tmp_path, step_stages):
+    folder, settings = make_tree(tmp_path / "images", FILES), Settings(1, batch_size=2, workers=2)
+    result = train_image_classifier(spark, folder, builders.network(), tmp_path, "head", settings)
+    assert (result.run.history[0].steps, len([*step_stages.iterdir()])) == (6, 1)
