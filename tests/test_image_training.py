@@ -191,3 +191,11 @@ def test_an_epoch_on_a_folder_takes_its_steps_in_one_stage(spark, tmp_path, step
     folder, settings = make_tree(tmp_path / "images", FILES), Settings(1, batch_size=2, workers=2)
     result = train_image_classifier(spark, folder, builders.network(), tmp_path, "head", settings)
     assert (result.run.history[0].steps, len([*step_stages.iterdir()])) == (6, 1)
+
+
+def test_an_epoch_on_archives_takes_its_steps_in_one_stage(spark, tmp_path, step_stages):
+    archives = make_tree(tmp_path / "archives", {"all.tar": builders.tar([*FILES.items()])})
+    folders = archives, tmp_path / "staged", tmp_path / "checkpoint"
+    settings = Settings(1, batch_size=2, workers=2)
+    result = archives_to_model(spark, *folders, builders.network(), tmp_path, "head", settings)
+    assert (result.training.run.history[0].steps, len([*step_stages.iterdir()])) == (6, 1)
