@@ -258,3 +258,12 @@ def test_a_saved_network_holds_the_responses_of_one_image_at_a_time(spark):
     assert [len(call.args[2]["images"]) for call in run.call_args_list] == [1, 1, 1]
     expected = [brute_force.filter_features(network.filters, tensor) for tensor in tensors]
     np.testing.assert_allclose([row["features"] for row in rows], expected, rtol=1e-4)
+
+
+def test_a_saved_network_gets_each_image_as_soon_as_it_is_prepared(spark, files):
+    output = inference.network_output(spark, builders.network(), "features")
+    counting = output._replace(
+        schema="together int", compute=lambda arrays: [{"together": len(arrays)}] * len(arrays)
+    )
+    rows = rows_of(inference.score_images(files.coalesce(1), counting, "drop"))
+    assert [row["together"] for row in rows] == [1] * len(PICTURES)
