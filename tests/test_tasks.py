@@ -2,16 +2,20 @@ import threading
 import tracemalloc
 
 import pyarrow as pa
+import pytest
 
 from tests.builders import at
 from tests.support import rows_of
 from trainyard.tasks import (
+    BYTES_PER_READ_TASK,
+    FILES_PER_READ_TASK,
     REQUESTS_PER_TASK,
     local_frame,
     map_rows,
     overlapped,
     rows_in,
     spread,
+    spread_reads,
     task_count,
 )
 
@@ -32,6 +36,15 @@ def test_tasks_fill_the_cluster_but_never_outnumber_their_items(spark):
     assert task_count(spark, 1, 99) == task_count(spark, 0) == 1
 
 
+@pytest.mark.parametrize(
+    ("files_per_task", "size"), [(FILES_PER_READ_TASK, 1), (8, BYTES_PER_READ_TASK // 8)]
+)
+def test_every_core_gets_equally_many_reading_tasks(spark, files_per_task, size):
+    cores = spark.sparkContext.defaultParallelism
+    files = spark.range(cores * files_per_task + 1).selectExpr(f"{size} AS size_bytes")
+    assert spread_reads(files).rdd.getNumPartitions() == 2 * cores
+
+
 def test_only_a_small_table_is_shuffled_to_use_all_cores(spark):
     cores = spark.sparkContext.defaultParallelism
     large = spark.range(0, 1000, 1, cores + 1)
